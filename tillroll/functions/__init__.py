@@ -6,8 +6,9 @@ from tillroll.functions.lines import (
     is_cancelled,
     is_invoice_number,
     line_amount,
-    month_text,
     money,
+    month_text,
+    wall_clock_micros,
 )
 
 __all__ = [
@@ -17,4 +18,5 @@ __all__ = [
     "line_amount",
     "money",
     "month_text",
+    "wall_clock_micros",
 ]

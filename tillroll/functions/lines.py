@@ -47,3 +47,10 @@ def elapsed_days(start: str | Column, end: str | Column) -> Column:
     This is elapsed time, not a difference of calendar dates.
     """
     return F.timestamp_diff("DAY", _col(start), _col(end)).cast("int")
+
+
+def wall_clock_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 on the same wall clock; no time
+    zone enters, so order and differences are those of the wall clock."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, _col(ts))

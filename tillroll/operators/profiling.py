@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillroll.functions import is_cancelled, is_invoice_number
+from tillroll.functions import is_cancelled, is_invoice_number, wall_clock_micros
 from tillroll.operators import order_stats
 
 
@@ -92,7 +92,7 @@ def describe(df: DataFrame, columns: list[str], with_std: bool = True) -> DataFr
 
 def seconds_since_epoch(ts: str) -> F.Column:
     """Wall-clock seconds from 1970-01-01 00:00:00, no time zone involved."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts)) / 1e6
+    return wall_clock_micros(ts) / 1e6
 
 
 def preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:

@@ -1,0 +1,152 @@
+"""Incremental revenue from the feed stream.
+
+Corrections must move a line's amount, not add to it, so per line_id the
+state keeps the contribution last counted (its month, hour and amount, and
+the arrival it came from). When a newer valid record of the line arrives,
+the state function emits a retraction of the old contribution and the new
+one; a stale or repeated record emits nothing. A streaming aggregation over
+these signed rows keeps revenue per month or hour, exact in decimal. The
+results are small (one row per month or hour) and are written whole each
+micro-batch.
+
+A second job bounds state instead: an event-time watermark drops records
+that arrive too long after their sale, and daily windows are finalised and
+appended once the watermark passes them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from tillroll.functions import is_cancelled, is_invoice_number, line_amount, money, month_text, wall_clock_micros
+from tillroll.operators import feed
+from tillroll.streaming.io import epoch_writer, read_epochs, read_latest_epoch
+
+DELTA_SCHEMA = "line_id string, sign int, Month string, Hour int, amount decimal(29,2)"
+STATE_SCHEMA = "arrived_us long, batch_id long, counted boolean, Month string, Hour int, amount decimal(29,2)"
+
+
+def _contributions(source: DataFrame) -> DataFrame:
+    lines = feed.valid_lines(source)
+    counted = (
+        F.col("CustomerID").isNotNull()
+        & F.col("Description").isNotNull()
+        & ~is_cancelled("InvoiceNo")
+        & is_invoice_number("InvoiceNo")
+    )
+    return lines.select(
+        "line_id",
+        wall_clock_micros("arrived_at").alias("arrived_us"),
+        "batch_id",
+        counted.alias("counted"),
+        month_text("InvoiceDate").alias("Month"),
+        F.hour("InvoiceDate").cast("int").alias("Hour"),
+        line_amount().alias("amount"),
+    )
+
+
+def _line_delta(key, batches, state):
+    """Per line_id: emit -old/+new contributions when a newer record arrives."""
+    import pandas as pd
+
+    newest = None
+    for pdf in batches:
+        top = pdf.sort_values(["arrived_us", "batch_id"]).iloc[-1]
+        if newest is None or (top["arrived_us"], top["batch_id"]) > (newest["arrived_us"], newest["batch_id"]):
+            newest = top
+    rows = []
+    if newest is not None:
+        old = state.get if state.exists else None
+        if old is None or (int(newest["arrived_us"]), int(newest["batch_id"])) > (old[0], old[1]):
+            if old is not None and old[2]:
+                rows.append((key[0], -1, old[3], old[4], old[5]))
+            if bool(newest["counted"]):
+                rows.append((key[0], 1, newest["Month"], int(newest["Hour"]), newest["amount"]))
+            state.update(
+                (
+                    int(newest["arrived_us"]),
+                    int(newest["batch_id"]),
+                    bool(newest["counted"]),
+                    newest["Month"],
+                    int(newest["Hour"]),
+                    newest["amount"],
+                )
+            )
+    yield pd.DataFrame(rows, columns=["line_id", "sign", "Month", "Hour", "amount"])
+
+
+def line_deltas(source: DataFrame) -> DataFrame:
+    """Signed contribution changes per line, from per-line state."""
+    return (
+        _contributions(source)
+        .groupBy("line_id")
+        .applyInPandasWithState(_line_delta, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    )
+
+
+def start_revenue(source: DataFrame, key: str, out_dir: str, checkpoint: str, **trigger):
+    """Keep revenue per ``key`` (Month or Hour) up to date; every micro-batch
+    writes the whole (small) result to its epoch folder."""
+    signed = F.when(F.col("sign") > 0, F.col("amount")).otherwise(-F.col("amount"))
+    totals = line_deltas(source).groupBy(key).agg(money(F.sum(signed)).alias("Revenue"), F.sum("sign").alias("lines"))
+    return (
+        totals.writeStream.outputMode("complete")
+        .foreachBatch(epoch_writer(out_dir))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def current_revenue(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
+    """Latest revenue per key with at least one counted line."""
+    key_type = "string" if key == "Month" else "int"
+    from pyspark.sql.types import StructType
+
+    schema = StructType.fromDDL(f"{key} {key_type}, Revenue decimal(38,2), lines bigint")
+    latest = read_latest_epoch(spark, out_dir, schema)
+    return latest.where(F.col("lines") > 0).select(key, "Revenue").orderBy(key)
+
+
+def start_watermarked_revenue(source: DataFrame, out_dir: str, checkpoint: str, delay: str = "7 days", **trigger):
+    """Daily revenue of valid, sale-like records with an event-time watermark
+    of ``delay`` on the sale time; too-late records are dropped and state for
+    finished days is released. Appends each day once it is final."""
+    lines = feed.valid_lines(source)
+    counted = lines.where(
+        F.col("CustomerID").isNotNull()
+        & F.col("Description").isNotNull()
+        & ~is_cancelled("InvoiceNo")
+        & is_invoice_number("InvoiceNo")
+    )
+    # The watermark needs a TIMESTAMP; the wall-clock month stays exact.
+    events = counted.withColumn("event_time", F.col("InvoiceDate").cast("timestamp")).withColumn(
+        "Month", month_text("InvoiceDate")
+    )
+    daily = (
+        events.withWatermark("event_time", delay)
+        .groupBy(F.window("event_time", "1 day"), "Month")
+        .agg(money(F.sum(line_amount())).alias("Revenue"), F.count("*").alias("lines"))
+        .select("Month", F.col("window.start").alias("day"), "Revenue", "lines")
+    )
+    return (
+        daily.writeStream.outputMode("append")
+        .foreachBatch(epoch_writer(out_dir))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def watermarked_monthly(spark: SparkSession, out_dir: str) -> DataFrame:
+    from pyspark.sql.types import StructType
+
+    schema = StructType.fromDDL("Month string, day timestamp, Revenue decimal(38,2), lines bigint")
+    days = read_epochs(spark, out_dir, schema)
+    return (
+        days.groupBy("Month")
+        .agg(money(F.sum("Revenue")).alias("Revenue"), F.sum("lines").cast("bigint").alias("lines"))
+        .orderBy("Month")
+    )

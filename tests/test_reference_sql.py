@@ -51,6 +51,12 @@ CASES = {
     "churn_class_share": (churn.churn_class_share, churn.CHURN_CLASS_SHARE_SQL),
     "churn_rate_by_country": (churn.churn_rate_by_country, churn.CHURN_RATE_BY_COUNTRY_SQL),
     "feed_replay_dedup": (feed.feed_replay_dedup, feed.FEED_REPLAY_DEDUP_SQL),
+    "feed_ingest": (feed.feed_ingest, feed.FEED_INGEST_SQL),
+    "feed_quarantine": (feed.feed_quarantine, feed.FEED_QUARANTINE_SQL),
+    "parse_feed_dates": (feed.parse_feed_dates, feed.PARSE_FEED_DATES_SQL),
+    "feed_arrival_lag": (feed.feed_arrival_lag, feed.FEED_ARRIVAL_LAG_SQL),
+    "feed_upsert_lines": (feed.feed_upsert_lines, feed.FEED_UPSERT_LINES_SQL),
+    "rfm_refresh_with_feed": (feed.rfm_refresh_with_feed, feed.RFM_REFRESH_WITH_FEED_SQL),
     "prediction_confusion_matrix": (predictions.prediction_confusion_matrix, predictions.PREDICTION_CONFUSION_MATRIX_SQL),
     "prediction_accuracy": (predictions.prediction_accuracy, predictions.PREDICTION_ACCURACY_SQL),
     "prediction_class_report": (predictions.prediction_class_report, predictions.PREDICTION_CLASS_REPORT_SQL),

@@ -6,7 +6,12 @@ distinct, no nulls, no cancellations, numeric invoices, exact amount); each
 job's statement builds on it.
 """
 
-CLEAN_LINES_CTES = """
+def clean_lines_ctes(source: str = "invoice_lines") -> str:
+    """The cleaning CTEs over any table with the eight invoice-line columns."""
+    return CLEAN_LINES_TEMPLATE.replace("FROM invoice_lines", f"FROM {source}")
+
+
+CLEAN_LINES_TEMPLATE = """
 description_mode AS (
     SELECT Description FROM invoice_lines WHERE Description IS NOT NULL
     GROUP BY Description ORDER BY count(*) DESC, Description ASC LIMIT 1
@@ -35,7 +40,9 @@ clean_lines AS (
 )
 """
 
-CUSTOMER_RFM_CTES = CLEAN_LINES_CTES + """,
+CLEAN_LINES_CTES = CLEAN_LINES_TEMPLATE
+
+RFM_FROM_CLEAN = """,
 customer_totals AS (
     SELECT CustomerID, max(InvoiceDate) AS last_purchase, count(InvoiceDate) AS frequency_lines,
            count(DISTINCT InvoiceNo) AS frequency_invoices, sum(Total_amount) AS monetary
@@ -50,6 +57,8 @@ customer_rfm AS (
 )
 """
 
+CUSTOMER_RFM_CTES = CLEAN_LINES_CTES + RFM_FROM_CLEAN
+
 RFM_SCORES_CTES = CUSTOMER_RFM_CTES + """,
 rfm_cuts AS (
     SELECT quantile_cont(Recency, 0.25) AS r1, quantile_cont(Recency, 0.5) AS r2,
@@ -85,3 +94,43 @@ def with_rfm(select: str) -> str:
 
 def with_scores(select: str) -> str:
     return "WITH " + RFM_SCORES_CTES + select
+
+
+#: Feed records judged and typed: first failing column (or null) and typed values.
+FEED_CHECKED_CTES = r"""
+feed_checks AS (
+    SELECT *,
+        coalesce(length(InvoiceNo) > 0, false) AS ok_invoice,
+        coalesce(length(StockCode) > 0, false) AS ok_stock,
+        coalesce(regexp_full_match(trim(Quantity), '-?[0-9]+') AND TRY_CAST(trim(Quantity) AS INTEGER) IS NOT NULL, false) AS ok_quantity,
+        coalesce(regexp_full_match(UnitPrice, '-?[0-9]+(\.[0-9]{1,2})?') AND TRY_CAST(UnitPrice AS DECIMAL(18,2)) IS NOT NULL, false) AS ok_price,
+        coalesce(regexp_full_match(InvoiceDate, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 AND try_strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) AS ok_date,
+        coalesce(CustomerID IS NULL OR trim(CustomerID) = ''
+                 OR (regexp_full_match(CustomerID, '[0-9]+(\.0)?')
+                     AND TRY_CAST(regexp_replace(CustomerID, '\.0$', '') AS BIGINT) IS NOT NULL), false) AS ok_customer
+    FROM invoice_feed
+),
+feed_judged AS (
+    SELECT *, CASE WHEN NOT ok_invoice THEN 'InvoiceNo' WHEN NOT ok_stock THEN 'StockCode'
+                   WHEN NOT ok_quantity THEN 'Quantity' WHEN NOT ok_price THEN 'UnitPrice'
+                   WHEN NOT ok_date THEN 'InvoiceDate' WHEN NOT ok_customer THEN 'CustomerID' END AS reason
+    FROM feed_checks
+),
+feed_valid AS (
+    SELECT line_id, batch_id, arrived_at, InvoiceNo, StockCode,
+           CASE WHEN Description IS NULL OR trim(Description) = '' THEN NULL ELSE Description END AS Description,
+           CAST(trim(Quantity) AS INTEGER) AS Quantity,
+           CAST(strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS InvoiceDate,
+           CAST(UnitPrice AS DECIMAL(18,2)) AS UnitPrice,
+           CASE WHEN CustomerID IS NULL OR trim(CustomerID) = '' THEN NULL
+                ELSE CAST(regexp_replace(CustomerID, '\.0$', '') AS BIGINT) END AS CustomerID,
+           Country
+    FROM feed_judged WHERE reason IS NULL
+),
+feed_merged AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY arrived_at DESC, batch_id DESC) AS rn
+        FROM feed_valid) WHERE rn = 1
+)
+"""

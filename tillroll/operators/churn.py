@@ -150,7 +150,7 @@ def logistic(n_train_weight: float, c: float = C) -> LogisticRegression:
         standardization=False,
         fitIntercept=True,
         maxIter=1000,
-        tol=1e-10,
+        tol=1e-6,
     )
 
 

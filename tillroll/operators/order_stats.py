@@ -12,7 +12,8 @@ Here the k-th smallest value is found by distributed selection instead:
 3. the distinct values inside the brackets, with their counts, are few
    (about 4n/accuracy per rank) and are fetched to walk to the exact rank.
 
-Three passes over the data, no shuffle of the full column, and only a
+Requests for several columns, ranks and row subsets are answered together:
+three passes over the data in all, no shuffle of the full column, and only a
 bounded set of values reaches the driver. Values keep their type (bigint
 identifiers are not rounded through double).
 """
@@ -21,71 +22,135 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Upper bound on candidate values fetched per wanted rank.
 MAX_CANDIDATES_PER_RANK = 200_000
 
 
+@dataclass
+class Wanted:
+    """Ranks (1-based, ascending order) of ``column`` among rows matching ``where``."""
+
+    column: str
+    ranks: Sequence[int]
+    n: int
+    where: Column | None = None
+    found: dict = field(default_factory=dict)
+
+
+@dataclass
+class Found:
+    value: object
+    below: int  # rows of the subset with a smaller value
+    ties: int  # rows of the subset with exactly this value
+
+
 def _accuracy(n: int) -> int:
     return int(min(max(10_000, math.ceil(4 * n / MAX_CANDIDATES_PER_RANK)), 2**31 - 1))
 
 
+def _member(w: Wanted) -> Column:
+    ok = F.col(w.column).isNotNull()
+    return ok & w.where if w.where is not None else ok
+
+
+def select(df: DataFrame, wanted: Sequence[Wanted]) -> list[Wanted]:
+    """Fill ``w.found[k]`` with a :class:`Found` for every wanted rank k."""
+    todo = [w for w in wanted if w.ranks]
+    for w in todo:
+        bad = [k for k in w.ranks if not 1 <= k <= w.n]
+        if bad:
+            raise ValueError(f"ranks {bad} of {w.column} outside 1..{w.n}")
+    if not todo:
+        return list(wanted)
+
+    # 1. brackets from approximate quantiles, all requests in one pass
+    approx = []
+    for i, w in enumerate(todo):
+        acc = _accuracy(w.n)
+        margin = 2.0 / acc
+        probs = []
+        for k in w.ranks:
+            p = k / w.n
+            probs += [max(0.0, p - margin), min(1.0, p + margin)]
+        approx.append(F.percentile_approx(F.when(_member(w), F.col(w.column)), probs, acc).alias(f"q{i}"))
+    qrow = df.agg(*approx).first()
+    brackets = [
+        [(qrow[f"q{i}"][2 * j], qrow[f"q{i}"][2 * j + 1]) for j in range(len(w.ranks))] for i, w in enumerate(todo)
+    ]
+
+    # 2. check that each bracket holds its rank
+    checks = []
+    for i, w in enumerate(todo):
+        c, m = F.col(w.column), _member(w)
+        for j, (lo, hi) in enumerate(brackets[i]):
+            checks += [
+                F.count_if(m & (c < F.lit(lo))).alias(f"b{i}_{j}"),
+                F.count_if(m & (c <= F.lit(hi))).alias(f"u{i}_{j}"),
+            ]
+        checks += [F.min(F.when(m, c)).alias(f"min{i}"), F.max(F.when(m, c)).alias(f"max{i}")]
+    crow = df.agg(*checks).first()
+    fixed = []
+    for i, w in enumerate(todo):
+        per = []
+        for j, k in enumerate(w.ranks):
+            lo, hi = brackets[i][j]
+            below, upto = crow[f"b{i}_{j}"], crow[f"u{i}_{j}"]
+            if not below < k:
+                lo, below = crow[f"min{i}"], 0
+            if not upto >= k:
+                hi = crow[f"max{i}"]
+            per.append((k, lo, hi, below))
+        fixed.append(per)
+
+    # 3. distinct values inside the brackets, with counts, in one job
+    parts = []
+    for i, w in enumerate(todo):
+        c = F.col(w.column)
+        inside = F.lit(False)
+        for _, lo, hi, _ in fixed[i]:
+            inside = inside | c.between(F.lit(lo), F.lit(hi))
+        cols = [F.lit(i).alias("w")] + [
+            (c if x == i else F.lit(None).cast(df.schema[todo[x].column].dataType)).alias(f"v{x}")
+            for x in range(len(todo))
+        ]
+        parts.append(df.where(_member(w) & inside).select(*cols))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    vcols = [f"v{x}" for x in range(len(todo))]
+    cand = union.groupBy("w", *vcols).count().collect()
+    by_w: dict[int, list] = {}
+    for r in cand:
+        by_w.setdefault(r["w"], []).append((r[f"v{r['w']}"], r["count"]))
+
+    for i, w in enumerate(todo):
+        values = sorted(by_w.get(i, []), key=lambda t: t[0])
+        for k, lo, hi, below in fixed[i]:
+            seen = below
+            for v, cnt in values:
+                if v < lo or v > hi:
+                    continue
+                if seen + cnt >= k:
+                    w.found[k] = Found(v, seen, cnt)
+                    break
+                seen += cnt
+            if k not in w.found:
+                raise RuntimeError(f"rank {k} of {w.column} not found")
+    return list(wanted)
+
+
 def order_statistics(df: DataFrame, column: str, ranks: Sequence[int], n: int | None = None) -> dict[int, object]:
     """The k-th smallest non-null value of ``column`` for every 1-based k."""
-    data = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
     if n is None:
-        n = data.count()
-    wanted = sorted({int(k) for k in ranks})
-    if not wanted:
-        return {}
-    if wanted[0] < 1 or wanted[-1] > n:
-        raise ValueError(f"ranks {wanted} outside 1..{n}")
-    acc = _accuracy(n)
-    margin = 2.0 / acc
-    probs = []
-    for k in wanted:
-        p = k / n
-        probs += [max(0.0, p - margin), min(1.0, p + margin)]
-    approx = data.agg(F.percentile_approx("v", probs, acc).alias("q")).first()["q"]
-    brackets = [(approx[2 * i], approx[2 * i + 1]) for i in range(len(wanted))]
-
-    checks = []
-    for i, (lo, hi) in enumerate(brackets):
-        checks += [
-            F.count_if(F.col("v") < F.lit(lo)).alias(f"below{i}"),
-            F.count_if(F.col("v") <= F.lit(hi)).alias(f"upto{i}"),
-        ]
-    checks += [F.min("v").alias("vmin"), F.max("v").alias("vmax")]
-    counted = data.agg(*checks).first()
-    fixed = []
-    for i, (k, (lo, hi)) in enumerate(zip(wanted, brackets)):
-        below, upto = counted[f"below{i}"], counted[f"upto{i}"]
-        if not below < k:
-            lo, below = counted["vmin"], 0
-        if not upto >= k:
-            hi = counted["vmax"]
-        fixed.append((k, lo, hi, below))
-
-    inside = F.lit(False)
-    for _, lo, hi, _ in fixed:
-        inside = inside | F.col("v").between(F.lit(lo), F.lit(hi))
-    candidates = data.where(inside).groupBy("v").count().orderBy("v").collect()
-
-    result: dict[int, object] = {}
-    for k, lo, hi, below in fixed:
-        seen = below
-        for row in candidates:
-            v = row["v"]
-            if v < lo or v > hi:
-                continue
-            seen += row["count"]
-            if seen >= k:
-                result[k] = v
-                break
-    return result
+        n = df.where(F.col(column).isNotNull()).count()
+    w = Wanted(column, sorted({int(k) for k in ranks}), n)
+    select(df, [w])
+    return {k: f.value for k, f in w.found.items()}
 
 
 def percentile_positions(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
@@ -100,40 +165,45 @@ def percentile_positions(n: int, probs: Sequence[float]) -> list[tuple[int, int,
     return out
 
 
-def percentiles(df: DataFrame, column: str, probs: Sequence[float], n: int | None = None) -> list[float | None]:
-    """Exact percentiles by linear interpolation between order statistics,
-    position 1 + p(n - 1) in ascending order, as doubles."""
-    data = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
-    if n is None:
-        n = data.count()
-    if n == 0:
+def percentile_request(column: str, probs: Sequence[float], n: int, where: Column | None = None) -> Wanted:
+    spots = percentile_positions(n, probs) if n else []
+    return Wanted(column, sorted({r for lo, hi, _ in spots for r in (lo, hi)}), n, where)
+
+
+def interpolate(w: Wanted, probs: Sequence[float]) -> list[float | None]:
+    if w.n == 0:
         return [None for _ in probs]
-    spots = percentile_positions(n, probs)
-    ranks = {r for lo, hi, _ in spots for r in (lo, hi)}
-    stats = order_statistics(data, "v", sorted(ranks), n)
     out = []
-    for lo, hi, frac in spots:
-        a, b = float(stats[lo]), float(stats[hi])
+    for lo, hi, frac in percentile_positions(w.n, probs):
+        a, b = float(w.found[lo].value), float(w.found[hi].value)
         out.append(a + (b - a) * frac if frac > 0 else a)
     return out
 
 
+def percentiles(df: DataFrame, column: str, probs: Sequence[float], n: int | None = None) -> list[float | None]:
+    """Exact percentiles by linear interpolation between order statistics,
+    position 1 + p(n - 1) in ascending order, as doubles."""
+    if n is None:
+        n = df.where(F.col(column).isNotNull()).count()
+    w = percentile_request(column, probs, n)
+    select(df, [w])
+    return interpolate(w, probs)
+
+
 def rank_cut_points(df: DataFrame, value: str, key: str, cuts: Sequence[int], n: int) -> list[tuple[object, object]]:
     """(value, key) of the rows at the given 1-based ranks of the order
     (value ascending, key ascending), keys being unique.
 
-    Finds the value at each rank, then the rank inside that value's ties,
-    then the key at that place among the tied rows: no global sort or
-    row_number, whatever the size of a tie.
+    Finds the value at each rank with its count of smaller values, then the
+    place of the rank among that value's ties, then the key at that place
+    among the tied rows: no global sort or row_number, whatever the size of
+    a tie.
     """
-    values = order_statistics(df, value, cuts, n)
-    below_aggs = [F.count_if(F.col(value) < F.lit(values[r])).alias(f"b{i}") for i, r in enumerate(cuts)]
-    below = df.agg(*below_aggs).first()
-    out = []
-    for i, r in enumerate(cuts):
-        v = values[r]
-        within = r - below[f"b{i}"]
-        tied = df.where(F.col(value) == F.lit(v))
-        keys = order_statistics(tied, key, [within])
-        out.append((v, keys[within]))
-    return out
+    vw = Wanted(value, sorted(set(cuts)), n)
+    select(df, [vw])
+    keyed = []
+    for r in cuts:
+        f = vw.found[r]
+        keyed.append(Wanted(key, [r - f.below], f.ties, F.col(value) == F.lit(f.value)))
+    select(df, keyed)
+    return [(vw.found[r].value, kw.found[r - vw.found[r].below].value) for r, kw in zip(cuts, keyed)]

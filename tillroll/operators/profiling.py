@@ -66,9 +66,12 @@ def describe(df: DataFrame, columns: list[str], with_std: bool = True) -> DataFr
             F.max(c).alias(f"{c}__max"),
         ]
     row = data.agg(*aggs).first()
+    probs = [0.25, 0.5, 0.75]
+    wanted = [order_stats.percentile_request(c, probs, int(row[f"{c}__count"])) for c in columns]
+    order_stats.select(data, wanted)
     rows = []
-    for c in columns:
-        qs = order_stats.percentiles(data.select(c).where(F.col(c).isNotNull()), c, [0.25, 0.5, 0.75])
+    for c, w in zip(columns, wanted):
+        qs = order_stats.interpolate(w, probs)
         rows.append(
             (
                 c,

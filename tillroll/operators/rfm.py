@@ -60,12 +60,25 @@ def value_cut_points(rfm: DataFrame, column: str, n: int, on_ties: str = "error"
     ``on_ties="error"`` fails when two edges coincide, as a quantile cut into
     four bins must; ``"merge"`` keeps them and lets the first bin win.
     """
-    mm = rfm.agg(F.min(column).cast("double").alias("lo"), F.max(column).cast("double").alias("hi")).first()
-    qs = order_stats.percentiles(rfm, column, [0.25, 0.5, 0.75], n)
-    edges = [mm["lo"], *qs, mm["hi"]]
-    if on_ties == "error" and len(set(edges)) < len(edges):
-        raise EdgesNotUnique(f"quartile edges of {column} are not unique: {edges}")
-    return edges
+    return value_cut_points_of(rfm, [column], n, on_ties)[column]
+
+
+def value_cut_points_of(rfm: DataFrame, columns: list[str], n: int, on_ties: str = "error") -> dict[str, list[float]]:
+    """Quartile edges of several columns from one batched selection."""
+    aggs = []
+    for c in columns:
+        aggs += [F.min(c).cast("double").alias(f"{c}__lo"), F.max(c).cast("double").alias(f"{c}__hi")]
+    mm = rfm.agg(*aggs).first()
+    probs = [0.25, 0.5, 0.75]
+    wanted = [order_stats.percentile_request(c, probs, n) for c in columns]
+    order_stats.select(rfm, wanted)
+    out = {}
+    for c, w in zip(columns, wanted):
+        edges = [mm[f"{c}__lo"], *order_stats.interpolate(w, probs), mm[f"{c}__hi"]]
+        if on_ties == "error" and len(set(edges)) < len(edges):
+            raise EdgesNotUnique(f"quartile edges of {c} are not unique: {edges}")
+        out[c] = edges
+    return out
 
 
 def value_score(column: str, edges: list[float], labels: list[int]) -> F.Column:
@@ -119,8 +132,8 @@ def score(rfm: DataFrame, on_ties: str = "error", cut_points=None) -> DataFrame:
             *[F.lit(None).cast("int").alias(c) for c in ("R_Score", "F_Score", "M_Score", "RFM_Score")],
         )
     if cut_points is None:
-        r_edges = value_cut_points(base, "Recency", n, on_ties)
-        m_edges = value_cut_points(base, "Monetary", n, on_ties)
+        edges = value_cut_points_of(base, ["Recency", "Monetary"], n, on_ties)
+        r_edges, m_edges = edges["Recency"], edges["Monetary"]
     else:
         r_edges, m_edges = cut_points
     scored = base.select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas, workspace
 from tillroll.functions import month_text
-from tillroll.operators import cleaning, feed, profiling, rfm
+from tillroll.operators import cleaning, feed, rfm
 from tillroll.sources import read_invoice_feed, read_invoice_lines, read_stage, stage_exists, table_path, write_stage
 
 
@@ -36,8 +36,15 @@ def clean_report_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def write_clean_table(clean: DataFrame, path: str) -> None:
-    """Write clean lines partitioned by Month (yyyy-MM), replacing the table."""
-    write_stage(clean.withColumn("Month", month_text("InvoiceDate")), path, ["Month"])
+    """Write clean lines partitioned by Month (yyyy-MM), replacing the table.
+
+    Without care every task writes one small file per month it holds
+    (tasks x months files). A rebalance on Month lets adaptive execution cut
+    the output into files of the advisory size, splitting large months and
+    merging small ones, so the table has few, evenly sized files.
+    """
+    monthly = clean.withColumn("Month", month_text("InvoiceDate")).hint("rebalance", "Month")
+    write_stage(monthly, path, ["Month"])
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
@@ -64,8 +71,13 @@ def set_aside(raw: DataFrame) -> DataFrame:
 def null_report(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows and nulls per column before and after cleaning."""
     def one(df: DataFrame, stage: str) -> DataFrame:
-        rows = F.lit(df.count()).cast("bigint")
-        return profiling.null_counts(df).select(F.lit(stage).alias("stage"), "column", "nulls", rows.alias("rows"))
+        cols = df.columns
+        wide = df.agg(
+            F.count("*").alias("__rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols]
+        )
+        return wide.unpivot(["__rows"], cols, "column", "nulls").select(
+            F.lit(stage).alias("stage"), "column", F.col("nulls").cast("bigint"), F.col("__rows").alias("rows")
+        )
 
     return one(before, "before").unionByName(one(after, "after"))
 

@@ -245,3 +245,19 @@ def test_split_does_not_depend_on_partitioning(spark):
     assert a == b
     share = sum(1 for s in a.values() if s == "test") / len(a)
     assert abs(share - 0.4) < 0.03
+
+
+def test_wall_clock_arithmetic_ignores_the_session_time_zone(spark):
+    from tillroll.functions import elapsed_days, wall_clock_micros
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql(
+            "select timestamp_ntz'2024-03-09 12:00:00' a, timestamp_ntz'2024-03-10 12:00:00' b, "
+            "timestamp_ntz'2024-03-10 02:30:00.123456' c"
+        )
+        r = df.select(elapsed_days("a", "b").alias("d"), wall_clock_micros("c").alias("w")).first()
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+    # 02:30 on that day does not exist in New York; the wall clock still reads it
+    assert r.d == 1 and r.w == int((dt.datetime(2024, 3, 10, 2, 30) - dt.datetime(1970, 1, 1)).total_seconds()) * 10**6 + 123456

@@ -41,16 +41,25 @@ def month_text(ts: str | Column = "InvoiceDate") -> Column:
     return F.date_format(_col(ts), "yyyy-MM")
 
 
-def elapsed_days(start: str | Column, end: str | Column) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end`` (36 hours is 1 day).
+DAY_MICROS = 86_400_000_000
 
-    This is elapsed time, not a difference of calendar dates.
-    """
-    return F.timestamp_diff("DAY", _col(start), _col(end)).cast("int")
+
+def elapsed_days(start: str | Column, end: str | Column) -> Column:
+    """Whole 24-hour periods from ``start`` to ``end`` (36 hours is 1 day),
+    rounded down, on the wall clock: elapsed time, not a difference of
+    calendar dates, and no session time zone enters."""
+    diff = wall_clock_micros(end) - wall_clock_micros(start)
+    return ((diff - F.pmod(diff, F.lit(DAY_MICROS))) / F.lit(DAY_MICROS)).cast("int")
 
 
 def wall_clock_micros(ts: str | Column) -> Column:
-    """Microseconds from 1970-01-01 00:00:00 on the same wall clock; no time
-    zone enters, so order and differences are those of the wall clock."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, _col(ts))
+    """Microseconds from 1970-01-01 00:00:00 on the same wall clock.
+
+    Built from the date and the time-of-day fields of a timestamp without
+    time zone, so the session time zone (and its daylight saving shifts)
+    never enters; order and differences are those of the wall clock.
+    """
+    c = _col(ts)
+    days = F.unix_date(F.to_date(c)).cast("long")
+    seconds = days * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60 + F.second(c)
+    return seconds * 1_000_000 + F.date_format(c, "SSSSSS").cast("long")

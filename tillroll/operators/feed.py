@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import feed_rules
+from tillroll.functions import feed_rules, wall_clock_micros
 from tillroll.schemas import FEED_LINE_COLUMNS, FEED_TEXT_COLUMNS, LINE_COLUMNS
 
 
@@ -56,7 +56,7 @@ def arrival_lag(feed: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """Per batch: records, invalid, late valid records, largest delay (s)."""
     flagged = with_reason(feed).withColumn("sale_time", feed_rules.parse_date("InvoiceDate"))
     valid = F.col("reason").isNull()
-    lag = F.when(valid, F.timestamp_diff("MICROSECOND", F.col("sale_time"), F.col("arrived_at")))
+    lag = F.when(valid, wall_clock_micros("arrived_at") - wall_clock_micros("sale_time"))
     return (
         flagged.withColumn("lag_us", lag)
         .groupBy("batch_id")
@@ -71,7 +71,7 @@ def arrival_lag(feed: DataFrame, late_after_hours: int = 24) -> DataFrame:
             "records",
             "invalid",
             "late",
-            F.floor(F.col("max_lag_us") / 1_000_000).cast("bigint").alias("max_lag_seconds"),
+            ((F.col("max_lag_us") - F.pmod("max_lag_us", F.lit(1_000_000))) / 1_000_000).cast("bigint").alias("max_lag_seconds"),
         )
     )
 

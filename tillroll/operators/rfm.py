@@ -23,7 +23,7 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
     One aggregation over the lines. The distinct invoice count is planned by
     Spark as a shuffle on (customer, invoice) first, so a customer with a
     tenth of all lines is spread over many tasks. The snapshot is a scalar
-    subquery over the per-customer maxima.
+    subquery: the latest purchase of all plus one day.
     """
     per_customer = (
         clean.where(F.col("CustomerID").isNotNull())
@@ -35,7 +35,8 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
             F.sum("Total_amount").cast("double").alias("Monetary"),
         )
     )
-    snapshot = snapshot_of(per_customer, "last_purchase").scalar()
+    # A one-column scan with a partial max; no second pass over the groups.
+    snapshot = snapshot_of(clean.where(F.col("CustomerID").isNotNull()), "InvoiceDate").scalar()
     return per_customer.select(
         "CustomerID",
         elapsed_days("last_purchase", snapshot).alias("Recency"),

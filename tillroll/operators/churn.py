@@ -74,6 +74,26 @@ def recency_histogram(rfm: DataFrame, bins: int = 30, column: str = "Recency") -
     )
 
 
+#: Churn periods compared by :func:`period_sensitivity`, in days.
+PERIODS = [60, 90, 120, 150, 180, 270, 365]
+
+
+def period_sensitivity(rfm: DataFrame, periods: list[int] = PERIODS) -> DataFrame:
+    """Churned customers and share for several churn periods, in one pass.
+
+    The churn label is "no purchase in the last X days"; this shows how the
+    churned share moves with X, the choice the recency histogram informs.
+    """
+    wide = rfm.agg(F.count("*").alias("customers"), *[F.count_if(F.col("Recency") > p).alias(str(p)) for p in periods])
+    stacked = wide.unpivot(["customers"], [str(p) for p in periods], "period_days", "churned")
+    return stacked.select(
+        F.col("period_days").cast("int"),
+        "customers",
+        F.col("churned").cast("bigint"),
+        F.when(F.col("customers") > 0, F.col("churned") / F.col("customers")).cast("double").alias("churn_share"),
+    ).orderBy("period_days")
+
+
 def class_share(labels: DataFrame) -> DataFrame:
     counts = labels.groupBy("Churned").agg(F.count("*").alias("customers"))
     # At most two rows: the unpartitioned window is bounded.

@@ -86,6 +86,19 @@ RECENCY_HISTOGRAM_SQL = sql.with_rfm(
 )
 
 
+def churn_period_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churned share of customers under churn periods from 60 to 365 days."""
+    return churn.period_sensitivity(stages.customer_rfm(spark, data_dir))
+
+
+CHURN_PERIOD_SENSITIVITY_SQL = sql.with_rfm(
+    """SELECT CAST(p AS INTEGER) AS period_days, count(r.CustomerID) AS customers,
+       CAST(count(r.CustomerID) FILTER (WHERE r.Recency > p) AS BIGINT) AS churned,
+       CAST(count(r.CustomerID) FILTER (WHERE r.Recency > p) AS DOUBLE) / count(r.CustomerID) AS churn_share
+       FROM (VALUES (60), (90), (120), (150), (180), (270), (365)) t(p), customer_rfm r GROUP BY p ORDER BY p"""
+)
+
+
 def churn_class_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of churned and active customers."""
     return churn.class_share(labelled(spark, data_dir))

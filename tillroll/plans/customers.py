@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators import approx, rfm
+from tillroll.operators import approx, cohorts, rfm
 from tillroll.plans import sql, stages
 from tillroll.sources import read_stage
 
@@ -121,3 +121,23 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         [mm["mlo"], m["q1"], m["q2"], m["q3"], mm["mhi"]],
     )
     return rfm.score(table, on_ties="merge", cut_points=edges)
+
+
+def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by month of first purchase, and how many of each cohort buy
+    again 1, 2, ... months later (with the retained share)."""
+    return cohorts.retention(stages.clean_lines(spark, data_dir))
+
+
+MONTHLY_COHORT_RETENTION_SQL = sql.with_clean(
+    """, active AS (
+         SELECT DISTINCT CustomerID, CAST(year(InvoiceDate) * 12 + month(InvoiceDate) - 1 AS INTEGER) AS m FROM clean_lines),
+       firsts AS (SELECT CustomerID, min(m) AS cohort FROM active GROUP BY CustomerID),
+       counts AS (SELECT cohort, a.m - cohort AS month_offset, count(*) AS customers
+                  FROM active a JOIN firsts USING (CustomerID) GROUP BY cohort, a.m - cohort)
+       SELECT printf('%04d-%02d', CAST(floor(cohort / 12) AS INTEGER), CAST(cohort % 12 + 1 AS INTEGER)) AS cohort_month,
+              CAST(month_offset AS INTEGER) AS month_offset, customers,
+              max(customers) FILTER (WHERE month_offset = 0) OVER (PARTITION BY cohort) AS cohort_customers,
+              customers / max(customers) FILTER (WHERE month_offset = 0) OVER (PARTITION BY cohort) AS retention
+       FROM counts"""
+)

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the SQL's rows (DuckDB,
+"""Every job that has an SQL statement of its result returns exactly the SQL's rows (DuckDB,
 over the same Parquet tables), on the regular and the odd data."""
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_sql(spark, name, folder):
     import os
 
     from tests.conftest import data_root

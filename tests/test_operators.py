@@ -182,6 +182,7 @@ def test_percentiles_interpolate_linearly(spark):
     assert order_stats.percentiles(df, "v", [0.25, 0.5, 0.75]) == [8.0, 9.0, 25.0]
 
 
+# Feed field texts below are made up for the test, several deliberately malformed.
 @pytest.mark.parametrize(
     "field,text,ok",
     [
@@ -207,6 +208,7 @@ def test_feed_field_rules(spark, field, text, ok):
 
 
 def test_feed_typing_blanks_and_suffixes(spark):
+    # made-up record with a blank description, padded quantity and ".0" customer
     row = ("1/1", 1, T0, "1", "S", "  ", " 7 ", "2024-01-01 10:00:00", "2.5", "42.0", "X")
     got = feed.valid_lines(spark.createDataFrame([row], schemas.INVOICE_FEED)).first()
     assert got.Description is None and got.Quantity == 7 and got.UnitPrice == Decimal("2.50") and got.CustomerID == 42
@@ -261,3 +263,23 @@ def test_wall_clock_arithmetic_ignores_the_session_time_zone(spark):
         spark.conf.unset("spark.sql.session.timeZone")
     # 02:30 on that day does not exist in New York; the wall clock still reads it
     assert r.d == 1 and r.w == int((dt.datetime(2024, 3, 10, 2, 30) - dt.datetime(1970, 1, 1)).total_seconds()) * 10**6 + 123456
+
+
+def test_selection_recovers_from_a_missed_bracket(spark, monkeypatch):
+    real = order_stats._bracket
+    calls = []
+
+    def shifted(df, todo, finer):
+        brackets, crow = real(df, todo, finer)
+        calls.append(finer)
+        if len(calls) == 1:
+            # pretend the first approximation landed far above every rank
+            brackets = [[(9e9, 9e9) for _ in b] for b in brackets]
+            crow = real(df.where("false"), todo, finer)[1]
+        return brackets, crow
+
+    monkeypatch.setattr(order_stats, "_bracket", shifted)
+    values = [float(v) for v in range(1, 101)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert order_stats.order_statistics(df, "v", [10, 50]) == {10: 10.0, 50: 50.0}
+    assert calls == [1, 16]

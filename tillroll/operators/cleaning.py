@@ -1,7 +1,7 @@
 """Cleaning of raw invoice lines.
 
-The order of the steps is part of the semantics and follows the analysis
-notebook: fill missing descriptions with the mode, drop exact repeats, drop
+The order of the steps is part of the semantics: fill missing
+descriptions with the mode, drop exact repeats, drop
 rows with any null, drop cancellations, make invoice numbers numeric, add the
 line amount. Filling before de-duplication matters: a row with a missing
 description can become a copy of another row once filled.

@@ -58,20 +58,10 @@ def _member(w: Wanted) -> Column:
     return ok & w.where if w.where is not None else ok
 
 
-def select(df: DataFrame, wanted: Sequence[Wanted]) -> list[Wanted]:
-    """Fill ``w.found[k]`` with a :class:`Found` for every wanted rank k."""
-    todo = [w for w in wanted if w.ranks]
-    for w in todo:
-        bad = [k for k in w.ranks if not 1 <= k <= w.n]
-        if bad:
-            raise ValueError(f"ranks {bad} of {w.column} outside 1..{w.n}")
-    if not todo:
-        return list(wanted)
-
-    # 1. brackets from approximate quantiles, all requests in one pass
+def _bracket(df: DataFrame, todo: Sequence[Wanted], finer: int):
     approx = []
     for i, w in enumerate(todo):
-        acc = _accuracy(w.n)
+        acc = min(_accuracy(w.n) * finer, 2**31 - 1)
         margin = 2.0 / acc
         probs = []
         for k in w.ranks:
@@ -82,8 +72,6 @@ def select(df: DataFrame, wanted: Sequence[Wanted]) -> list[Wanted]:
     brackets = [
         [(qrow[f"q{i}"][2 * j], qrow[f"q{i}"][2 * j + 1]) for j in range(len(w.ranks))] for i, w in enumerate(todo)
     ]
-
-    # 2. check that each bracket holds its rank
     checks = []
     for i, w in enumerate(todo):
         c, m = F.col(w.column), _member(w)
@@ -93,19 +81,47 @@ def select(df: DataFrame, wanted: Sequence[Wanted]) -> list[Wanted]:
                 F.count_if(m & (c <= F.lit(hi))).alias(f"u{i}_{j}"),
             ]
         checks += [F.min(F.when(m, c)).alias(f"min{i}"), F.max(F.when(m, c)).alias(f"max{i}")]
-    crow = df.agg(*checks).first()
-    fixed = []
+    return brackets, df.agg(*checks).first()
+
+
+def _checked(todo: Sequence[Wanted], brackets, crow, widen: bool):
+    fixed, missed = [], False
     for i, w in enumerate(todo):
         per = []
         for j, k in enumerate(w.ranks):
             lo, hi = brackets[i][j]
             below, upto = crow[f"b{i}_{j}"], crow[f"u{i}_{j}"]
             if not below < k:
+                missed = True
                 lo, below = crow[f"min{i}"], 0
             if not upto >= k:
+                missed = True
                 hi = crow[f"max{i}"]
             per.append((k, lo, hi, below))
         fixed.append(per)
+    return fixed, missed and not widen
+
+
+def select(df: DataFrame, wanted: Sequence[Wanted]) -> list[Wanted]:
+    """Fill ``w.found[k]`` with a :class:`Found` for every wanted rank k."""
+    todo = [w for w in wanted if w.ranks]
+    for w in todo:
+        bad = [k for k in w.ranks if not 1 <= k <= w.n]
+        if bad:
+            raise ValueError(f"ranks {bad} of {w.column} outside 1..{w.n}")
+    if not todo:
+        return list(wanted)
+
+    # 1-2. brackets from approximate quantiles, then a count check; both
+    # passes serve all requests. A bracket that misses its rank (not expected:
+    # the Greenwald-Khanna bound is deterministic) is retried finer, and only
+    # as a last resort widened to the column's range.
+    fixed = None
+    for attempt in range(3):
+        brackets, crow = _bracket(df, todo, 16**attempt)
+        fixed, missed = _checked(todo, brackets, crow, widen=attempt == 2)
+        if not missed:
+            break
 
     # 3. distinct values inside the brackets, with counts, in one job
     parts = []

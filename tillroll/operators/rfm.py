@@ -2,8 +2,8 @@
 
 Recency counts whole 24-hour periods from a customer's last purchase to the
 snapshot (the latest purchase of all plus one day), so it is at least 1.
-Frequency exists in two forms that the analyses use side by side: lines
-(the churn model's Frequency) and distinct invoices (the dashboard's).
+Frequency exists in two forms used side by side: lines (the churn model's
+Frequency) and distinct invoices (the Frequency that RFM scores use).
 """
 
 from __future__ import annotations

@@ -31,7 +31,7 @@ RFM_TABLE_ROUNDTRIP_SQL = CUSTOMER_RFM_SQL
 
 
 def rfm_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reference time for Recency: latest clean invoice plus 24 hours."""
+    """Anchor time for Recency: latest clean invoice plus 24 hours."""
     return rfm.snapshot_of(stages.clean_lines(spark, data_dir))
 
 

@@ -1,5 +1,6 @@
-"""Reference SQL shared by the jobs' own tests: DuckDB statements over the
-input tables registered as views under their table names.
+"""Independent SQL statements of what the jobs return, used by the tests:
+DuckDB statements over the input tables registered as views under their
+table names.
 
 ``CLEAN_LINES_CTES`` restates the cleaning pipeline in plain SQL (mode fill,
 distinct, no nulls, no cancellations, numeric invoices, exact amount); each

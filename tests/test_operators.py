@@ -273,9 +273,10 @@ def test_selection_recovers_from_a_missed_bracket(spark, monkeypatch):
         brackets, crow = real(df, todo, finer)
         calls.append(finer)
         if len(calls) == 1:
-            # pretend the first approximation landed far above every rank
+            # pretend the first approximation landed above every rank: all
+            # rows then count as below the bracket, which the check rejects
             brackets = [[(9e9, 9e9) for _ in b] for b in brackets]
-            crow = real(df.where("false"), todo, finer)[1]
+            crow = {k: (100 if k[0] in "bu" else crow[k]) for k in crow.asDict()}
         return brackets, crow
 
     monkeypatch.setattr(order_stats, "_bracket", shifted)

@@ -9,7 +9,7 @@ description can become a copy of another row once filled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import is_cancelled, is_invoice_number, line_amount
@@ -33,13 +33,16 @@ def most_frequent(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def fill_mode(df: DataFrame, column: str = "Description") -> DataFrame:
+def fill_mode(df: DataFrame, column: str = "Description", mode: Column | None = None) -> DataFrame:
     """Replace nulls in ``column`` by its most frequent value.
 
     The mode enters as a scalar subquery: Spark computes it once and inlines
     the value, with no join. If the column has no value at all, nulls stay.
+    ``mode`` may pass that subquery in, computed over another frame of the
+    same rows (for instance one without observers attached).
     """
-    mode = most_frequent(df, column).scalar()
+    if mode is None:
+        mode = most_frequent(df, column).scalar()
     return df.withColumn(column, F.coalesce(F.col(column), mode))
 
 
@@ -89,16 +92,17 @@ def add_total(df: DataFrame) -> DataFrame:
     return df.withColumn("Total_amount", line_amount())
 
 
-def complete_lines(df: DataFrame) -> DataFrame:
+def complete_lines(df: DataFrame, mode: Column | None = None) -> DataFrame:
     """First three cleaning steps: mode fill, de-duplication, null removal."""
-    return df.select(*LINE_COLUMNS).transform(fill_mode).transform(drop_duplicates).transform(drop_nulls)
+    filled = fill_mode(df.select(*LINE_COLUMNS), "Description", mode)
+    return filled.transform(drop_duplicates).transform(drop_nulls)
 
 
-def candidate_lines(df: DataFrame) -> DataFrame:
+def candidate_lines(df: DataFrame, mode: Column | None = None) -> DataFrame:
     """Steps one to four: complete, distinct, non-cancelled lines (text invoice)."""
-    return complete_lines(df).transform(drop_cancelled)
+    return complete_lines(df, mode).transform(drop_cancelled)
 
 
-def clean(df: DataFrame) -> DataFrame:
+def clean(df: DataFrame, mode: Column | None = None) -> DataFrame:
     """The whole cleaning pipeline: raw lines in, clean lines out."""
-    return candidate_lines(df).transform(numeric_invoices).transform(add_total)
+    return candidate_lines(df, mode).transform(numeric_invoices).transform(add_total)

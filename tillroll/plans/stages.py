@@ -69,12 +69,12 @@ def set_aside(raw: DataFrame) -> DataFrame:
 
 
 def null_report(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows and nulls per column before and after cleaning."""
+    """Rows and nulls per column before and after cleaning: one aggregation
+    pass per table."""
+
     def one(df: DataFrame, stage: str) -> DataFrame:
         cols = df.columns
-        wide = df.agg(
-            F.count("*").alias("__rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols]
-        )
+        wide = df.agg(F.count("*").alias("__rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         return wide.unpivot(["__rows"], cols, "column", "nulls").select(
             F.lit(stage).alias("stage"), "column", F.col("nulls").cast("bigint"), F.col("__rows").alias("rows")
         )
@@ -85,11 +85,11 @@ def null_report(before: DataFrame, after: DataFrame) -> DataFrame:
 def build_clean_table(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> str:
     """Run the cleaning pipeline and write the clean table, the set-aside
     rows and the before/after report. Returns the clean table's path."""
-    raw = raw if raw is not None else read_invoice_lines(spark, data_dir)
+    raw = (raw if raw is not None else read_invoice_lines(spark, data_dir)).select(*schemas.LINE_COLUMNS)
     path = clean_table_path(spark, data_dir)
     write_clean_table(cleaning.clean(raw), path)
     write_stage(set_aside(raw), clean_quarantine_path(spark, data_dir))
-    stored = read_clean_table(spark, path).drop("Month")
+    stored = read_clean_table(spark, path).select(*schemas.CLEAN_COLUMNS)
     write_stage(null_report(raw, stored), clean_report_path(spark, data_dir))
     return path
 

@@ -64,12 +64,16 @@ def value_cut_points(rfm: DataFrame, column: str, n: int, on_ties: str = "error"
     return value_cut_points_of(rfm, [column], n, on_ties)[column]
 
 
-def value_cut_points_of(rfm: DataFrame, columns: list[str], n: int, on_ties: str = "error") -> dict[str, list[float]]:
-    """Quartile edges of several columns from one batched selection."""
-    aggs = []
-    for c in columns:
-        aggs += [F.min(c).cast("double").alias(f"{c}__lo"), F.max(c).cast("double").alias(f"{c}__hi")]
-    mm = rfm.agg(*aggs).first()
+def value_cut_points_of(
+    rfm: DataFrame, columns: list[str], n: int, on_ties: str = "error", extremes=None
+) -> dict[str, list[float]]:
+    """Quartile edges of several columns from one batched selection.
+
+    ``extremes`` may carry the columns' min and max (``<col>__lo`` and
+    ``<col>__hi``) when they are already known."""
+    if extremes is None:
+        extremes = rfm.agg(*_extreme_aggs(columns)).first()
+    mm = extremes
     probs = [0.25, 0.5, 0.75]
     wanted = [order_stats.percentile_request(c, probs, n) for c in columns]
     order_stats.select(rfm, wanted)
@@ -82,6 +86,13 @@ def value_cut_points_of(rfm: DataFrame, columns: list[str], n: int, on_ties: str
     return out
 
 
+def _extreme_aggs(columns: list[str]) -> list:
+    aggs = []
+    for c in columns:
+        aggs += [F.min(c).cast("double").alias(f"{c}__lo"), F.max(c).cast("double").alias(f"{c}__hi")]
+    return aggs
+
+
 def value_score(column: str, edges: list[float], labels: list[int]) -> F.Column:
     """Bin by right-closed quartile intervals, the lowest also holding min."""
     q1, q2, q3 = edges[1], edges[2], edges[3]
@@ -125,7 +136,9 @@ def score(rfm: DataFrame, on_ties: str = "error", cut_points=None) -> DataFrame:
     monetary_edges) computed elsewhere, e.g. approximately.
     """
     base = rfm.select("CustomerID", "Recency", "frequency_invoices", "Monetary")
-    n = base.count()
+    # Row count and the R and M extremes in one pass.
+    head = base.agg(F.count("*").alias("__n"), *_extreme_aggs(["Recency", "Monetary"])).first()
+    n = head["__n"]
     cols = ["CustomerID", "Recency", "frequency_invoices", "Monetary"]
     if n == 0:
         return base.select(
@@ -133,7 +146,7 @@ def score(rfm: DataFrame, on_ties: str = "error", cut_points=None) -> DataFrame:
             *[F.lit(None).cast("int").alias(c) for c in ("R_Score", "F_Score", "M_Score", "RFM_Score")],
         )
     if cut_points is None:
-        edges = value_cut_points_of(base, ["Recency", "Monetary"], n, on_ties)
+        edges = value_cut_points_of(base, ["Recency", "Monetary"], n, on_ties, head)
         r_edges, m_edges = edges["Recency"], edges["Monetary"]
     else:
         r_edges, m_edges = cut_points

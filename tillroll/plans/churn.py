@@ -18,6 +18,7 @@ from tillroll.plans import sql, stages
 from tillroll.sources import read_churn_requests, table_path, write_stage
 
 MODEL_KINDS = ["logistic", "forest", "boosted"]
+PREDICTIONS_SCHEMA = "CustomerID bigint, actual int, predicted int, score double"
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +152,10 @@ def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fitted_model(spark, data_dir, "logistic", refit=True)
     key = table_path(data_dir, "invoice_lines")
     write_stage(churn_train_test_split(spark, data_dir), workspace.path(spark, "tables", "churn_sides", key))
-    scored = test_scores(spark, data_dir, model)
+    # Score the test side once; the reports read the written predictions.
+    predictions_path = workspace.path(spark, "tables", "churn_test_predictions", key)
+    write_stage(test_scores(spark, data_dir, model), predictions_path)
+    scored = spark.read.schema(PREDICTIONS_SCHEMA).parquet(predictions_path)
     report_dir = workspace.path(spark, "reports", "churn_logistic", key)
     write_stage(metrics.confusion(scored, None), report_dir + "/confusion")
     write_stage(metrics.class_report(scored, None), report_dir + "/class_report")

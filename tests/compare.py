@@ -11,9 +11,9 @@ import duckdb
 TABLES = ["invoice_lines", "invoice_feed", "churn_requests", "churn_predictions"]
 
 
-def duck(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duck(data_dir: str, sql: str, tables: list[str] | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in tables or TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]

@@ -23,8 +23,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
+        # Text is kept exactly: leading and trailing blanks are data.
         return (
             reader.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
             .option("mode", "FAILFAST")
             .csv(path)

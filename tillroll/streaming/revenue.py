@@ -47,38 +47,44 @@ def _contributions(source: DataFrame) -> DataFrame:
     )
 
 
-def _line_delta(key, batches, state):
-    """Per line_id: emit -old/+new contributions when a newer record arrives.
-
-    Kept lean (numpy picks, no sorting), as it runs once per line and
-    micro-batch."""
-    import numpy as np
-    import pandas as pd
-
-    best = None
-    for pdf in batches:
-        arrived = pdf["arrived_us"].to_numpy()
-        batch = pdf["batch_id"].to_numpy()
-        i = int(np.lexsort((batch, arrived))[-1])
-        cand = (int(arrived[i]), int(batch[i]), pdf, i)
-        if best is None or cand[:2] > best[:2]:
-            best = cand
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and best[:2] <= (old[0], old[1]):
-        return
-    pdf, i = best[2], best[3]
-    counted = bool(pdf["counted"].iat[i])
-    month, hour, amount = pdf["Month"].iat[i], int(pdf["Hour"].iat[i]), pdf["amount"].iat[i]
-    ids, signs, months, hours, amounts = [], [], [], [], []
-    if old is not None and old[2]:
-        ids.append(key[0]), signs.append(-1), months.append(old[3]), hours.append(old[4]), amounts.append(old[5])
-    if counted:
-        ids.append(key[0]), signs.append(1), months.append(month), hours.append(hour), amounts.append(amount)
-    state.update((best[0], best[1], counted, month, hour, amount))
-    if ids:
-        yield pd.DataFrame({"line_id": ids, "sign": signs, "Month": months, "Hour": hours, "amount": amounts})
+def _line_delta_function():
+    """The per-line state function, built as a closure so that it ships to
+    Python workers by value (it needs only numpy and pandas there)."""
+
+    def _line_delta(key, batches, state):
+        """Per line_id: emit -old/+new contributions when a newer record arrives.
+
+        Kept lean (numpy picks, no sorting), as it runs once per line and
+        micro-batch."""
+        import numpy as np
+        import pandas as pd
+
+        best = None
+        for pdf in batches:
+            arrived = pdf["arrived_us"].to_numpy()
+            batch = pdf["batch_id"].to_numpy()
+            i = int(np.lexsort((batch, arrived))[-1])
+            cand = (int(arrived[i]), int(batch[i]), pdf, i)
+            if best is None or cand[:2] > best[:2]:
+                best = cand
+        if best is None:
+            return
+        old = state.get if state.exists else None
+        if old is not None and best[:2] <= (old[0], old[1]):
+            return
+        pdf, i = best[2], best[3]
+        counted = bool(pdf["counted"].iat[i])
+        month, hour, amount = pdf["Month"].iat[i], int(pdf["Hour"].iat[i]), pdf["amount"].iat[i]
+        ids, signs, months, hours, amounts = [], [], [], [], []
+        if old is not None and old[2]:
+            ids.append(key[0]), signs.append(-1), months.append(old[3]), hours.append(old[4]), amounts.append(old[5])
+        if counted:
+            ids.append(key[0]), signs.append(1), months.append(month), hours.append(hour), amounts.append(amount)
+        state.update((best[0], best[1], counted, month, hour, amount))
+        if ids:
+            yield pd.DataFrame({"line_id": ids, "sign": signs, "Month": months, "Hour": hours, "amount": amounts})
+
+    return _line_delta
 
 
 def line_deltas(source: DataFrame) -> DataFrame:
@@ -86,7 +92,7 @@ def line_deltas(source: DataFrame) -> DataFrame:
     return (
         _contributions(source)
         .groupBy("line_id")
-        .applyInPandasWithState(_line_delta, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(_line_delta_function(), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )
 
 

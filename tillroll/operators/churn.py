@@ -186,11 +186,15 @@ def boosted_trees(seed: int = SEED) -> GBTClassifier:
     )
 
 
-def fit(train_weighted: DataFrame, kind: str = "logistic") -> PipelineModel:
-    """Fit features + classifier on the weighted train rows."""
+def fit(train_weighted: DataFrame, kind: str = "logistic", total_weight: float | None = None) -> PipelineModel:
+    """Fit features + classifier on the weighted train rows.
+
+    ``total_weight`` is the sum of the weights when known (for balanced
+    weights it is the number of train rows)."""
     if kind == "logistic":
-        total = train_weighted.agg(F.sum("weight")).first()[0]
-        clf = logistic(float(total))
+        if total_weight is None:
+            total_weight = train_weighted.agg(F.sum("weight")).first()[0]
+        clf = logistic(float(total_weight))
     elif kind == "forest":
         clf = random_forest()
     elif kind == "boosted":

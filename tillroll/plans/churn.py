@@ -29,10 +29,12 @@ def with_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.split(labelled(spark, data_dir))
 
 
-def weighted_train(sided: DataFrame) -> DataFrame:
+def weighted_train(sided: DataFrame) -> tuple[DataFrame, float]:
+    """Train rows with balanced class weights, and the weights' sum."""
     train = sided.where(F.col("side") == "train")
     weights = churn.class_weights(train).collect()  # one row per class
-    return churn.with_weights(train, weights)
+    total = float(sum(r["weight"] * r["customers"] for r in weights))
+    return churn.with_weights(train, weights), total
 
 
 def fitted_model(spark: SparkSession, data_dir: str, kind: str, refit: bool = False) -> PipelineModel:
@@ -43,7 +45,8 @@ def fitted_model(spark: SparkSession, data_dir: str, kind: str, refit: bool = Fa
             return PipelineModel.load(path)
         except Exception:
             pass
-    model = churn.fit(weighted_train(with_sides(spark, data_dir)), kind)
+    train, total = weighted_train(with_sides(spark, data_dir))
+    model = churn.fit(train, kind, total)
     model.write().overwrite().save(path)
     return model
 

@@ -1,9 +1,9 @@
 """Churn labels, train/test split, class weights and Spark ML models.
 
 The label is ``Recency > days`` while Recency is also a model feature: the
-label leaks into the features, so models score almost perfectly. This is the
-analysis's own definition and is kept on purpose; the models are a baseline
-for the modelling workflow, not evidence of predictive power.
+label leaks into the features, so models score almost perfectly. The rule is
+kept on purpose, as the churn definition all churn reports share; the models
+are a baseline for the modelling workflow, not evidence of predictive power.
 """
 
 from __future__ import annotations

@@ -29,12 +29,20 @@ def with_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.split(labelled(spark, data_dir))
 
 
+#: Train rows per partition for model fitting: every optimizer iteration is a
+#: pass over the partitions, so tiny partitions only add scheduling cost.
+ROWS_PER_FIT_PARTITION = 500_000
+
+
 def weighted_train(sided: DataFrame) -> tuple[DataFrame, float]:
     """Train rows with balanced class weights, and the weights' sum."""
     train = sided.where(F.col("side") == "train")
     weights = churn.class_weights(train).collect()  # one row per class
     total = float(sum(r["weight"] * r["customers"] for r in weights))
-    return churn.with_weights(train, weights), total
+    n_train = sum(r["customers"] for r in weights)
+    parts = max(1, -(-n_train // ROWS_PER_FIT_PARTITION))
+    # coalesce only ever lowers the partition count, without a shuffle
+    return churn.with_weights(train, weights).coalesce(parts), total
 
 
 def fitted_model(spark: SparkSession, data_dir: str, kind: str, refit: bool = False) -> PipelineModel:

@@ -21,12 +21,12 @@ MODEL_KINDS = ["logistic", "forest", "boosted"]
 PREDICTIONS_SCHEMA = "CustomerID bigint, actual int, predicted int, score double"
 
 
-def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.label(stages.customer_rfm(spark, data_dir))
 
 
-def with_sides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.split(labelled(spark, data_dir))
+def _with_sides(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.split(_labelled(spark, data_dir))
 
 
 #: Train rows per partition for model fitting: every optimizer iteration is a
@@ -53,14 +53,14 @@ def fitted_model(spark: SparkSession, data_dir: str, kind: str, refit: bool = Fa
             return PipelineModel.load(path)
         except Exception:
             pass
-    train, total = weighted_train(with_sides(spark, data_dir))
+    train, total = weighted_train(_with_sides(spark, data_dir))
     model = churn.fit(train, kind, total)
     model.write().overwrite().save(path)
     return model
 
 
 def test_scores(spark: SparkSession, data_dir: str, model: PipelineModel) -> DataFrame:
-    test = with_sides(spark, data_dir).where(F.col("side") == "test")
+    test = _with_sides(spark, data_dir).where(F.col("side") == "test")
     return churn.score(model, test).select(
         "CustomerID", F.col("Churned").alias("actual"), "predicted", "score"
     )
@@ -68,7 +68,7 @@ def test_scores(spark: SparkSession, data_dir: str, model: PipelineModel) -> Dat
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer labelled churned (Recency > 180) or active."""
-    return labelled(spark, data_dir)
+    return _labelled(spark, data_dir)
 
 
 CHURN_LABELS_SQL = sql.with_rfm(
@@ -113,7 +113,7 @@ CHURN_PERIOD_SENSITIVITY_SQL = sql.with_rfm(
 
 def churn_class_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of churned and active customers."""
-    return churn.class_share(labelled(spark, data_dir))
+    return churn.class_share(_labelled(spark, data_dir))
 
 
 CHURN_CLASS_SHARE_SQL = sql.with_rfm(
@@ -124,7 +124,7 @@ CHURN_CLASS_SHARE_SQL = sql.with_rfm(
 
 def churn_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, churned customers and churn rate per country."""
-    return churn.churn_rate_by_country(stages.clean_lines(spark, data_dir), labelled(spark, data_dir))
+    return churn.churn_rate_by_country(stages.clean_lines(spark, data_dir), _labelled(spark, data_dir))
 
 
 CHURN_RATE_BY_COUNTRY_SQL = sql.with_rfm(
@@ -137,19 +137,19 @@ CHURN_RATE_BY_COUNTRY_SQL = sql.with_rfm(
 
 def churn_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled customer on the train or test side (seeded, 60/40)."""
-    return with_sides(spark, data_dir).select("CustomerID", "Churned", "side")
+    return _with_sides(spark, data_dir).select("CustomerID", "Churned", "side")
 
 
 def churn_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced class weights from train-side class counts."""
-    train = with_sides(spark, data_dir).where(F.col("side") == "train")
+    train = _with_sides(spark, data_dir).where(F.col("side") == "train")
     return churn.class_weights(train)
 
 
 def churn_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (or load) the balanced L2 logistic regression; score every customer."""
     model = fitted_model(spark, data_dir, "logistic")
-    scored = churn.score(model, with_sides(spark, data_dir))
+    scored = churn.score(model, _with_sides(spark, data_dir))
     return scored.select("CustomerID", "side", F.col("Churned").alias("actual"), "predicted", "score")
 
 
@@ -193,7 +193,7 @@ def churn_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features ranked by importance for each model: |coef| x train std for
     the logistic regression, the ensembles' own importances for trees."""
-    train = with_sides(spark, data_dir).where(F.col("side") == "train")
+    train = _with_sides(spark, data_dir).where(F.col("side") == "train")
     std_row = train.agg(*[F.stddev_samp(c).alias(c) for c in churn.FEATURES]).first()
     std = {c: std_row[c] or 0.0 for c in churn.FEATURES}
     rows = []

@@ -4,7 +4,6 @@ at a time, profiles, previews and samples."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators import cleaning, profiling, sampling

@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-
 from tillroll.operators import churn, cleaning, feed, metrics, order_stats, profiling, rfm, sales
 
 T0 = dt.datetime(2024, 1, 1, 12, 0)

@@ -9,12 +9,11 @@ stage builds it when it is missing in the session's workspace (see
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas, workspace
-from tillroll.functions import month_text
+from tillroll.functions import is_cancelled, is_invoice_number, month_text
 from tillroll.operators import cleaning, feed, rfm
 from tillroll.sources import read_invoice_feed, read_invoice_lines, read_stage, stage_exists, table_path, write_stage
 
@@ -59,8 +58,6 @@ def set_aside(raw: DataFrame) -> DataFrame:
     filter on the raw rows before the distinct step, not by a second pass
     over the de-duplicated table.
     """
-    from tillroll.functions import is_cancelled, is_invoice_number
-
     filled = raw.select(*schemas.LINE_COLUMNS).transform(cleaning.fill_mode)
     flagged = cleaning.drop_nulls(filled).where(
         ~is_cancelled("InvoiceNo") & ~is_invoice_number("InvoiceNo")
@@ -126,35 +123,16 @@ def scored_rfm_path(spark: SparkSession, data_dir: str) -> str:
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with R, F, M and RFM scores (stage table, built if absent)."""
-    from pyspark.sql import types as T
-
     path = scored_rfm_path(spark, data_dir)
     if not stage_exists(spark, path):
         write_stage(rfm.score(customer_rfm(spark, data_dir)), path)
-    schema = T.StructType(
-        [
-            T.StructField("CustomerID", T.LongType()),
-            T.StructField("Recency", T.IntegerType()),
-            T.StructField("frequency_invoices", T.LongType()),
-            T.StructField("Monetary", T.DoubleType()),
-            *[T.StructField(c, T.IntegerType()) for c in ("R_Score", "F_Score", "M_Score", "RFM_Score")],
-        ]
-    )
-    return read_stage(spark, path, schema)
+    return read_stage(spark, path, schemas.RFM_SCORES)
 
 
 def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
     return workspace.path(spark, "models", f"churn_{kind}", _lines_path(data_dir))
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
-
-
-def model_exists(spark: SparkSession, path: str) -> bool:
-    return stage_exists(spark, path + "/metadata")
-
-
 def feed_lines_path(spark: SparkSession, data_dir: str) -> str:
     return workspace.path(spark, "tables", "feed_lines", table_path(data_dir, "invoice_feed"))
 

@@ -101,3 +101,14 @@ CUSTOMER_RFM = T.StructType(
 )
 
 RFM_COLUMNS = [f.name for f in CUSTOMER_RFM.fields]
+
+#: Customers with quartile scores: R and M on value quartiles, F on rank.
+RFM_SCORES = T.StructType(
+    [
+        T.StructField("CustomerID", T.LongType()),
+        T.StructField("Recency", T.IntegerType()),
+        T.StructField("frequency_invoices", T.LongType()),
+        T.StructField("Monetary", T.DoubleType()),
+        *[T.StructField(c, T.IntegerType()) for c in ("R_Score", "F_Score", "M_Score", "RFM_Score")],
+    ]
+)

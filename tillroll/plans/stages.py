@@ -51,43 +51,64 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     return read_stage(spark, path, schemas.CLEAN_TABLE)
 
 
-def set_aside(raw: DataFrame) -> DataFrame:
+def set_aside(raw: DataFrame, mode=None) -> DataFrame:
     """Distinct complete, non-cancelled lines whose InvoiceNo is not a number.
 
     Filtering commutes with de-duplication, so these are found with a cheap
     filter on the raw rows before the distinct step, not by a second pass
     over the de-duplicated table.
     """
-    filled = raw.select(*schemas.LINE_COLUMNS).transform(cleaning.fill_mode)
-    flagged = cleaning.drop_nulls(filled).where(
-        ~is_cancelled("InvoiceNo") & ~is_invoice_number("InvoiceNo")
-    )
+    filled = cleaning.fill_mode(raw.select(*schemas.LINE_COLUMNS), "Description", mode)
+    flagged = cleaning.drop_nulls(filled).where(~is_cancelled("InvoiceNo") & ~is_invoice_number("InvoiceNo"))
     return flagged.dropDuplicates().withColumn("reason", F.lit("InvoiceNo is not a number"))
 
 
-def null_report(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows and nulls per column before and after cleaning: one aggregation
-    pass per table."""
+def raw_profile(raw: DataFrame):
+    """One pass over the raw lines giving the row count, the nulls of every
+    column and the mode of Description (most rows, ties to the smallest).
+
+    Rows are counted per Description first (merged map-side, one row per
+    distinct description moves); the mode is the description with the
+    smallest (-count, description).
+    """
+    cols = schemas.LINE_COLUMNS
+    per_description = raw.groupBy("Description").agg(
+        F.count("*").alias("__n"), *[F.count_if(F.col(c).isNull()).alias(f"__null_{c}") for c in cols]
+    )
+    rank = F.when(F.col("Description").isNotNull(), F.struct((-F.col("__n")).alias("n"), F.col("Description")))
+    return per_description.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).alias("__rows"),
+        *[F.coalesce(F.sum(f"__null_{c}"), F.lit(0)).alias(c) for c in cols],
+        F.min_by("Description", rank).alias("__mode"),
+    ).first()
 
-    def one(df: DataFrame, stage: str) -> DataFrame:
-        cols = df.columns
-        wide = df.agg(F.count("*").alias("__rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        return wide.unpivot(["__rows"], cols, "column", "nulls").select(
-            F.lit(stage).alias("stage"), "column", F.col("nulls").cast("bigint"), F.col("__rows").alias("rows")
-        )
 
-    return one(before, "before").unionByName(one(after, "after"))
+def null_report(spark: SparkSession, before, after) -> DataFrame:
+    """Rows and nulls per column before and after cleaning (a handful of rows)."""
+    rows = []
+    for stage, r, cols in (("before", before, schemas.LINE_COLUMNS), ("after", after, schemas.CLEAN_COLUMNS)):
+        rows += [(stage, c, int(r[c]), int(r["__rows"])) for c in cols]
+    return spark.createDataFrame(rows, "stage string, column string, nulls bigint, rows bigint")
 
 
 def build_clean_table(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> str:
     """Run the cleaning pipeline and write the clean table, the set-aside
-    rows and the before/after report. Returns the clean table's path."""
+    rows and the before/after report. Returns the clean table's path.
+
+    The raw profile (counts and the description mode) is one pass; the clean
+    write and the set-aside pass share the mode as a literal.
+    """
     raw = (raw if raw is not None else read_invoice_lines(spark, data_dir)).select(*schemas.LINE_COLUMNS)
     path = clean_table_path(spark, data_dir)
-    write_clean_table(cleaning.clean(raw), path)
-    write_stage(set_aside(raw), clean_quarantine_path(spark, data_dir))
+    before = raw_profile(raw)
+    mode = F.lit(before["__mode"]).cast("string")
+    write_clean_table(cleaning.clean(raw, mode), path)
+    write_stage(set_aside(raw, mode), clean_quarantine_path(spark, data_dir))
     stored = read_clean_table(spark, path).select(*schemas.CLEAN_COLUMNS)
-    write_stage(null_report(raw, stored), clean_report_path(spark, data_dir))
+    after = stored.agg(
+        F.count("*").alias("__rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in schemas.CLEAN_COLUMNS]
+    ).first()
+    write_stage(null_report(spark, before, after), clean_report_path(spark, data_dir))
     return path
 
 

@@ -283,3 +283,23 @@ def test_selection_recovers_from_a_missed_bracket(spark, monkeypatch):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     assert order_stats.order_statistics(df, "v", [10, 50]) == {10: 10.0, 50: 50.0}
     assert calls == [1, 16]
+
+
+def test_previous_row_across_partitions_matches_brute_force(spark):
+    from tillroll.operators.sequences import with_previous
+
+    rnd = random.Random(9)
+    # one key holds most rows, so it spans many range partitions
+    rows = [(0 if rnd.random() < 0.7 else rnd.randint(1, 30), rnd.randint(0, 10_000)) for _ in range(3000)]
+    rows = list({(k, t) for k, t in rows})
+    df = spark.createDataFrame(rows, "k int, t int").repartition(5)
+    spark.conf.set("spark.sql.shuffle.partitions", "17")
+    try:
+        got = {(r.k, r.t): r.prev_t for r in with_previous(df, "k", ["t"], ["t"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    expected = {}
+    for k in {k for k, _ in rows}:
+        ts = sorted(t for kk, t in rows if kk == k)
+        expected.update({(k, t): (ts[i - 1] if i else None) for i, t in enumerate(ts)})
+    assert got == expected

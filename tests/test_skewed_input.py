@@ -27,6 +27,7 @@ JOBS = {
     "customer_rfm": (customers.customer_rfm, customers.CUSTOMER_RFM_SQL),
     "rfm_scores": (customers.rfm_scores, customers.RFM_SCORES_SQL),
     "monthly_cohort_retention": (customers.monthly_cohort_retention, customers.MONTHLY_COHORT_RETENTION_SQL),
+    "repeat_purchase_intervals": (customers.repeat_purchase_intervals, customers.REPEAT_PURCHASE_INTERVALS_SQL),
 }
 
 

@@ -48,3 +48,25 @@ def retention(clean: DataFrame) -> DataFrame:
         )
         .orderBy("cohort_month", "month_offset")
     )
+
+
+def purchase_intervals(clean: DataFrame) -> DataFrame:
+    """Distribution of whole days between a customer's consecutive invoices.
+
+    Invoices are the distinct (customer, invoice, time) of the clean lines,
+    ordered by time then invoice number; each invoice after a customer's
+    first gives one interval, in whole elapsed 24-hour periods.
+    """
+    from tillroll.functions import elapsed_days
+    from tillroll.operators.sequences import with_previous
+
+    invoices = clean.where(F.col("CustomerID").isNotNull()).select("CustomerID", "InvoiceNo", "InvoiceDate").distinct()
+    paired = with_previous(invoices, "CustomerID", ["InvoiceDate", "InvoiceNo"], ["InvoiceDate"])
+    gaps = paired.where(F.col("prev_InvoiceDate").isNotNull()).select(
+        elapsed_days("prev_InvoiceDate", "InvoiceDate").alias("interval_days"), "CustomerID"
+    )
+    return (
+        gaps.groupBy("interval_days")
+        .agg(F.count("*").alias("intervals"), F.count_distinct("CustomerID").alias("customers"))
+        .orderBy("interval_days")
+    )

@@ -123,6 +123,24 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.score(table, on_ties="merge", cut_points=edges)
 
 
+def repeat_purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days customers wait between consecutive invoices: for every
+    gap in whole days, the number of such gaps and of customers showing it.
+    The evidence for choosing a churn period."""
+    return cohorts.purchase_intervals(stages.clean_lines(spark, data_dir))
+
+
+REPEAT_PURCHASE_INTERVALS_SQL = sql.with_clean(
+    """, invoices AS (SELECT DISTINCT CustomerID, InvoiceNo, InvoiceDate FROM clean_lines),
+       paired AS (SELECT CustomerID, InvoiceDate,
+                         lag(InvoiceDate) OVER (PARTITION BY CustomerID ORDER BY InvoiceDate, InvoiceNo) AS prev
+                  FROM invoices)
+       SELECT CAST(date_sub('day', prev, InvoiceDate) AS INTEGER) AS interval_days, count(*) AS intervals,
+              count(DISTINCT CustomerID) AS customers
+       FROM paired WHERE prev IS NOT NULL GROUP BY 1 ORDER BY 1"""
+)
+
+
 def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by month of first purchase, and how many of each cohort buy
     again 1, 2, ... months later (with the retained share)."""

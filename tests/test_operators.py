@@ -303,3 +303,21 @@ def test_previous_row_across_partitions_matches_brute_force(spark):
         ts = sorted(t for kk, t in rows if kk == k)
         expected.update({(k, t): (ts[i - 1] if i else None) for i, t in enumerate(ts)})
     assert got == expected
+
+
+def test_sample_gives_every_copy_the_same_chance(spark, scratch):
+    from tillroll.operators import sampling
+    from tillroll.sources import read_table
+
+    # two copies of one made-up line and one other line
+    rows = [line(inv="1"), line(inv="1"), line(inv="2")]
+    path = f"{scratch}/lines.parquet"
+    lines_df(spark, rows).coalesce(1).write.parquet(path)
+    identified = sampling.with_row_identity(read_table(spark, path, schemas.INVOICE_LINES))
+    draws = [sampling.exactly_n(identified, 1, seed).first().InvoiceNo for seed in range(90)]
+    share = draws.count("1") / len(draws)
+    assert abs(share - 2 / 3) < 0.17
+    both = sampling.exactly_n(identified, 3, 7).collect()
+    assert sorted(r.InvoiceNo for r in both) == ["1", "1", "2"]
+    with pytest.raises(ValueError):
+        sampling.exactly_n(identified, 4, 7)

@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 
 from tillroll.functions import is_cancelled, is_invoice_number, wall_clock_micros
 from tillroll.operators import order_stats
+from tillroll.workspace import checkpoint_dir
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -52,10 +53,14 @@ def describe(df: DataFrame, columns: list[str], with_std: bool = True) -> DataFr
     """count, mean, std (n-1), min, p25/p50/p75 (linear interpolation), max.
 
     Percentiles are exact, found by distributed selection rather than by
-    holding every distinct value in one task (see :mod:`order_stats`).
+    holding every distinct value in one task (see :mod:`order_stats`). The
+    summary and the selection make several passes, so the projected columns
+    are checkpointed once: an expensive input (de-duplicated lines, say) is
+    computed a single time.
     """
     spark = df.sparkSession
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    checkpoint_dir(spark)
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).checkpoint()
     aggs = []
     for c in columns:
         aggs += [

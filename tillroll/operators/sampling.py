@@ -10,8 +10,6 @@ needed.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,21 +37,22 @@ def exactly_n(identified: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``n`` rows without replacement, each row with the same chance.
 
     The n rows with the smallest numbers are drawn. Rather than sort the
-    whole table, a threshold a few standard deviations above n/N first
-    keeps about n candidates (checked, and raised in the rare case it keeps
-    too few), and only those are ordered. Fails if n exceeds the rows.
+    whole table, one pass counts the rows under each threshold 2^-k
+    (k = 0..60); the smallest threshold holding at least n rows keeps fewer
+    than 2n candidates, and only those are ordered. Fails if n exceeds the
+    rows.
     """
     cols = [c for c in identified.columns if c not in (FILE, ROW)]
-    total = identified.count()
-    if n > total:
-        raise ValueError(f"cannot draw {n} rows without replacement from {total}")
+    keyed = identified.withColumn("__u", _uniform(seed))
+    thresholds = [2.0**-k for k in range(61)]
+    counts = keyed.agg(
+        F.count("*").alias("total"),
+        *[F.count_if(F.col("__u") < F.lit(t)).alias(f"c{k}") for k, t in enumerate(thresholds)],
+    ).first()
+    if n > counts["total"]:
+        raise ValueError(f"cannot draw {n} rows without replacement from {counts['total']}")
     if n == 0:
         return identified.select(*cols).limit(0)
-    keyed = identified.withColumn("__u", _uniform(seed))
-    threshold = min(1.0, (n + 8 * math.sqrt(n) + 16) / total)
-    while True:
-        candidates = keyed.where(F.col("__u") < F.lit(threshold))
-        if threshold >= 1.0 or candidates.count() >= n:
-            break
-        threshold = min(1.0, threshold * 2)
+    k = max(k for k in range(len(thresholds)) if counts[f"c{k}"] >= n)
+    candidates = keyed.where(F.col("__u") < F.lit(thresholds[k]))
     return candidates.orderBy("__u", FILE, ROW).limit(n).select(*cols)

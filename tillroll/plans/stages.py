@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from tillroll import schemas, workspace
 from tillroll.functions import is_cancelled, is_invoice_number, month_text
 from tillroll.operators import cleaning, feed, rfm
-from tillroll.sources import read_invoice_feed, read_invoice_lines, read_stage, stage_exists, table_path, write_stage
+from tillroll.sources import (
+    read_clean_lines,
+    read_customer_rfm,
+    read_invoice_feed,
+    read_invoice_lines,
+    read_stage,
+    stage_exists,
+    table_path,
+    write_stage,
+)
 
 
 def _lines_path(data_dir: str) -> str:
@@ -48,7 +57,7 @@ def write_clean_table(clean: DataFrame, path: str) -> None:
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored clean table with its explicit schema, Month included."""
-    return read_stage(spark, path, schemas.CLEAN_TABLE)
+    return read_clean_lines(spark, path)
 
 
 def set_aside(raw: DataFrame, mode=None) -> DataFrame:
@@ -135,7 +144,7 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     path = rfm_table_path(spark, data_dir)
     if not stage_exists(spark, path):
         build_rfm_table(spark, data_dir)
-    return read_stage(spark, path, schemas.CUSTOMER_RFM)
+    return read_customer_rfm(spark, path)
 
 
 def scored_rfm_path(spark: SparkSession, data_dir: str) -> str:

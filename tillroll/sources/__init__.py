@@ -2,6 +2,8 @@
 
 from tillroll.sources.tables import (
     read_churn_predictions,
+    read_clean_lines,
+    read_customer_rfm,
     read_churn_requests,
     read_invoice_feed,
     read_invoice_lines,
@@ -12,6 +14,8 @@ from tillroll.sources.store import read_stage, stage_exists, write_stage
 
 __all__ = [
     "read_churn_predictions",
+    "read_clean_lines",
+    "read_customer_rfm",
     "read_churn_requests",
     "read_invoice_feed",
     "read_invoice_lines",

@@ -53,3 +53,14 @@ def read_churn_predictions(spark: SparkSession, data_dir: str, fmt: str = "parqu
     return read_table(
         spark, table_path(data_dir, "churn_predictions", fmt), schemas.CHURN_PREDICTIONS, fmt
     )
+
+
+def read_clean_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A clean table written by the cleaning job (partitioned by Month);
+    the Month column is kept, so filters on it prune partitions."""
+    return spark.read.schema(schemas.CLEAN_TABLE).parquet(path)
+
+
+def read_customer_rfm(spark: SparkSession, path: str) -> DataFrame:
+    """A customer RFM table written by the RFM job."""
+    return spark.read.schema(schemas.CUSTOMER_RFM).parquet(path)

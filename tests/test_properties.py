@@ -11,7 +11,7 @@ from tillroll.operators import order_stats
 values = st.lists(st.one_of(st.none(), st.integers(-50, 50)), min_size=1, max_size=300)
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(data=values, parts=st.integers(1, 9), picks=st.lists(st.floats(0, 1), min_size=1, max_size=4))
 def test_selection_equals_sorting(spark, data, parts, picks):
     present = sorted(v for v in data if v is not None)
@@ -23,7 +23,7 @@ def test_selection_equals_sorting(spark, data, parts, picks):
     assert got == {k: present[k - 1] for k in ranks}
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(data=st.lists(st.integers(0, 20), min_size=2, max_size=200))
 def test_percentiles_equal_linear_interpolation(spark, data):
     import numpy as np

@@ -50,7 +50,11 @@ class Found:
 
 
 def _accuracy(n: int) -> int:
-    return int(min(max(10_000, math.ceil(4 * n / MAX_CANDIDATES_PER_RANK)), 2**31 - 1))
+    """Sketch accuracy for n rows: fine enough that a bracket holds at most
+    about MAX_CANDIDATES_PER_RANK values, and never finer than needed (with
+    accuracy >= n the rank error is below one row)."""
+    floor = min(10_000, max(100, n))
+    return int(min(max(floor, math.ceil(4 * n / MAX_CANDIDATES_PER_RANK)), 2**31 - 1))
 
 
 def _member(w: Wanted) -> Column:
@@ -123,26 +127,27 @@ def select(df: DataFrame, wanted: Sequence[Wanted]) -> list[Wanted]:
         if not missed:
             break
 
-    # 3. distinct values inside the brackets, with counts, in one job
-    parts = []
+    # 3. distinct values inside the brackets, with counts: one scan, each
+    # row exploded into the requests whose brackets it falls in, with one
+    # value field per source column (types kept)
+    columns = sorted({w.column for w in todo})
+    field = {c: f"v{j}" for j, c in enumerate(columns)}
+    hits = []
     for i, w in enumerate(todo):
         c = F.col(w.column)
         inside = F.lit(False)
         for _, lo, hi, _ in fixed[i]:
             inside = inside | c.between(F.lit(lo), F.lit(hi))
-        cols = [F.lit(i).alias("w")] + [
-            (c if x == i else F.lit(None).cast(df.schema[todo[x].column].dataType)).alias(f"v{x}")
-            for x in range(len(todo))
-        ]
-        parts.append(df.where(_member(w) & inside).select(*cols))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    vcols = [f"v{x}" for x in range(len(todo))]
-    cand = union.groupBy("w", *vcols).count().collect()
+        entry = F.struct(
+            F.lit(i).alias("w"),
+            *[(c if col == w.column else F.lit(None).cast(df.schema[col].dataType)).alias(field[col]) for col in columns],
+        )
+        hits.append(F.when(_member(w) & inside, entry))
+    exploded = df.select(F.explode(F.filter(F.array(*hits), lambda x: x.isNotNull())).alias("h")).select("h.*")
+    cand = exploded.groupBy("w", *field.values()).count().collect()
     by_w: dict[int, list] = {}
     for r in cand:
-        by_w.setdefault(r["w"], []).append((r[f"v{r['w']}"], r["count"]))
+        by_w.setdefault(r["w"], []).append((r[field[todo[r["w"]].column]], r["count"]))
 
     for i, w in enumerate(todo):
         values = sorted(by_w.get(i, []), key=lambda t: t[0])

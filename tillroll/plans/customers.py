@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators import approx, cohorts, rfm
+from tillroll.operators import approx, cohorts, migration, rfm
 from tillroll.plans import sql, stages
 from tillroll.sources import read_stage
 
@@ -159,3 +159,53 @@ MONTHLY_COHORT_RETENTION_SQL = sql.with_clean(
               customers / max(customers) FILTER (WHERE month_offset = 0) OVER (PARTITION BY cohort) AS retention
        FROM counts"""
 )
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move between RFM score segments from one month-end
+    snapshot to the next: for each pair of consecutive months and each
+    (score before, score after), the number of customers."""
+    return migration.segment_migration(stages.clean_lines(spark, data_dir))
+
+
+SEGMENT_MIGRATION_SQL = sql.with_clean(
+    """, lines AS (SELECT *, CAST(year(InvoiceDate) * 12 + month(InvoiceDate) - 1 AS INTEGER) AS m FROM clean_lines),
+       invoice_first AS (SELECT CustomerID, InvoiceNo, min(m) AS m FROM lines GROUP BY 1, 2),
+       new_invoices AS (SELECT CustomerID, m, count(*) AS new_invoices FROM invoice_first GROUP BY 1, 2),
+       per_month AS (SELECT CustomerID, m, max(InvoiceDate) AS last_in_month, sum(Total_amount) AS spent
+                     FROM lines GROUP BY 1, 2),
+       spans AS (SELECT CustomerID, min(m) AS first_m FROM per_month GROUP BY 1),
+       month_grid AS (SELECT CustomerID, unnest(range(first_m, (SELECT max(m) FROM lines) + 1)) AS m FROM spans),
+       filled AS (SELECT g.CustomerID, g.m, p.last_in_month, p.spent, n.new_invoices
+                  FROM month_grid g LEFT JOIN per_month p USING (CustomerID, m)
+                  LEFT JOIN new_invoices n USING (CustomerID, m)),
+       snaps AS (
+         SELECT CustomerID, m,
+                CAST(date_sub('day', max(last_in_month) OVER w,
+                     make_timestamp(CAST(floor((m + 1) / 12) AS BIGINT), CAST((m + 1) % 12 + 1 AS BIGINT), 1, 0, 0, 0))
+                     AS INTEGER) AS Recency,
+                coalesce(sum(new_invoices) OVER w, 0) AS frequency_invoices,
+                CAST(coalesce(sum(spent) OVER w, 0) AS DOUBLE) AS Monetary
+         FROM filled
+         WINDOW w AS (PARTITION BY CustomerID ORDER BY m ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+       cuts AS (
+         SELECT m, quantile_cont(Recency, 0.25) AS r1, quantile_cont(Recency, 0.5) AS r2, quantile_cont(Recency, 0.75) AS r3,
+                quantile_cont(Monetary, 0.25) AS m1, quantile_cont(Monetary, 0.5) AS m2, quantile_cont(Monetary, 0.75) AS m3,
+                count(*) AS n
+         FROM snaps GROUP BY m),
+       ranked AS (SELECT *, row_number() OVER (PARTITION BY m ORDER BY frequency_invoices, CustomerID) AS f_rank FROM snaps),
+       scored AS (
+         SELECT r.CustomerID, r.m,
+                CAST((CASE WHEN Recency <= r1 THEN 4 WHEN Recency <= r2 THEN 3 WHEN Recency <= r3 THEN 2 ELSE 1 END)
+                   + (CASE WHEN f_rank <= 1 + (n - 1) / 4.0 THEN 1 WHEN f_rank <= 1 + 2 * (n - 1) / 4.0 THEN 2
+                           WHEN f_rank <= 1 + 3 * (n - 1) / 4.0 THEN 3 ELSE 4 END)
+                   + (CASE WHEN Monetary <= m1 THEN 1 WHEN Monetary <= m2 THEN 2 WHEN Monetary <= m3 THEN 3 ELSE 4 END)
+                   AS INTEGER) AS RFM_Score
+         FROM ranked r JOIN cuts c USING (m)),
+       moved AS (SELECT a.m AS from_m, a.RFM_Score AS from_score, b.RFM_Score AS to_score
+                 FROM scored a JOIN scored b ON a.CustomerID = b.CustomerID AND b.m = a.m + 1)
+       SELECT printf('%04d-%02d', CAST(floor(from_m / 12) AS INTEGER), CAST(from_m % 12 + 1 AS INTEGER)) AS from_month,
+              printf('%04d-%02d', CAST(floor((from_m + 1) / 12) AS INTEGER), CAST((from_m + 1) % 12 + 1 AS INTEGER)) AS to_month,
+              from_score, to_score, count(*) AS customers
+       FROM moved GROUP BY from_m, from_score, to_score"""
+)

@@ -321,3 +321,22 @@ def test_sample_gives_every_copy_the_same_chance(spark, scratch):
     assert sorted(r.InvoiceNo for r in both) == ["1", "1", "2"]
     with pytest.raises(ValueError):
         sampling.exactly_n(identified, 4, 7)
+
+
+def test_grouped_selection_matches_sorting_per_group(spark):
+    rnd = random.Random(21)
+    # group 0 is large, the others small; values repeat
+    rows = [(0 if rnd.random() < 0.6 else rnd.randint(1, 6), rnd.randint(-20, 40)) for _ in range(2500)]
+    df = spark.createDataFrame(rows, "g int, v int").repartition(6)
+    by_group = {}
+    for g, v in rows:
+        by_group.setdefault(g, []).append(v)
+    requests = {g: (sorted({1, len(vs), (len(vs) + 1) // 2, max(1, len(vs) // 4)}), len(vs)) for g, vs in by_group.items()}
+    found = order_stats.select_by_group(df, "g", "v", requests)
+    for g, (ranks, _) in requests.items():
+        ordered = sorted(by_group[g])
+        for k in ranks:
+            f = found[(g, k)]
+            assert f.value == ordered[k - 1]
+            assert f.below == sum(1 for x in ordered if x < f.value)
+            assert f.ties == ordered.count(f.value)

@@ -58,29 +58,44 @@ def scored_snapshots(snaps: DataFrame) -> DataFrame:
     spark = snaps.sparkSession
     sizes = {r["m"]: r["n"] for r in snaps.groupBy("m").agg(F.count("*").alias("n")).collect()}
     probs = [0.25, 0.5, 0.75]
-    month = F.col("m")
-    value_w, rank_w = {}, {}
-    for m, n in sizes.items():
-        value_w[m] = (
-            order_stats.percentile_request("Recency", probs, n, month == m),
-            order_stats.percentile_request("Monetary", probs, n, month == m),
-        )
-        rank_w[m] = order_stats.Wanted("frequency_invoices", sorted(set(rank_quartile_cuts(n))), n, month == m)
-    order_stats.select(snaps, [w for pair in value_w.values() for w in pair] + list(rank_w.values()))
-    keyed = []
-    for m, n in sizes.items():
-        for r in rank_quartile_cuts(n):
-            f = rank_w[m].found[r]
-            keyed.append((m, r, f, order_stats.Wanted(
-                "CustomerID", [r - f.below], f.ties, (month == m) & (F.col("frequency_invoices") == F.lit(f.value))
-            )))
-    order_stats.select(snaps, [k[3] for k in keyed])
+
+    def quartiles(column):
+        spots = {m: order_stats.percentile_positions(n, probs) for m, n in sizes.items()}
+        requests = {m: (sorted({r for lo, hi, _ in s for r in (lo, hi)}), sizes[m]) for m, s in spots.items()}
+        found = order_stats.select_by_group(snaps, "m", column, requests)
+        out = {}
+        for m, s in spots.items():
+            out[m] = [
+                float(found[(m, lo)].value) + (float(found[(m, hi)].value) - float(found[(m, lo)].value)) * frac
+                if frac > 0 else float(found[(m, lo)].value)
+                for lo, hi, frac in s
+            ]
+        return out
+
+    r_cuts, m_cuts = quartiles("Recency"), quartiles("Monetary")
+    cut_ranks = {m: rank_quartile_cuts(n) for m, n in sizes.items()}
+    values = order_stats.select_by_group(
+        snaps, "m", "frequency_invoices", {m: (sorted(set(c)), sizes[m]) for m, c in cut_ranks.items()}
+    )
+    # F ties: rank of each cut inside its value's ties, found per (month, cut).
+    ties = [
+        (m, i, values[(m, r)].value, r - values[(m, r)].below, values[(m, r)].ties)
+        for m, cuts in cut_ranks.items()
+        for i, r in enumerate(cuts)
+    ]
+    tie_table = F.broadcast(
+        spark.createDataFrame([(m, i, v) for m, i, v, _, _ in ties], "m int, __cut int, frequency_invoices bigint")
+    )
+    tagged = snaps.join(tie_table, ["m", "frequency_invoices"]).withColumn(
+        "__mc", (F.col("m").cast("bigint") * 4 + F.col("__cut"))
+    )
+    keys = order_stats.select_by_group(
+        tagged, "__mc", "CustomerID", {m * 4 + i: ([t], n) for m, i, _, t, n in ties}
+    )
     cut_rows = []
     for m in sizes:
-        rq = order_stats.interpolate(value_w[m][0], probs)
-        mq = order_stats.interpolate(value_w[m][1], probs)
-        fcuts = [(f.value, w.found[r - f.below].value) for mm, r, f, w in keyed if mm == m]
-        cut_rows.append((m, *rq, *mq, *[x for pair in fcuts for x in pair]))
+        fpairs = [(v, keys[(m * 4 + i, t)].value) for mm, i, v, t, _ in ties if mm == m]
+        cut_rows.append((m, *r_cuts[m], *m_cuts[m], *[x for pair in fpairs for x in pair]))
     schema = (
         "m int, r1 double, r2 double, r3 double, m1 double, m2 double, m3 double, "
         "fv1 bigint, fk1 bigint, fv2 bigint, fk2 bigint, fv3 bigint, fk3 bigint"

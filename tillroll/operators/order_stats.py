@@ -228,3 +228,81 @@ def rank_cut_points(df: DataFrame, value: str, key: str, cuts: Sequence[int], n:
         keyed.append(Wanted(key, [r - f.below], f.ties, F.col(value) == F.lit(f.value)))
     select(df, keyed)
     return [(vw.found[r].value, kw.found[r - vw.found[r].below].value) for r, kw in zip(cuts, keyed)]
+
+
+#: Probability grid of the grouped selection: brackets are cut at 1/GRID steps.
+GRID = 1000
+
+
+def select_by_group(
+    df: DataFrame, group: str, column: str, requests: dict, where: Column | None = None
+) -> dict[tuple, Found]:
+    """Order statistics of ``column`` within every group of ``group``.
+
+    ``requests`` maps a group value to (ranks, n): the 1-based ranks wanted
+    and the number of non-null values in that group. One grouped
+    ``percentile_approx`` over a fixed probability grid brackets every rank
+    of every group; a broadcast table of the brackets (groups x ranks rows)
+    is joined back to check them and to fetch the few values inside. Three
+    passes whatever the number of groups; no group is gathered into a task.
+    """
+    member = F.col(column).isNotNull() if where is None else F.col(column).isNotNull() & where
+    data = df.where(member).select(F.col(group).alias("__g"), F.col(column).alias("__v"))
+    if not requests:
+        return {}
+    acc = _accuracy(max(n for _, n in requests.values()))
+    probs = [i / GRID for i in range(GRID + 1)]
+    grid = {r["__g"]: r["q"] for r in data.groupBy("__g").agg(F.percentile_approx("__v", probs, acc).alias("q")).collect()}
+    margin = 2.0 / acc
+    spark = df.sparkSession
+    gtype = df.schema[group].dataType.simpleString()
+    vtype = df.schema[column].dataType.simpleString()
+    schema = f"__g {gtype}, __k bigint, __lo {vtype}, __hi {vtype}"
+
+    def bracket_table(rows):
+        # One row per (group, rank): bounded by the requests, broadcast.
+        return F.broadcast(spark.createDataFrame(rows, schema))
+
+    rows = []
+    for g, (ranks, n) in requests.items():
+        q = grid[g]
+        for k in ranks:
+            p = k / n
+            rows.append((g, k, q[max(0, math.floor((p - margin) * GRID))], q[min(GRID, math.ceil((p + margin) * GRID))]))
+    joined = data.join(bracket_table(rows), "__g")
+    checks = {
+        (r["__g"], r["__k"]): r
+        for r in joined.groupBy("__g", "__k")
+        .agg(
+            F.count_if(F.col("__v") < F.col("__lo")).alias("below"),
+            F.count_if(F.col("__v") <= F.col("__hi")).alias("upto"),
+            F.min("__v").alias("vmin"),
+            F.max("__v").alias("vmax"),
+        )
+        .collect()
+    }
+    fixed, below = [], {}
+    for g, k, lo, hi in rows:
+        c = checks[(g, k)]
+        b = c["below"]
+        if not b < k:
+            lo, b = c["vmin"], 0
+        if not c["upto"] >= k:
+            hi = c["vmax"]
+        fixed.append((g, k, lo, hi))
+        below[(g, k)] = b
+    inside = data.join(bracket_table(fixed), "__g").where(F.col("__v").between(F.col("__lo"), F.col("__hi")))
+    cand: dict[tuple, list] = {}
+    for r in inside.groupBy("__g", "__k", "__v").count().collect():
+        cand.setdefault((r["__g"], r["__k"]), []).append((r["__v"], r["count"]))
+    found = {}
+    for g, k, lo, hi in fixed:
+        seen = below[(g, k)]
+        for v, cnt in sorted(cand.get((g, k), []), key=lambda t: t[0]):
+            if seen + cnt >= k:
+                found[(g, k)] = Found(v, seen, cnt)
+                break
+            seen += cnt
+        if (g, k) not in found:
+            raise RuntimeError(f"rank {k} of {column} in group {g} not found")
+    return found

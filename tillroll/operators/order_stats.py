@@ -15,7 +15,10 @@ Here the k-th smallest value is found by distributed selection instead:
 Requests for several columns, ranks and row subsets are answered together:
 three passes over the data in all, no shuffle of the full column, and only a
 bounded set of values reaches the driver. Values keep their type (bigint
-identifiers are not rounded through double).
+identifiers are not rounded through double). :func:`select_by_group` does
+the same within every group of a column (say, per month) with one grouped
+sketch over a fixed probability grid, so the number of groups does not add
+passes.
 """
 
 from __future__ import annotations

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tillroll.functions import elapsed_days
 from tillroll.operators import order_stats
 from tillroll.operators.sales import _ranked_top
-from tillroll.schemas import RFM_COLUMNS
 
 
 def customer_rfm(clean: DataFrame) -> DataFrame:
@@ -204,7 +203,3 @@ def top_by_score(scored: DataFrame, n: int = 10) -> DataFrame:
     return _ranked_top(scored, [F.desc("RFM_Score"), F.asc("CustomerID")], n).select(
         F.col("rank").cast("int"), *cols
     )
-
-
-def rfm_columns(df: DataFrame) -> DataFrame:
-    return df.select(*RFM_COLUMNS)

@@ -13,6 +13,9 @@ Layout:
     operators/  DataFrame -> DataFrame building blocks
     plans/      jobs: read tables, run operators, write stage tables
     streaming/  Structured Streaming jobs over the invoice feed
+
+Run a job from the command line with ``python -m tillroll JOB DATA_DIR``
+(``--list`` shows them all).
 """
 
 __version__ = "0.1.0"

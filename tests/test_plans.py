@@ -53,3 +53,18 @@ JOBS = [
 def test_no_cross_products(spark, sf001, job, plan):
     text = plan(job(spark, sf001))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_clean_write_rebalances_only_with_adaptive_execution(spark, sf001, scratch):
+    from tillroll.operators import cleaning
+    from tillroll.sources import read_invoice_lines
+
+    clean = cleaning.clean(read_invoice_lines(spark, sf001))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        stages.write_clean_table(clean, f"{scratch}/no_aqe")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    stages.write_clean_table(clean, f"{scratch}/aqe")
+    a = spark.read.parquet(f"{scratch}/no_aqe").count()
+    assert a == spark.read.parquet(f"{scratch}/aqe").count() == clean.count()

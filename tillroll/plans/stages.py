@@ -51,7 +51,11 @@ def write_clean_table(clean: DataFrame, path: str) -> None:
     the output into files of the advisory size, splitting large months and
     merging small ones, so the table has few, evenly sized files.
     """
-    monthly = clean.withColumn("Month", month_text("InvoiceDate")).hint("rebalance", "Month")
+    monthly = clean.withColumn("Month", month_text("InvoiceDate"))
+    # Only adaptive execution splits large months; without it a rebalance
+    # would send each month to one task, so keep the tasks' own files then.
+    if clean.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        monthly = monthly.hint("rebalance", "Month")
     write_stage(monthly, path, ["Month"])
 
 

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.llm.decontamination import contamination
+from tillroll.llm.quality_rules import fit_quality_rules, judge_quality
 from tillroll.llm.shingle_join import link_similar
 
 
@@ -14,3 +17,21 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with the smallest document that they reach by near-duplicate links."""
     return link_similar(table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with their text statistics and whether the learned quality rules keep them."""
+    docs = table(spark, data_dir, "documents")
+    rules = fit_quality_rules(docs, table(spark, data_dir, "labels"))
+    return judge_quality(docs, rules).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the words and items of the benchmark that occur in them."""
+    found = contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", F.size("near_items").cast("long").alias("n_near_items"),
+    )

@@ -2,18 +2,34 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.byte_bpe import decode_tokens, encode_texts
 from tillroll.llm.decontamination import contamination
 from tillroll.llm.quality_rules import fit_quality_rules, judge_quality
 from tillroll.llm.shingle_join import link_similar
+from tillroll.llm.token_blocks import read_tokens, write_tokens
+from tillroll.llm.token_counts import count_tokens
+from tillroll.workspace import checkpoint_dir
+
+#: Tokens that a training example may have.
+TOKEN_LIMIT = 512
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A vocabulary file from ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with the smallest document that they reach by near-duplicate links."""
     return link_similar(table(spark, data_dir, "documents"))
@@ -35,3 +51,28 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", F.size("near_items").cast("long").alias("n_near_items"),
     )
+
+
+def document_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents encoded with a byte-level vocabulary for many languages and decoded again, as digests."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
+    decoded = decode_tokens(encode_texts(table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is over the limit for one training example."""
+    counts = count_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_token_file(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write the tokens of all documents to a block file in the shared checkpoint folder and read them back."""
+    path = f"{checkpoint_dir(spark)}/token-blocks-{uuid.uuid4().hex}"
+    write_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir), path, end_id)
+    return read_tokens(spark, path).select(
+        "doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32")
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import decode_tokens, encode_texts
+from tillroll.llm.credentials import find_secrets, span_list, strong_spans
 from tillroll.llm.decontamination import contamination
 from tillroll.llm.quality_rules import fit_quality_rules, judge_quality
 from tillroll.llm.shingle_join import link_similar
@@ -76,3 +77,12 @@ def document_token_file(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return read_tokens(spark, path).select(
         "doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32")
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the places of the secrets and linked credential parts in them."""
+    strong = strong_spans(F.col("spans"))
+    number = lambda kind: F.size(F.filter(strong, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return find_secrets(table(spark, data_dir, "documents")).select(
+        "doc_id", number("assign"), number("access"), number("hex"), F.sha2(span_list(strong), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans")
+    )

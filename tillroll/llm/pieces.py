@@ -29,16 +29,17 @@ GROUP_CHARS = 1 << 20
 #: Distinct pieces remembered by a task.
 REMEMBERED = 1_500_000
 
-_LETTER, _NUMBER, _SPACE, _OTHER, _END = range(5)
+LETTER, _NUMBER, _SPACE, _OTHER, _END = range(5)
 #: Code points with the Unicode property White_Space.
 _WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 
 @lru_cache(1)
-def _kinds() -> np.ndarray:
+def character_kinds() -> np.ndarray:
+    """Letter, number, white space or other, by code point."""
     kinds = np.full(0x110000, _OTHER, np.uint8)
     major = np.frombuffer("".join(unicodedata.category(chr(c))[0] for c in range(0x110000)).encode(), np.uint8)
-    kinds[major == ord("L")] = _LETTER
+    kinds[major == ord("L")] = LETTER
     kinds[major == ord("N")] = _NUMBER
     kinds[_WHITE_SPACE] = _SPACE
     return kinds
@@ -61,7 +62,7 @@ def split(texts: Sequence[str]) -> Pieces:
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     points = np.frombuffer(("\n".join(texts) + "\n\n\n").encode("utf-32-le"), np.uint32)  # two spare ones
     stops = np.cumsum(lengths + 1) - 1
-    kind = _kinds()[points]
+    kind = character_kinds()[points]
     kind[stops] = kind[-2:] = _END
     begins = np.ones(len(kind), bool)
     begins[1:] = kind[1:] != kind[:-1]
@@ -71,7 +72,7 @@ def split(texts: Sequence[str]) -> Pieces:
     begins[last] = True
     begins[last[points[last] == 0x20] + 1] = False
 
-    mark = np.flatnonzero((points[:-2] == 0x27) & begins[:-2] & (kind[1:-1] == _LETTER))
+    mark = np.flatnonzero((points[:-2] == 0x27) & begins[:-2] & (kind[1:-1] == LETTER))
     one, two = points[mark + 1], points[mark + 2]
     short = np.isin(one, [ord(c) for c in "stmd"])
     long = ((two == ord("e")) & np.isin(one, [ord("r"), ord("v")])) | ((one == ord("l")) & (two == ord("l")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.byte_bpe import decode_tokens, encode_texts
 from tillroll.llm.credentials import find_secrets, span_list, strong_spans
 from tillroll.llm.decontamination import contamination
+from tillroll.llm.language_id import identify, train
 from tillroll.llm.quality_rules import fit_quality_rules, judge_quality
 from tillroll.llm.shingle_join import link_similar
 from tillroll.llm.token_blocks import read_tokens, write_tokens
@@ -86,3 +87,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_secrets(table(spark, data_dir, "documents")).select(
         "doc_id", number("assign"), number("access"), number("hex"), F.sha2(span_list(strong), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans")
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, predicted by models that never saw a quarter of them."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = train(docs, ~held_out)
+    return identify(docs.withColumn("held_out", held_out), model, keep=("doc_id", "held_out"))

@@ -17,10 +17,19 @@ from tillroll.llm.quality_rules import fit_quality_rules, judge_quality
 from tillroll.llm.shingle_join import link_similar
 from tillroll.llm.token_blocks import read_tokens, write_tokens
 from tillroll.llm.token_counts import count_tokens
+from tillroll.llm.url_templates import UrlRule, judge_urls
 from tillroll.workspace import checkpoint_dir
 
 #: Tokens that a training example may have.
 TOKEN_LIMIT = 512
+#: Hosts and paths whose pages are always or never taken.
+URL_RULES = (
+    UrlRule("allow", "org"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,3 +104,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     model = train(docs, ~held_out)
     return identify(docs.withColumn("held_out", held_out), model, keep=("doc_id", "held_out"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages with the rule that fits their URL and whether to take them."""
+    return judge_urls(table(spark, data_dir, "pages"), URL_RULES)

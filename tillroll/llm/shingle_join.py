@@ -247,3 +247,18 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return join_counted(sets.drop("keys"), components_of, ["class"], "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` for each component of ``link_similar``: that with the smallest id.
+
+    Of rows that share an id one stays. Rows without id stay.
+    """
+    found = held(link_similar(docs, id_col, text_col, width, percent))
+    others = held(found.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct())
+    repeated = held(found.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col))
+    kept = join_counted(docs, others, [id_col], "left_anti")
+    if repeated.isEmpty():
+        return kept
+    single = join_counted(kept, repeated, [id_col], "left_anti")
+    return single.unionByName(join_counted(kept, repeated, [id_col], "left_semi").dropDuplicates([id_col]))

@@ -7,9 +7,10 @@ threshold. The join finds every such link between different sets, in four steps:
    sets form a class and are linked without any comparison.
 2. Sets of a band of sizes cut the key range into the same parts. Two similar
    sets differ in few shingles, so that one of the first parts that hold
-   anything must be equal in both; its hash is a meeting key. A passage that
-   many texts share doesn't make them meet, as a part holds shingles from all
-   over a text.
+   anything must be equal in both; its hash is a meeting key. Shingles that very
+   many texts share stay out of the parts, so that a common line doesn't make
+   texts meet. This loses no link: without them, two sets differ in no more
+   shingles than before.
 3. Classes that meet, directly or through others, form a cluster. A cluster is
    compared in tiles of bounded size, large ones by pairs of blocks of like
    set sizes.
@@ -36,7 +37,10 @@ from tillroll.llm.spans import BLANK, LOWER, mixed, slices, span_keys, window_ke
 #: Ratio of the largest to the smallest set size of a band.
 BAND = 1.5
 #: Shingles in one tile, about eight bytes each.
-TILE_SHINGLES = 1_000_000
+TILE_SHINGLES = 3_000_000
+#: A shingle is common if one in SAMPLED texts has it COMMON_COPIES times or more; at most COMMON_SHINGLES are
+#: left out, the most frequent ones. The choice changes how many texts meet, never which links are found.
+SAMPLED, COMMON_COPIES, COMMON_SHINGLES = 20, 3, 1_000_000
 
 
 def band_limits(percent: int) -> np.ndarray:
@@ -60,36 +64,63 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(shingles[first : last - width + 1] if n >= width else window_keys(keys[first:last], n) if n else keys[:0])
 
 
-def meeting_keys(shingles: np.ndarray, percent: int, limits: np.ndarray) -> np.ndarray:
+def common_shingles(docs: DataFrame, id_col: str, text_col: str, width: int) -> np.ndarray:
+    """Sorted keys of shingles that many texts share."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for s in shingle_sets(batch.column(0), width):
+                yield pa.RecordBatch.from_arrays([pa.array(s.view(np.int64))], ["shingle"])
+
+    drawn = docs.where(F.pmod(F.xxhash64(id_col), F.lit(SAMPLED)) == 0).select(text_col).mapInArrow(run, "shingle bigint")
+    often = drawn.groupBy("shingle").count().where(F.col("count") >= COMMON_COPIES)
+    rows = often.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).select("shingle").toPandas()
+    return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def _part_keys(shingles: np.ndarray, parts: int, most: int, label: int) -> np.ndarray:
+    """Keys of the first ``most`` of so many equal parts of the key range that hold any of the shingles."""
+    edges = np.arange(parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+    begins = np.append(np.searchsorted(shingles, edges), len(shingles))
+    filled = np.flatnonzero(np.diff(begins))[:most]
+    if not len(filled):
+        return np.zeros(0, np.uint64)
+    sums = np.add.reduceat(mixed(shingles[: begins[filled[-1] + 1]]), begins[filled])
+    return mixed(sums ^ mixed(filled.astype(np.uint64) | np.uint64(label)))
+
+
+def meeting_keys(shingles: np.ndarray, percent: int, limits: np.ndarray, common: np.ndarray) -> np.ndarray:
     """Keys of which two different sets that link share at least one."""
     n = len(shingles)
     differ = n * (100 - percent) // percent  # shingles in which a linked set can differ, at most
     band = int(np.searchsorted(limits, n, "right")) - 1
     if band < 0 or not differ:
         return np.zeros(0, np.uint64)
+    rare = shingles
+    if len(common):
+        rare = shingles[common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles]
     out = []
-    mix = mixed(shingles)
     for b in (band, band + 1):
         if b > band and n * 100 // percent < limits[b]:
             break  # no partner is that large
         most = (int(limits[b + 1]) - 1) * (100 - percent) // percent + 1
         parts = most + -(-most * 3 // 20)
-        edges = np.arange(parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
-        begins = np.searchsorted(shingles, edges)
-        filled = np.flatnonzero(np.diff(np.append(begins, n)))[: differ + 1]
-        label = np.uint64(b << 40)
-        sums = np.add.reduceat(mix, begins[filled])
-        if len(filled) and filled[-1] + 1 < parts:  # the last sum runs on to the end
-            sums[-1] = mix[begins[filled[-1]] : begins[filled[-1] + 1]].sum()
-        out.append(mixed(sums ^ mixed(filled.astype(np.uint64) | label)))
-        if len(filled) <= differ:  # too few parts hold anything: the smallest shingles themselves
-            out.append(mixed(shingles[: n - -(-n * percent // 100) + 1] ^ mixed(label | np.uint64(1 << 39))))
+        # If two linked sets share none of their parts, each has at most ``differ`` of them, and both go on to the next way.
+        for way, own in enumerate((rare, shingles)):
+            keys = _part_keys(own, parts, differ + 1, b << 40 | way << 38)
+            out.append(keys)
+            if len(keys) > differ:
+                break
+        else:
+            label = mixed(np.array([b << 40 | 1 << 39], np.uint64))
+            out.append(mixed(shingles[: n - -(-n * percent // 100) + 1] ^ label))
     return np.concatenate(out)
 
 
 def sketched(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
     """Per text: id, ``n_shingles``, ``class`` of its set (null if empty) and the class's meeting keys."""
     limits = band_limits(percent)
+    shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, id_col, text_col, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # a class's keys are needed once
@@ -99,7 +130,7 @@ def sketched(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
                 own = int(mixed(s).sum(dtype=np.uint64) ^ np.uint64(len(s))) - (1 << 63) if len(s) else None
                 sizes.append(len(s))
                 classes.append(own)
-                keys.append(meeting_keys(s, percent, limits).view(np.int64) if own is not None and own not in seen else np.zeros(0, np.int64))
+                keys.append(meeting_keys(s, percent, limits, shared.value).view(np.int64) if own is not None and own not in seen else np.zeros(0, np.int64))
                 if len(seen) < 1_000_000:
                     seen.add(own)
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)

@@ -313,7 +313,7 @@ def test_sample_gives_every_copy_the_same_chance(spark, scratch):
     rows = [line(inv="1"), line(inv="1"), line(inv="2")]
     path = f"{scratch}/lines.parquet"
     lines_df(spark, rows).coalesce(1).write.parquet(path)
-    identified = sampling.with_row_identity(read_table(spark, path, schemas.INVOICE_LINES))
+    identified = sampling.with_copy_numbers(read_table(spark, path, schemas.INVOICE_LINES))
     draws = [sampling.exactly_n(identified, 1, seed).first().InvoiceNo for seed in range(90)]
     share = draws.count("1") / len(draws)
     assert abs(share - 2 / 3) < 0.17
@@ -323,6 +323,29 @@ def test_sample_gives_every_copy_the_same_chance(spark, scratch):
         sampling.exactly_n(identified, 4, 7)
 
 
+def test_samples_do_not_depend_on_the_files(spark, sf001, monkeypatch):
+    from tillroll.operators import sampling
+    from tillroll.sources import read_invoice_lines
+
+    lines = read_invoice_lines(spark, sf001)
+    whole, dealt = sampling.with_copy_numbers(lines), sampling.with_copy_numbers(lines.repartition(5))
+    for draw in (lambda df: sampling.exactly_n(df, 500, 3), lambda df: sampling.bernoulli(df, 0.1, 3)):
+        first = sorted(map(str, draw(whole).collect()))
+        assert first == sorted(map(str, draw(dealt).collect()))
+        monkeypatch.setattr(sampling, "BLOCK", 1)  # copies numbered one by one
+        assert first == sorted(map(str, draw(sampling.with_copy_numbers(lines)).collect()))
+        monkeypatch.undo()
+
+
+def test_quality_report_takes_long_invoice_numbers_for_numbers(spark):
+    from tillroll.operators.profiling import quality_counts
+
+    # made-up lines: 25 digits, a letter, a cancellation and a repeat
+    rows = [line(inv="1" * 25), line(inv="A1"), line(inv="C7"), line(inv="C7")]
+    report = quality_counts(lines_df(spark, rows)).first()
+    assert (report.rows, report.non_numeric_invoice, report.cancelled, report.duplicates) == (4, 1, 2, 1)
+
+
 def test_grouped_selection_matches_sorting_per_group(spark):
     rnd = random.Random(21)
     # group 0 is large, the others small; values repeat

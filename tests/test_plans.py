@@ -62,9 +62,8 @@ def test_clean_write_rebalances_only_with_adaptive_execution(spark, sf001, scrat
     clean = cleaning.clean(read_invoice_lines(spark, sf001))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        stages.write_clean_table(clean, f"{scratch}/no_aqe")
+        plain = stages.write_clean_table(clean, f"{scratch}/no_aqe")
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
-    stages.write_clean_table(clean, f"{scratch}/aqe")
-    a = spark.read.parquet(f"{scratch}/no_aqe").count()
-    assert a == spark.read.parquet(f"{scratch}/aqe").count() == clean.count()
+    adaptive = stages.write_clean_table(clean, f"{scratch}/aqe")
+    assert spark.read.parquet(plain).count() == spark.read.parquet(adaptive).count() == clean.count()

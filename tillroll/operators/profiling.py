@@ -125,7 +125,7 @@ def quality_counts(df: DataFrame) -> DataFrame:
     groups = df.groupBy(*df.columns).count()
     n = F.col("count")
     cancelled = F.coalesce(is_cancelled("InvoiceNo"), F.lit(False))
-    numeric = F.coalesce(is_invoice_number("InvoiceNo"), F.lit(False))
+    numeric = F.coalesce(F.col("InvoiceNo").rlike(r"^[0-9]+\z"), F.lit(False))  # whatever its length
     return groups.agg(
         F.sum(n).cast("bigint").alias("rows"),
         F.sum(F.when(F.col("Description").isNull(), n).otherwise(0)).cast("bigint").alias("null_description"),

@@ -1,11 +1,8 @@
-"""Seeded samples of a table that do not depend on its partitioning.
-
-Every physical row gets a uniform number from a seeded hash of its identity:
-the file it was read from and its position in that file (Spark's hidden
-``_metadata`` columns of file sources). Two copies of a repeated row are two
-rows with different numbers, so each copy is drawn independently, and
-re-splitting the same files into partitions changes nothing. No shuffle is
-needed.
+"""Seeded samples of a table that do not depend on its files or partitions.
+
+Copies of equal rows are numbered, and each copy gets a uniform number from a
+seeded hash of its columns and its copy number. The same rows therefore give
+the same sample however they are stored, and every copy has the same chance.
 """
 
 from __future__ import annotations
@@ -13,27 +10,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FILE = "__file"
-ROW = "__row"
+COPY = "__copy"
+#: Copies of one row numbered by one task; a more frequent row is numbered in blocks by several.
+BLOCK = 1_000_000
+
 
+def with_copy_numbers(df: DataFrame) -> DataFrame:
+    """``df`` with the number of each copy among equal rows.
 
-def with_row_identity(df: DataFrame) -> DataFrame:
-    """Attach (file, row index) identity. ``df`` must be a fresh file read."""
-    return df.select("*", F.col("_metadata.file_name").alias(FILE), F.col("_metadata.row_index").alias(ROW))
+    Equal rows are first counted, map-side too, so that a row that makes up much
+    of the table doesn't meet in one task.
+    """
+    groups = df.groupBy(*df.columns).agg(F.count("*").alias("__n"))
+    few = groups.where(F.col("__n") <= BLOCK).withColumn("__block", F.lit(0).cast("long"))
+    many = groups.where(F.col("__n") > BLOCK).select("*", F.explode(F.expr(f"sequence(0L, (__n - 1) div {BLOCK})")).alias("__block"))
+    blocks = few.unionByName(many.repartition("__block"))
+    copies = F.expr(f"sequence(__block * {BLOCK}, least(__n, (__block + 1) * {BLOCK}) - 1)")
+    return blocks.select(*df.columns, F.explode(copies).alias(COPY))
 
 
-def _uniform(seed: int) -> F.Column:
-    h = F.xxhash64(F.lit(seed), F.col(FILE), F.col(ROW))
+def _uniform(df: DataFrame, seed: int) -> F.Column:
+    h = F.xxhash64(F.lit(seed), *df.columns)
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(2**53))
 
 
-def bernoulli(identified: DataFrame, fraction: float, seed: int) -> DataFrame:
+def bernoulli(numbered: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep every row independently with chance ``fraction``."""
-    cols = [c for c in identified.columns if c not in (FILE, ROW)]
-    return identified.where(_uniform(seed) < F.lit(fraction)).select(*cols)
+    return numbered.where(_uniform(numbered, seed) < F.lit(fraction)).drop(COPY)
 
 
-def exactly_n(identified: DataFrame, n: int, seed: int) -> DataFrame:
+def exactly_n(numbered: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``n`` rows without replacement, each row with the same chance.
 
     The n rows with the smallest numbers are drawn. Rather than sort the
@@ -42,8 +48,7 @@ def exactly_n(identified: DataFrame, n: int, seed: int) -> DataFrame:
     than 2n candidates, and only those are ordered. Fails if n exceeds the
     rows.
     """
-    cols = [c for c in identified.columns if c not in (FILE, ROW)]
-    keyed = identified.withColumn("__u", _uniform(seed))
+    keyed = numbered.withColumn("__u", _uniform(numbered, seed))
     thresholds = [2.0**-k for k in range(61)]
     counts = keyed.agg(
         F.count("*").alias("total"),
@@ -52,7 +57,7 @@ def exactly_n(identified: DataFrame, n: int, seed: int) -> DataFrame:
     if n > counts["total"]:
         raise ValueError(f"cannot draw {n} rows without replacement from {counts['total']}")
     if n == 0:
-        return identified.select(*cols).limit(0)
+        return numbered.drop(COPY).limit(0)
     k = max(k for k in range(len(thresholds)) if counts[f"c{k}"] >= n)
     candidates = keyed.where(F.col("__u") < F.lit(thresholds[k]))
-    return candidates.orderBy("__u", FILE, ROW).limit(n).select(*cols)
+    return candidates.orderBy("__u", *numbered.columns).limit(n).drop("__u", COPY)

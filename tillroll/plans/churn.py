@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll import workspace
 from tillroll.operators import churn, metrics
 from tillroll.plans import sql, stages
-from tillroll.sources import read_churn_requests, table_path, write_stage
+from tillroll.sources import latest_stage, list_version, new_version, read_churn_requests, table_path, write_stage
 
 MODEL_KINDS = ["logistic", "forest", "boosted"]
 PREDICTIONS_SCHEMA = "CustomerID bigint, actual int, predicted int, score double"
@@ -29,33 +29,24 @@ def _with_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.split(_labelled(spark, data_dir))
 
 
-#: Train rows per partition for model fitting: every optimizer iteration is a
-#: pass over the partitions, so tiny partitions only add scheduling cost.
-ROWS_PER_FIT_PARTITION = 500_000
-
-
 def weighted_train(sided: DataFrame) -> tuple[DataFrame, float]:
     """Train rows with balanced class weights, and the weights' sum."""
     train = sided.where(F.col("side") == "train")
     weights = churn.class_weights(train).collect()  # one row per class
     total = float(sum(r["weight"] * r["customers"] for r in weights))
-    n_train = sum(r["customers"] for r in weights)
-    parts = max(1, -(-n_train // ROWS_PER_FIT_PARTITION))
-    # coalesce only ever lowers the partition count, without a shuffle
-    return churn.with_weights(train, weights).coalesce(parts), total
+    return churn.with_weights(train, weights), total
 
 
 def fitted_model(spark: SparkSession, data_dir: str, kind: str, refit: bool = False) -> PipelineModel:
     """The saved churn model of this kind; fitted and saved when absent."""
     path = stages.model_path(spark, data_dir, kind)
-    if not refit:
-        try:
-            return PipelineModel.load(path)
-        except Exception:
-            pass
+    if not refit and (version := latest_stage(spark, path)):
+        return PipelineModel.load(version)
     train, total = weighted_train(_with_sides(spark, data_dir))
     model = churn.fit(train, kind, total)
-    model.write().overwrite().save(path)
+    version = new_version(path)
+    model.save(version)
+    list_version(spark, version)
     return model
 
 
@@ -164,8 +155,7 @@ def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     key = table_path(data_dir, "invoice_lines")
     write_stage(churn_train_test_split(spark, data_dir), workspace.path(spark, "tables", "churn_sides", key))
     # Score the test side once; the reports read the written predictions.
-    predictions_path = workspace.path(spark, "tables", "churn_test_predictions", key)
-    write_stage(test_scores(spark, data_dir, model), predictions_path)
+    predictions_path = write_stage(test_scores(spark, data_dir, model), workspace.path(spark, "tables", "churn_test_predictions", key))
     scored = spark.read.schema(PREDICTIONS_SCHEMA).parquet(predictions_path)
     report_dir = workspace.path(spark, "reports", "churn_logistic", key)
     write_stage(metrics.confusion(scored, None), report_dir + "/confusion")
@@ -232,8 +222,7 @@ def churn_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = parts[0].unionByName(parts[1]).unionByName(parts[2])
     table = metrics.comparison(scored, "model")
     path = workspace.path(spark, "reports", "churn_model_comparison", table_path(data_dir, "invoice_lines"))
-    write_stage(table, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_stage(table, path))
 
 
 def churn_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,8 +108,7 @@ def feed_upsert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     merging them one by one in batch order gives.
     """
     merged = feed.latest_per_line(feed.valid_lines(read_invoice_feed(spark, data_dir)))
-    path = stages.merged_feed_path(spark, data_dir)
-    write_stage(merged, path)
+    path = write_stage(merged, stages.merged_feed_path(spark, data_dir))
     return read_stage(spark, path, schemas.FEED_LINES).select(*schemas.FEED_LINE_COLUMNS)
 
 
@@ -118,7 +117,7 @@ FEED_UPSERT_LINES_SQL = "WITH " + sql.FEED_CHECKED_CTES + " SELECT * FROM feed_m
 
 def rfm_refresh_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the RFM table over history lines plus the merged feed lines,
-    cleaned together, and overwrite the refreshed RFM table."""
+    cleaned together, and write it as the refreshed RFM table."""
     history = read_invoice_lines(spark, data_dir)
     merged = feed.as_invoice_lines(stages.merged_feed_lines(spark, data_dir))
     union = history.unionByName(merged)
@@ -126,8 +125,7 @@ def rfm_refresh_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     path = workspace.path(
         spark, "tables", "customer_rfm_refreshed", table_path(data_dir, "invoice_lines"), table_path(data_dir, "invoice_feed")
     )
-    write_stage(table, path)
-    return read_stage(spark, path, schemas.CUSTOMER_RFM)
+    return read_stage(spark, write_stage(table, path), schemas.CUSTOMER_RFM)
 
 
 RFM_REFRESH_WITH_FEED_SQL = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import schemas
 from tillroll.operators import cleaning, profiling, sampling
 from tillroll.plans import sql, stages
-from tillroll.sources import read_invoice_lines, read_table, table_path
+from tillroll.sources import read_invoice_lines, table_path
 
 LINE_SELECT = "InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country"
 
@@ -156,20 +156,15 @@ LIMIT 5
 """
 
 
-def _identified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_table(spark, table_path(data_dir, "invoice_lines"), schemas.INVOICE_LINES)
-    return sampling.with_row_identity(raw)
-
-
 def sample_lines(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 43) -> DataFrame:
     """Exactly n raw lines drawn without replacement, seeded, independent of
     partitioning; fails when n exceeds the rows."""
-    return sampling.exactly_n(_identified_lines(spark, data_dir), n, seed)
+    return sampling.exactly_n(sampling.with_copy_numbers(read_invoice_lines(spark, data_dir)), n, seed)
 
 
 def sample_fraction_lines(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 43) -> DataFrame:
     """Every raw line kept independently with chance ``fraction``, seeded."""
-    return sampling.bernoulli(_identified_lines(spark, data_dir), fraction, seed)
+    return sampling.bernoulli(sampling.with_copy_numbers(read_invoice_lines(spark, data_dir)), fraction, seed)
 
 
 def line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,8 +179,7 @@ SELECT CAST(sum(n) AS BIGINT) AS "rows",
        CAST(sum(CASE WHEN CustomerID IS NULL THEN n ELSE 0 END) AS BIGINT) AS null_customer,
        CAST(sum(n) - count(*) AS BIGINT) AS duplicates,
        CAST(sum(CASE WHEN starts_with(InvoiceNo, 'C') THEN n ELSE 0 END) AS BIGINT) AS cancelled,
-       CAST(sum(CASE WHEN NOT starts_with(InvoiceNo, 'C') AND NOT (regexp_full_match(InvoiceNo, '[0-9]+')
-                 AND TRY_CAST(InvoiceNo AS BIGINT) IS NOT NULL) THEN n ELSE 0 END) AS BIGINT) AS non_numeric_invoice,
+       CAST(sum(CASE WHEN NOT starts_with(InvoiceNo, 'C') AND NOT regexp_full_match(InvoiceNo, '[0-9]+') THEN n ELSE 0 END) AS BIGINT) AS non_numeric_invoice,
        CAST(sum(CASE WHEN Quantity < 0 THEN n ELSE 0 END) AS BIGINT) AS negative_quantity,
        CAST(sum(CASE WHEN UnitPrice = 0 THEN n ELSE 0 END) AS BIGINT) AS zero_price,
        min(InvoiceDate) AS min_date, max(InvoiceDate) AS max_date

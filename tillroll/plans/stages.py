@@ -16,12 +16,12 @@ from tillroll import schemas, workspace
 from tillroll.functions import is_cancelled, is_invoice_number, month_text
 from tillroll.operators import cleaning, feed, rfm
 from tillroll.sources import (
+    latest_stage,
     read_clean_lines,
     read_customer_rfm,
     read_invoice_feed,
     read_invoice_lines,
     read_stage,
-    stage_exists,
     table_path,
     write_stage,
 )
@@ -43,8 +43,8 @@ def clean_report_path(spark: SparkSession, data_dir: str) -> str:
     return workspace.path(spark, "tables", "clean_report", _lines_path(data_dir))
 
 
-def write_clean_table(clean: DataFrame, path: str) -> None:
-    """Write clean lines partitioned by Month (yyyy-MM), replacing the table.
+def write_clean_table(clean: DataFrame, path: str) -> str:
+    """Write clean lines partitioned by Month (yyyy-MM) as a new version; returns its folder.
 
     Without care every task writes one small file per month it holds
     (tasks x months files). A rebalance on Month lets adaptive execution cut
@@ -56,7 +56,7 @@ def write_clean_table(clean: DataFrame, path: str) -> None:
     # would send each month to one task, so keep the tasks' own files then.
     if clean.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
         monthly = monthly.hint("rebalance", "Month")
-    write_stage(monthly, path, ["Month"])
+    return write_stage(monthly, path, ["Month"])
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
@@ -112,10 +112,9 @@ def build_clean_table(spark: SparkSession, data_dir: str, raw: DataFrame | None
     write and the set-aside pass share the mode as a literal.
     """
     raw = (raw if raw is not None else read_invoice_lines(spark, data_dir)).select(*schemas.LINE_COLUMNS)
-    path = clean_table_path(spark, data_dir)
     before = raw_profile(raw)
     mode = F.lit(before["__mode"]).cast("string")
-    write_clean_table(cleaning.clean(raw, mode), path)
+    path = write_clean_table(cleaning.clean(raw, mode), clean_table_path(spark, data_dir))
     write_stage(set_aside(raw, mode), clean_quarantine_path(spark, data_dir))
     stored = read_clean_table(spark, path).select(*schemas.CLEAN_COLUMNS)
     after = stored.agg(
@@ -127,9 +126,7 @@ def build_clean_table(spark: SparkSession, data_dir: str, raw: DataFrame | None
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines of a data folder, from the stage table (built if absent)."""
-    path = clean_table_path(spark, data_dir)
-    if not stage_exists(spark, path):
-        build_clean_table(spark, data_dir)
+    path = latest_stage(spark, clean_table_path(spark, data_dir)) or build_clean_table(spark, data_dir)
     return read_clean_table(spark, path).select(*schemas.CLEAN_COLUMNS)
 
 
@@ -138,16 +135,12 @@ def rfm_table_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def build_rfm_table(spark: SparkSession, data_dir: str) -> str:
-    path = rfm_table_path(spark, data_dir)
-    write_stage(rfm.customer_rfm(clean_lines(spark, data_dir)), path)
-    return path
+    return write_stage(rfm.customer_rfm(clean_lines(spark, data_dir)), rfm_table_path(spark, data_dir))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer RFM table of a data folder (built if absent)."""
-    path = rfm_table_path(spark, data_dir)
-    if not stage_exists(spark, path):
-        build_rfm_table(spark, data_dir)
+    path = latest_stage(spark, rfm_table_path(spark, data_dir)) or build_rfm_table(spark, data_dir)
     return read_customer_rfm(spark, path)
 
 
@@ -158,9 +151,8 @@ def scored_rfm_path(spark: SparkSession, data_dir: str) -> str:
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with R, F, M and RFM scores (stage table, built if absent)."""
     path = scored_rfm_path(spark, data_dir)
-    if not stage_exists(spark, path):
-        write_stage(rfm.score(customer_rfm(spark, data_dir)), path)
-    return read_stage(spark, path, schemas.RFM_SCORES)
+    built = latest_stage(spark, path) or write_stage(rfm.score(customer_rfm(spark, data_dir)), path)
+    return read_stage(spark, built, schemas.RFM_SCORES)
 
 
 def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
@@ -178,7 +170,7 @@ def merged_feed_path(spark: SparkSession, data_dir: str) -> str:
 def merged_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest valid record per line_id of the feed (stage table, built if absent)."""
     path = merged_feed_path(spark, data_dir)
-    if not stage_exists(spark, path):
-        merged = feed.latest_per_line(feed.valid_lines(read_invoice_feed(spark, data_dir)))
-        write_stage(merged, path)
-    return read_stage(spark, path, schemas.FEED_LINES)
+    built = latest_stage(spark, path)
+    if not built:
+        built = write_stage(feed.latest_per_line(feed.valid_lines(read_invoice_feed(spark, data_dir))), path)
+    return read_stage(spark, built, schemas.FEED_LINES)

@@ -10,7 +10,7 @@ from tillroll.sources.tables import (
     read_table,
     table_path,
 )
-from tillroll.sources.store import read_stage, stage_exists, write_stage
+from tillroll.sources.store import latest_stage, list_version, new_version, read_stage, stage_exists, write_stage
 
 __all__ = [
     "read_churn_predictions",
@@ -20,6 +20,9 @@ __all__ = [
     "read_invoice_feed",
     "read_invoice_lines",
     "read_table",
+    "latest_stage",
+    "list_version",
+    "new_version",
     "read_stage",
     "stage_exists",
     "table_path",

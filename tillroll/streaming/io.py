@@ -62,8 +62,16 @@ def read_latest_epoch(spark: SparkSession, path: str, schema: StructType) -> Dat
 
 
 def run(queries, timeout_s: float | None = None) -> None:
-    """Wait for streaming queries started with an available-now trigger."""
+    """Wait for streaming queries started with an available-now trigger.
+
+    If one isn't done within ``timeout_s`` seconds, all are stopped and
+    TimeoutError is raised, so that nobody reads a half-filled table.
+    """
     for q in queries:
-        q.awaitTermination(timeout_s)
+        done = q.awaitTermination(timeout_s)
         if q.exception() is not None:
             raise q.exception()
+        if timeout_s is not None and not done:
+            for other in queries:
+                other.stop()
+            raise TimeoutError(f"a stream was not done after {timeout_s} seconds")

@@ -11,8 +11,10 @@ Only when neither is set and Spark runs in local mode does the library pick a
 fresh local folder; on a cluster it refuses to guess, because a machine-local
 folder would not be visible to the executors.
 
-Stage tables are keyed by the input they were built from, so jobs over two
-different inputs in one session never read each other's tables.
+Stage tables are keyed by the input they were built from: its location and
+the name, length and modification time of its files. Jobs over different inputs
+never read each other's tables, and once an input changes, everything derived
+from it is built anew.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ import hashlib
 import os
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 ROOT_SETTING = "tillroll.workspace"
 
@@ -56,11 +60,20 @@ def source_key(*paths: str) -> str:
     """Short stable key for a set of input locations."""
     norm = []
     for p in paths:
-        norm.append(os.path.abspath(p) if "://" not in p and not p.startswith("file:") else p)
+        norm.append(os.path.abspath(p) if "/" in p and "://" not in p and not p.startswith("file:") else p)
     return hashlib.sha1("\n".join(norm).encode("utf-8")).hexdigest()[:12]
 
 
+def fingerprint(spark: SparkSession, location: str) -> int:
+    """A hash of the files at a location, listed by Spark without reading them; 0 if there are none."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+        return files.agg(F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))).first()[0]
+    except AnalysisException:
+        return 0
+
+
 def path(spark: SparkSession, kind: str, name: str, *inputs: str) -> str:
     """Location of an output ``name`` of the given kind, keyed by its inputs."""
-    key = source_key(*inputs) if inputs else "shared"
+    key = source_key(*inputs, *(str(fingerprint(spark, i)) for i in inputs)) if inputs else "shared"
     return f"{root(spark)}/{kind}/{name}-{key}"

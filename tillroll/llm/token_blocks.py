@@ -92,9 +92,17 @@ def _encoder(content: bytes) -> tuple[PieceEncoder, list[str], np.ndarray]:
     tokenizer = Tokenizer.from_buffer(content)
     special = special_strings(described)
 
+    size = np.zeros(tokenizer.get_vocab_size(), np.int64)  # bytes of each token, which is written with a letter for each
+    for token, i in tokenizer.get_vocab().items():
+        size[i] = len(token)
+
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        return np.array([t for x in found for t in x], np.int32), np.array([len(x) for x in found], np.int64)
+        """Many pieces in one call take half the time of one each; their sizes tell which tokens are whose."""
+        groups = [pieces[i : i + 256] for i in range(0, len(pieces), 256)]
+        found = tokenizer.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array([t for e in found for t in e.ids], np.int32)
+        ends = np.cumsum([len(p.encode()) for p in pieces])
+        return ids, np.diff(np.searchsorted(np.cumsum(size[ids]), ends) + 1, prepend=0)
 
     return PieceEncoder(encode), special, np.array([tokenizer.token_to_id(s) for s in special], np.int64)
 

@@ -22,6 +22,10 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from tillroll.llm.pieces import PieceEncoder, binaries, gather, grouped
 
 
+#: Pairs of tokens whose compatibility a task remembers.
+COMPATIBLE_PAIRS = 500_000
+
+
 class Vocabulary:
     """Tokens by rank. ``ranks`` maps the bytes of each token, all single bytes among them, to its id."""
 
@@ -67,7 +71,7 @@ class Vocabulary:
                 else:
                     known = True
                     break
-            if len(self._apart) > 3_000_000:
+            if len(self._apart) > COMPATIBLE_PAIRS:
                 self._apart.clear()
             self._apart[pair] = known
         return known

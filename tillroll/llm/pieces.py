@@ -27,7 +27,7 @@ from tillroll.llm.spans import span_keys
 #: Characters handled at once, unless a single text is longer.
 GROUP_CHARS = 1 << 20
 #: Distinct pieces remembered by a task.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 
 LETTER, _NUMBER, _SPACE, _OTHER, _END = range(5)
 #: Code points with the Unicode property White_Space.

@@ -18,9 +18,13 @@ from tillroll.sources import read_invoice_feed, read_invoice_lines, read_stage,
 
 
 def append_batches(df: DataFrame, path: str) -> None:
-    """Append rows partitioned by batch_id, replacing only the batches present."""
+    """Append rows partitioned by batch_id, replacing only the batches present.
+
+    Rows are dealt by batch first, so that a batch has a few files, not one for each task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "batch_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(path)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duck
-from tillroll.plans import churn, customers, feed, lines, predictions, sales
+from tillroll.plans import churn, customers, feed, lines, predictions, retention, sales
 
 CASES = {
     "clean_transactions": (lines.clean_transactions, lines.CLEAN_TRANSACTIONS_SQL),
@@ -37,6 +37,8 @@ CASES = {
     "country_revenue_by_month": (sales.country_revenue_by_month, sales.COUNTRY_REVENUE_BY_MONTH_SQL),
     "top_products_by_month": (sales.top_products_by_month, sales.TOP_PRODUCTS_BY_MONTH_SQL),
     "cancellation_rate_by_month": (sales.cancellation_rate_by_month, sales.CANCELLATION_RATE_BY_MONTH_SQL),
+    "products_bought_together": (sales.products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "customer_lifetime_value": (retention.customer_lifetime_value, retention.CUSTOMER_LIFETIME_VALUE_SQL),
     "customer_rfm": (customers.customer_rfm, customers.CUSTOMER_RFM_SQL),
     "rfm_table_roundtrip": (customers.rfm_table_roundtrip, customers.RFM_TABLE_ROUNDTRIP_SQL),
     "rfm_snapshot": (customers.rfm_snapshot, customers.RFM_SNAPSHOT_SQL),

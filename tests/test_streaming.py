@@ -13,7 +13,7 @@ from decimal import Decimal
 import pytest
 
 from tillroll import schemas
-from tillroll.streaming import ingest, io, monitoring, revenue, upsert
+from tillroll.streaming import ingest, io, monitoring, upsert
 
 
 def record(line_id, batch, hour, qty="1", price="2.00", inv="100", cust="7", date="2024-01-05 10:00:00"):
@@ -50,11 +50,37 @@ def landing(spark, scratch):
 
 
 def test_revenue_moves_with_corrections(spark, landing, scratch):
-    out, chk = os.path.join(scratch, "rev"), os.path.join(scratch, "chk")
-    io.run([revenue.start_revenue(io.feed_stream(spark, landing, 1), "Month", out, chk)])
-    got = {r.Month: r.Revenue for r in revenue.current_revenue(spark, out, "Month").collect()}
+    log, chk = os.path.join(scratch, "rev"), os.path.join(scratch, "chk")
+
+    def revenue():
+        io.run([upsert.start_line_upsert(io.feed_stream(spark, landing, 1), log, chk)])
+        return {r.Month: r.Revenue for r in upsert.revenue_by(upsert.current_lines(spark, log), "Month").collect()}
+
     # 100/1: 2.00; 100/2 corrected to 5 x 2.00 = 10.00 (not 6.00 + 10.00); 103/1: 1.50 in February
-    assert got == {"2024-01": Decimal("12.00"), "2024-02": Decimal("1.50")}
+    expected = {"2024-01": Decimal("12.00"), "2024-02": Decimal("1.50")}
+    assert revenue() == expected
+    upsert.compact(spark, log)
+    assert revenue() == expected
+    # after a restart: an older record of a compacted line changes nothing, a newer one does
+    land(spark, landing, [record("100/2", 3, 50, qty="9"), record("100/1", 5, 99, qty="2")], 10)
+    assert revenue() == {"2024-01": Decimal("14.00"), "2024-02": Decimal("1.50")}
+
+
+def test_watermark_drops_only_what_is_too_late(spark, scratch):
+    folder, log, chk = (os.path.join(scratch, x) for x in ("landing", "log", "chk"))
+    march = "2024-03-20 10:00:00"
+    for i, rows in enumerate([
+        [record("1", 1, 11), record("2", 1, 11)],
+        [record("1", 2, 12), record("2", 2, 12, qty="4")],  # a replay and a correction
+        [record("3", 3, 1900, date=march)],
+        [record("4", 4, 1901, date="2024-03-18 09:00:00")],  # late, but within a week
+        [record("5", 5, 1902)],  # a sale in January that arrives in March
+        [record("3", 6, 1903, date=march, qty="2")],  # corrects the last day, which is still open
+    ]):
+        land(spark, folder, rows, i)
+    io.run([upsert.start_line_upsert(io.feed_stream(spark, folder, 1), log, chk, "7 days")])
+    got = {r.Month: r.Revenue for r in upsert.revenue_by(upsert.current_lines(spark, log), "Month").collect()}
+    assert got == {"2024-01": Decimal("10.00"), "2024-03": Decimal("6.00")}
 
 
 def test_ingest_writes_each_record_once_and_restarts(spark, landing, scratch):

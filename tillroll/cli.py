@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m tillroll JOB DATA_DIR [--out PATH] [--show N]
+    python -m tillroll JOB DATA_DIR [--format csv] [--out PATH] [--show N]
     spark-submit --py-files tillroll.zip tillroll/cli.py JOB DATA_DIR --out PATH
 
 Without ``--out`` the first rows are shown; with it the result is written as
@@ -17,10 +17,10 @@ import sys
 
 def jobs() -> dict:
     """Every job of the plan modules: functions of (spark, data_dir)."""
-    from tillroll.plans import churn, customers, feed, lines, predictions, sales
+    from tillroll.plans import churn, customers, feed, lines, predictions, retention, sales
 
     found = {}
-    for module in (lines, sales, customers, churn, predictions, feed):
+    for module in (lines, sales, customers, churn, retention, predictions, feed):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters.values())
@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tillroll", description="Run a tillroll job.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
+    parser.add_argument("--format", choices=["parquet", "csv", "json"], help="format of the input tables (default: the session's setting, else parquet)")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -49,7 +50,11 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    from tillroll.sources.tables import FORMAT_SETTING
+
     spark = SparkSession.builder.appName(f"tillroll-{args.job}").getOrCreate()
+    if args.format:
+        spark.conf.set(FORMAT_SETTING, args.format)
     result = registry[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -5,8 +5,8 @@ too large to count exactly in one place.
   standard deviation);
 * quantiles: Greenwald-Khanna (``percentile_approx``), rank error at most
   n / accuracy;
-* most frequent values: a Misra-Gries summary per task, merged across tasks,
-  count error at most N / (capacity + 1) with bounded memory per task.
+* most frequent values: a frequent-items sketch (``approx_top_k``), count error
+  at most 3.5 N / capacity with bounded memory per task.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from tillroll.functions import month_text
 DISTINCT_RSD = 0.01
 #: GK accuracy: rank error of a quantile at most n / accuracy.
 QUANTILE_ACCURACY = 100_000
-#: Counters kept per task by the heavy-hitter summary.
-SUMMARY_CAPACITY = 4_000
+#: Values that the frequent-items sketch tracks.
+SUMMARY_CAPACITY = 10_000
 
 
 def customers_by_month(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -76,58 +76,14 @@ def line_quantiles(clean: DataFrame, columns: list[str], accuracy: int = QUANTIL
     )
 
 
-def _summarise(capacity: int, column: str):
-    """Per-task Misra-Gries fold. Self-contained (only pandas), so the
-    function ships to Python workers without the library installed there."""
-
-    def run(batches):
-        import pandas as pd
-
-        def reduce(counts: dict) -> dict:
-            # Subtract the (capacity+1)-th largest count; drop what falls to 0.
-            if len(counts) <= capacity:
-                return counts
-            s = pd.Series(counts)
-            cut = s.nlargest(capacity + 1).iloc[-1]
-            s = s - cut
-            return s[s > 0].to_dict()
-
-        counts: dict = {}
-        for batch in batches:
-            for k, v in batch[column].value_counts(dropna=True).items():
-                counts[k] = counts.get(k, 0) + int(v)
-            if len(counts) > 2 * capacity:
-                counts = reduce(counts)
-        counts = reduce(counts)
-        yield pd.DataFrame(
-            {column: pd.Series(list(counts.keys()), dtype=object), "lines": pd.Series(list(counts.values()), dtype="int64")}
-        )
-
-    return run
-
-
 def top_values(df: DataFrame, column: str, n: int = 10, capacity: int = SUMMARY_CAPACITY) -> DataFrame:
     """Approximate n most frequent values of ``column`` with estimated counts.
 
-    Each task folds its rows into at most ``capacity`` counters (memory bound
-    per task, one pass); the summaries, at most ``capacity`` rows per task,
-    are summed per value and reduced once more. Every estimate is at most
-    N / (capacity + 1) below the exact count and never above it.
+    One pass with Spark's frequent-items sketch, which holds at most
+    ``capacity`` values in each task; nulls don't count.
     """
-    schema = f"`{column}` string, lines bigint"
-    partial = df.select(column).mapInPandas(_summarise(capacity, column), schema)
-    merged = partial.groupBy(column).agg(F.sum("lines").alias("lines"))
-    # Misra-Gries merge: subtract the (capacity+1)-th largest merged count,
-    # found by a top-k (each task keeps capacity+1 rows), not a global sort.
-    largest = merged.orderBy(F.desc("lines")).limit(capacity + 1)
-    cut = largest.agg(F.when(F.count("*") > capacity, F.min("lines")).otherwise(F.lit(0)).alias("cut"))
-    cut_value = cut.scalar()
-    top = (
-        merged.withColumn("lines", F.col("lines") - cut_value)
-        .where(F.col("lines") > 0)
-        .orderBy(F.desc("lines"), F.asc(column))
-        .limit(n)
-    )
-    return top.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.desc("lines"), F.asc(column))).cast("int")
-    ).select("rank", column, F.col("lines").cast("bigint"))
+    found = df.where(F.col(column).isNotNull()).agg(F.call_function("approx_top_k", F.col(column), F.lit(n), F.lit(capacity)).alias("top"))
+    # At most n rows from here on.
+    top = found.select(F.inline("top")).select(F.col("item").alias(column), F.col("count").cast("bigint").alias("lines"))
+    rank = F.row_number().over(Window.orderBy(F.desc("lines"), F.asc(column))).cast("int")
+    return top.select(rank.alias("rank"), column, "lines")

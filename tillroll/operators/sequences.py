@@ -1,4 +1,4 @@
-"""The previous row in order within a key, at any scale.
+"""Order at any scale: the previous row within a key, and ranks over all rows.
 
 A window ``lag`` partitioned by key puts every row of a key into one task,
 which fails when one key (a wholesale customer) holds a large share of all
@@ -12,7 +12,7 @@ partition, bounded by the partition count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -46,3 +46,20 @@ def with_previous(df: DataFrame, key: str, order: list[str], carry: list[str], p
         ],
     )
     return out
+
+
+def numbered(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """``df`` with a first column that numbers all rows 1..n in ``order``, which must tell any two rows apart.
+
+    Rows are range-partitioned in that order and numbered within each
+    partition, after the rows of all partitions before it; no task sees more
+    than its own part.
+    """
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition.
+    sizes = ranged.groupBy("__pid").count()
+    before = sizes.select("__pid", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__before"))
+    inside = F.row_number().over(Window.partitionBy("__pid").orderBy(*order))
+    return ranged.join(F.broadcast(before), "__pid").select((F.col("__before") + inside).alias(name), *df.columns)

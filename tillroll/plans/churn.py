@@ -37,6 +37,13 @@ def weighted_train(sided: DataFrame) -> tuple[DataFrame, float]:
     return churn.with_weights(train, weights), total
 
 
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save a model as the newest version at ``path``."""
+    version = new_version(path)
+    model.save(version)
+    list_version(spark, version)
+
+
 def fitted_model(spark: SparkSession, data_dir: str, kind: str, refit: bool = False) -> PipelineModel:
     """The saved churn model of this kind; fitted and saved when absent."""
     path = stages.model_path(spark, data_dir, kind)
@@ -44,9 +51,7 @@ def fitted_model(spark: SparkSession, data_dir: str, kind: str, refit: bool = Fa
         return PipelineModel.load(version)
     train, total = weighted_train(_with_sides(spark, data_dir))
     model = churn.fit(train, kind, total)
-    version = new_version(path)
-    model.save(version)
-    list_version(spark, version)
+    save_model(spark, model, path)
     return model
 
 
@@ -152,7 +157,7 @@ def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix, classification report and accuracy; returns the test predictions.
     """
     model = fitted_model(spark, data_dir, "logistic", refit=True)
-    key = table_path(data_dir, "invoice_lines")
+    key = table_path(spark, data_dir, "invoice_lines")
     write_stage(churn_train_test_split(spark, data_dir), workspace.path(spark, "tables", "churn_sides", key))
     # Score the test side once; the reports read the written predictions.
     predictions_path = write_stage(test_scores(spark, data_dir, model), workspace.path(spark, "tables", "churn_test_predictions", key))
@@ -198,7 +203,7 @@ def churn_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the logistic model (overwriting), load it back, and score the
     test customers with both: scores and predictions must be identical."""
     model = fitted_model(spark, data_dir, "logistic")
-    path = workspace.path(spark, "models", "churn_logistic_roundtrip", table_path(data_dir, "invoice_lines"))
+    path = workspace.path(spark, "models", "churn_logistic_roundtrip", table_path(spark, data_dir, "invoice_lines"))
     model.write().overwrite().save(path)
     loaded = PipelineModel.load(path)
     before = test_scores(spark, data_dir, model).select(
@@ -221,7 +226,7 @@ def churn_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     scored = parts[0].unionByName(parts[1]).unionByName(parts[2])
     table = metrics.comparison(scored, "model")
-    path = workspace.path(spark, "reports", "churn_model_comparison", table_path(data_dir, "invoice_lines"))
+    path = workspace.path(spark, "reports", "churn_model_comparison", table_path(spark, data_dir, "invoice_lines"))
     return spark.read.parquet(write_stage(table, path))
 
 

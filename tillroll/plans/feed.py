@@ -35,7 +35,7 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and type every feed record; quarantine the invalid ones and
     append the valid ones to the typed feed lines table."""
     raw = read_invoice_feed(spark, data_dir)
-    key = table_path(data_dir, "invoice_feed")
+    key = table_path(spark, data_dir, "invoice_feed")
     append_batches(feed.quarantine(raw), workspace.path(spark, "tables", "feed_quarantine", key))
     lines_path = stages.feed_lines_path(spark, data_dir)
     append_batches(feed.valid_lines(raw), lines_path)
@@ -127,7 +127,7 @@ def rfm_refresh_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     union = history.unionByName(merged)
     table = rfm.customer_rfm(cleaning.clean(union))
     path = workspace.path(
-        spark, "tables", "customer_rfm_refreshed", table_path(data_dir, "invoice_lines"), table_path(data_dir, "invoice_feed")
+        spark, "tables", "customer_rfm_refreshed", table_path(spark, data_dir, "invoice_lines"), table_path(spark, data_dir, "invoice_feed")
     )
     return read_stage(spark, write_stage(table, path), schemas.CUSTOMER_RFM)
 

@@ -230,7 +230,7 @@ def cast_invoice_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = cleaning.drop_cancelled(read_invoice_lines(spark, data_dir))
     write_stage(
         cleaning.non_numeric_invoices(kept),
-        workspace.path(spark, "tables", "invoice_quarantine", table_path(data_dir, "invoice_lines")),
+        workspace.path(spark, "tables", "invoice_quarantine", table_path(spark, data_dir, "invoice_lines")),
     )
     return cleaning.numeric_invoices(kept)
 

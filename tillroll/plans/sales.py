@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, cleaning, sales
+from tillroll.operators import approx, baskets, cleaning, sales
 from tillroll.plans import sql, stages
 from tillroll.sources import read_invoice_lines
 
@@ -168,3 +168,22 @@ def approx_top_products(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     """Estimated n most frequent descriptions by clean lines, one pass,
     bounded memory per task."""
     return approx.top_values(stages.clean_lines(spark, data_dir), "Description", n)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products found together on at least one invoice in a hundred,
+    with support, confidence and lift, for bundles and recommendations."""
+    return baskets.bought_together(stages.clean_lines(spark, data_dir))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = sql.with_clean(
+    """, baskets AS (SELECT DISTINCT InvoiceNo, StockCode FROM clean_lines),
+       total AS (SELECT count(DISTINCT InvoiceNo) AS n FROM baskets),
+       products AS (SELECT StockCode, count(*) AS held_by FROM baskets GROUP BY 1),
+       pairs AS (SELECT a.StockCode AS stock_code, b.StockCode AS other_code, count(*) AS baskets
+                 FROM baskets a JOIN baskets b ON a.InvoiceNo = b.InvoiceNo AND a.StockCode <> b.StockCode GROUP BY 1, 2)
+       SELECT stock_code, other_code, baskets, baskets / n AS support, baskets / p.held_by AS confidence,
+              baskets / p.held_by / (o.held_by / n) AS lift
+       FROM pairs, total, products p, products o
+       WHERE p.StockCode = stock_code AND o.StockCode = other_code AND 100 * baskets >= n"""
+)

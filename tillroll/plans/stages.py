@@ -27,20 +27,20 @@ from tillroll.sources import (
 )
 
 
-def _lines_path(data_dir: str) -> str:
-    return table_path(data_dir, "invoice_lines")
+def _lines_path(spark: SparkSession, data_dir: str) -> str:
+    return table_path(spark, data_dir, "invoice_lines")
 
 
 def clean_table_path(spark: SparkSession, data_dir: str) -> str:
-    return workspace.path(spark, "tables", "clean_lines", _lines_path(data_dir))
+    return workspace.path(spark, "tables", "clean_lines", _lines_path(spark, data_dir))
 
 
 def clean_quarantine_path(spark: SparkSession, data_dir: str) -> str:
-    return workspace.path(spark, "tables", "clean_quarantine", _lines_path(data_dir))
+    return workspace.path(spark, "tables", "clean_quarantine", _lines_path(spark, data_dir))
 
 
 def clean_report_path(spark: SparkSession, data_dir: str) -> str:
-    return workspace.path(spark, "tables", "clean_report", _lines_path(data_dir))
+    return workspace.path(spark, "tables", "clean_report", _lines_path(spark, data_dir))
 
 
 def write_clean_table(clean: DataFrame, path: str) -> str:
@@ -131,7 +131,7 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_table_path(spark: SparkSession, data_dir: str) -> str:
-    return workspace.path(spark, "tables", "customer_rfm", _lines_path(data_dir))
+    return workspace.path(spark, "tables", "customer_rfm", _lines_path(spark, data_dir))
 
 
 def build_rfm_table(spark: SparkSession, data_dir: str) -> str:
@@ -145,7 +145,7 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_rfm_path(spark: SparkSession, data_dir: str) -> str:
-    return workspace.path(spark, "tables", "rfm_scores", _lines_path(data_dir))
+    return workspace.path(spark, "tables", "rfm_scores", _lines_path(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,15 +156,15 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
-    return workspace.path(spark, "models", f"churn_{kind}", _lines_path(data_dir))
+    return workspace.path(spark, "models", f"churn_{kind}", _lines_path(spark, data_dir))
 
 
 def feed_lines_path(spark: SparkSession, data_dir: str) -> str:
-    return workspace.path(spark, "tables", "feed_lines", table_path(data_dir, "invoice_feed"))
+    return workspace.path(spark, "tables", "feed_lines", table_path(spark, data_dir, "invoice_feed"))
 
 
 def merged_feed_path(spark: SparkSession, data_dir: str) -> str:
-    return workspace.path(spark, "tables", "feed_merged", table_path(data_dir, "invoice_feed"))
+    return workspace.path(spark, "tables", "feed_merged", table_path(spark, data_dir, "invoice_feed"))
 
 
 def merged_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tillroll.sources.tables import (
     read_invoice_lines,
     read_table,
     table_path,
+    write_export,
 )
 from tillroll.sources.store import latest_stage, list_version, new_version, read_stage, stage_exists, write_stage
 
@@ -26,5 +27,6 @@ __all__ = [
     "read_stage",
     "stage_exists",
     "table_path",
+    "write_export",
     "write_stage",
 ]

@@ -1,8 +1,9 @@
-"""Readers of the input tables.
+"""Readers of the input tables, and text exports of them.
 
-A data folder holds one dataset per table, ``<name>.parquet`` by default.
-Text formats are read with the same schemas so that CSV or JSON exports of the
-same tables give the same typed frames.
+A data folder holds one dataset per table, ``<name>.parquet`` by default. With
+the session setting ``tillroll.format`` at ``csv`` or ``json`` every job reads
+``<name>.csv`` or ``<name>.json`` instead, with the same explicit schemas, so
+that an export gives the same typed rows as the table itself.
 """
 
 from __future__ import annotations
@@ -12,47 +13,68 @@ from pyspark.sql.types import StructType
 
 from tillroll import schemas
 
+FORMAT_SETTING = "tillroll.format"
 
-def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
-    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
+_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+#: Text is kept exactly: blanks are data, a quote within a value is doubled, a backslash is just a backslash.
+_CSV = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, **_TIMES}
+#: What the CSV reader takes an unquoted empty value for: a text that no table holds, so that quoted empty text isn't missing.
+_MISSING = "\x00missing\x00"
+#: Rows in one file of an export. A CSV file with line breaks in its values can't be split, so one task reads a whole file.
+EXPORT_FILE_ROWS = 2_000_000
+
+
+def input_format(spark: SparkSession) -> str:
+    """Format of the input tables in this session: parquet, csv or json."""
+    return spark.conf.get(FORMAT_SETTING, "parquet")
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.{input_format(spark)}"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read one table with an explicit schema (never inferred)."""
+    """Read one table with an explicit schema (never inferred).
+
+    A text file that doesn't fit the schema fails the job. In CSV an empty
+    value is missing and a quoted empty one is empty text.
+    """
     reader = spark.read.schema(schema)
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        # Text is kept exactly: leading and trailing blanks are data.
-        return (
-            reader.option("header", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-            .option("mode", "FAILFAST")
-            .csv(path)
-        )
+        return reader.options(multiLine=True, mode="FAILFAST", nullValue=_MISSING, **_CSV).csv(path)
     if fmt == "json":
-        return reader.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").json(path)
+        return reader.options(mode="FAILFAST", **_TIMES).json(path)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def read_invoice_lines(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, table_path(data_dir, "invoice_lines", fmt), schemas.INVOICE_LINES, fmt)
+def write_export(df: DataFrame, path: str, fmt: str) -> None:
+    """Write a table as ``csv`` (with a header line) or ``json`` (one object per line) that ``read_table`` reads back unchanged."""
+    if fmt not in ("csv", "json"):
+        raise ValueError(f"unsupported format {fmt!r}")
+    options = _CSV if fmt == "csv" else _TIMES
+    df.write.options(maxRecordsPerFile=EXPORT_FILE_ROWS, **options).format(fmt).save(path)
+
+
+def _read_input(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    return read_table(spark, table_path(spark, data_dir, name), schema, input_format(spark))
+
+
+def read_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read_input(spark, data_dir, "invoice_lines", schemas.INVOICE_LINES)
 
 
-def read_invoice_feed(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, table_path(data_dir, "invoice_feed", fmt), schemas.INVOICE_FEED, fmt)
+def read_invoice_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read_input(spark, data_dir, "invoice_feed", schemas.INVOICE_FEED)
 
 
-def read_churn_requests(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, table_path(data_dir, "churn_requests", fmt), schemas.CHURN_REQUESTS, fmt)
+def read_churn_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read_input(spark, data_dir, "churn_requests", schemas.CHURN_REQUESTS)
 
 
-def read_churn_predictions(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(
-        spark, table_path(data_dir, "churn_predictions", fmt), schemas.CHURN_PREDICTIONS, fmt
-    )
+def read_churn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read_input(spark, data_dir, "churn_predictions", schemas.CHURN_PREDICTIONS)
 
 
 def read_clean_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Listed rules decide the URLs that they fit. For the others, the paths of each
 host become templates: segments that vary from page to page turn into
-wildcards. A tree leads from a host's template over that of its domain to that
+wildcards, and sections keep their names, however many a host has. A tree leads from a host's template over that of its domain to that
 of all hosts. Branches whose share of blocked pages doesn't differ beyond chance
 from the branch above are merged into it; a template is blocked when its
 smoothed share of blocked pages is high. All steps are Spark expressions.
@@ -12,14 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import held, join_counted
 
-#: A segment stays literal if it makes up this share of a host's pages at its depth, so that at most twenty do.
-LITERAL_SHARE = 0.05
+#: Names at a depth vary from page to page if a random half of the paths would lack this share of them.
+VARYING = 0.2
+#: Among such names, those with so many times the paths of an average one are sections all the same.
+SECTION_PATHS = 20
 #: Pages that the branch above counts for in a smoothed share.
 PRIOR_PAGES = 20
 #: Standard errors by which a branch must differ from the one above to keep its own share.
@@ -56,26 +59,41 @@ def fitting_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> tuple[
     return name, verdict
 
 
+def domain_of(host: str) -> Column:
+    """The last two labels of a host."""
+    return F.regexp_extract(host, r"([^.]*\.?[^.]*)$", 1)
+
+
+def section_names(names: DataFrame) -> DataFrame:
+    """Distinct ``host``, ``depth`` and ``name`` of sections, from a row for each name in each distinct path.
+
+    A name that is a section on a host, on its domain or over all hosts is one
+    wherever it stands there.
+    """
+    counts = held(names.groupBy("host", "depth", "name").count().withColumn("domain", domain_of("host")))
+    found = []
+    for level in ([], ["domain"], ["host"]):
+        place = [*level, "depth"]
+        values = held(counts.groupBy(*place, "name").agg(F.sum("count").alias("paths")))
+        usual = held(values.groupBy(*place).agg(F.avg("paths").alias("average"), F.avg(F.pow(F.lit(0.5), "paths")).alias("lacking")))
+        sections = join_counted(values, usual, place).where((F.col("lacking") < VARYING) | (F.col("paths") >= SECTION_PATHS * F.col("average")))
+        found.append(join_counted(counts, held(sections.select(*place, "name")), [*place, "name"], "left_semi").select("host", "depth", "name"))
+    return reduce(DataFrame.union, found).distinct()
+
+
 def with_templates(pages: DataFrame) -> DataFrame:
     """``pages`` (with ``host`` and ``path``) and the ``template`` of each path."""
-    numbered = F.transform(F.split("path", "/"), lambda s, i: F.concat_ws(":", i, s))
-    pages = pages.withColumn("segments", numbered)
-    counts = pages.select("host", F.posexplode("segments").alias("depth", "segment")).groupBy("host", "depth", "segment").count()
-    counts = held(counts)
-    depths = counts.groupBy("host", "depth").agg(F.sum("count").alias("pages"))
-    named = ~F.regexp_replace("segment", "^[0-9]+:", "").rlike("[0-9]")  # those with digits are ids, dates and page numbers
-    literal = counts.join(depths, ["host", "depth"]).where(named & (F.col("count") >= LITERAL_SHARE * F.col("pages")))
-    kept = held(literal.groupBy("host").agg(F.collect_list("segment").alias("literal")))
-    generalised = F.transform("segments", lambda s: F.when(F.array_contains("literal", s), F.regexp_replace(s, "^[0-9]+:", "")).otherwise("*"))
-    pages = join_counted(pages, kept, ["host"], "left").withColumn("literal", F.coalesce("literal", F.array().cast("array<string>")))
-    return pages.withColumn("template", F.array_join(generalised, "/")).drop("segments", "literal")
+    names = pages.select("host", "path").distinct().select("host", "path", F.posexplode(F.split("path", "/")).alias("depth", "name"))
+    names = held(names.where((F.col("name") != "") & ~F.col("name").rlike("[0-9]")))  # those with digits are ids, dates and page numbers
+    literal = join_counted(names, held(section_names(names)), ["host", "depth", "name"]).groupBy("host", "path").agg(F.collect_list("depth").alias("literal"))
+    generalised = F.transform(F.split("path", "/"), lambda s, i: F.when((s == "") | F.coalesce(F.array_contains("literal", i), F.lit(False)), s).otherwise("*"))
+    return join_counted(pages, held(literal), ["host", "path"], "left").withColumn("template", F.array_join(generalised, "/")).drop("literal")
 
 
 def template_verdicts(pages: DataFrame) -> DataFrame:
     """Per host and template: ``share``, the smoothed share of blocked pages, from ``blocked`` (null: not labelled)."""
-    domain = F.regexp_extract("host", r"([^.]*\.?[^.]*)$", 1)
     leaves = held(
-        pages.groupBy("host", "template").agg(F.count("blocked").alias("n"), F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("bad")).withColumn("domain", domain)
+        pages.groupBy("host", "template").agg(F.count("blocked").alias("n"), F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("bad")).withColumn("domain", domain_of("host"))
     )
     total = leaves.agg(F.coalesce(F.sum("bad") / F.nullif(F.sum("n"), F.lit(0)), F.lit(0.0)).alias("share")).first()["share"]
     out = leaves.withColumn("share", F.lit(total))

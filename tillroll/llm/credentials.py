@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.frames import held, join_counted
 
-#: Characters between the starts of two parts of one credential, at most.
+#: Characters between the end of one part of a credential and the start of the next, at most.
 SCOPE = 200
 #: What ``redact_secrets`` writes in the place of a secret.
 REDACTED = "[secret]"
@@ -67,18 +67,21 @@ def _matches(text: str, number: int) -> Column:
 def _near(spans: DataFrame) -> DataFrame:
     """Weak spans with every complement within ``SCOPE``.
 
-    Spans meet in bins of that width, of which each complement reaches three. A
-    bin of a text holds a bounded number of spans, however many the text has.
+    Spans meet in bins of that width: a weak one is in each bin that it covers,
+    a complement also in those within its reach. Spans of a kind don't overlap,
+    so a bin of a text holds a bounded number, however many the text has.
     """
-    bins = F.floor(F.col("start") / SCOPE)
-    parts = spans.select("row", "part", F.col("start").alias("at"), F.explode(F.array(bins - 1, bins, bins + 1)).alias("bin"))
+    bins = lambda first, last: F.explode(F.sequence(F.floor(first / SCOPE), F.floor(last / SCOPE)))
+    start, end = F.col("start"), F.col("end")
+    parts = spans.select(F.col("row").alias("r"), "part", start.alias("from"), end.alias("to"), bins(start - SCOPE, end + SCOPE).alias("b"))
+    close = (F.col("row") == F.col("r")) & (F.col("bin") == F.col("b")) & (F.col("from") - end <= SCOPE) & (start - F.col("to") <= SCOPE)
     found = []
     for part, complements in COMPLEMENTS.items():
-        left = spans.where(F.col("weak") & (F.col("part") == part)).withColumn("bin", bins)
+        left = spans.where(F.col("weak") & (F.col("part") == part))
         for other in complements:
-            right = parts.where(F.col("part") == other).select(F.col("row").alias("r"), F.col("bin").alias("b"), "at")
-            left = left.join(right, (F.col("row") == F.col("r")) & (F.col("bin") == F.col("b")) & (F.abs(F.col("start") - F.col("at")) <= SCOPE), "left_semi")
-        found.append(left.drop("bin"))
+            right = parts.where(F.col("part") == other).drop("part")
+            left = left.withColumn("bin", bins(start, end)).join(right, close, "left_semi").drop("bin").distinct()
+        found.append(left)
     return reduce(DataFrame.unionByName, found)
 
 

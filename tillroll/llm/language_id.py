@@ -2,30 +2,38 @@
 
 Each language has a model of letter sequences; a text belongs to the language
 whose model gives its letters the lowest cross-entropy per character. The
-models of all languages share sorted arrays of 64-bit n-gram keys with a row of
-log probabilities for each n-gram, so that one search serves all languages.
+models of all languages share a table of 64-bit n-gram keys with a row of log
+probabilities for each n-gram, so that one search serves all languages. It
+holds every n-gram of the training texts, is computed in Spark and lies sorted
+in the shared checkpoint folder, from where scoring tasks read key ranges.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from tillroll.llm.frames import held
+from tillroll.llm.frames import held, join_counted
 from tillroll.llm.pieces import LETTER, character_kinds, grouped
+from tillroll.workspace import checkpoint_dir
 
 #: Characters in the longest n-grams, at most four.
 ORDER = 4
 DISCOUNT = 0.75
-#: An n-gram stays in a model if it makes up this share of the language's, which bounds a model to a million.
-LEAST_SHARE = 1e-6
+#: Log probabilities in a file of a model, and those that a process remembers; it reads others again when it needs them.
+FILE_VALUES = 1_000_000
+REMEMBERED_VALUES = 16_000_000
 #: One in so many training texts is kept from the counts, to calibrate the scores on; at most CALIBRATION_ROWS of them are used.
 CALIBRATION_PART = 20
 CALIBRATION_ROWS = 5_000
@@ -96,69 +104,64 @@ def count_grams(texts: DataFrame) -> DataFrame:
     return texts.select("lang", "text").mapInArrow(run, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Level:
-    """N-grams of one length: log probabilities by language, and what is left for shorter ones after each context."""
-
-    keys: np.ndarray
-    log_p: np.ndarray
-    contexts: np.ndarray
-    log_rest: np.ndarray
+#: Files that this process remembers, all of one model.
+_files: dict[str, dict[int, tuple[np.ndarray, np.ndarray]]] = {}
 
 
-def _rows(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-    return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
+def _read(file: str) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Sorted keys and their rows of values in a model's file, by kind."""
+    if file in _files:
+        return _files[file]
+    store, path = FileSystem.from_uri(file)
+    with store.open_input_file(path) as source:
+        table = pq.ParquetFile(source).read(use_threads=False).combine_chunks()
+    kinds, keys = table["kind"].to_numpy(), table["key"].to_numpy()
+    values = table["values"].combine_chunks().flatten().to_numpy().reshape(len(keys), -1)
+    found = {int(k): (keys[kinds == k], values[kinds == k]) for k in np.unique(kinds)}
+    if _files and next(iter(_files)).rpartition("/")[0] != file.rpartition("/")[0]:
+        _files.clear()
+    if sum(v.size for f in _files.values() for _, v in f.values()) + values.size <= REMEMBERED_VALUES:
+        _files[file] = found
+    return found
 
 
 @dataclass
 class CharacterModels:
-    """Models of several languages; ``margins`` and ``right`` calibrate the score, ``worst`` the rejection."""
+    """Models of several languages; ``margins`` and ``right`` calibrate the score, ``worst`` the rejection.
+
+    ``files`` lists file, first and last key for each kind of row. Kind n has the
+    log probabilities of n-grams, kind -n what is left for shorter ones after a context.
+    """
 
     langs: list[str]
-    levels: list[Level] = field(default_factory=list)
+    files: dict[int, list[tuple[str, int, int]]] = field(default_factory=dict)
     margins: np.ndarray = field(default_factory=lambda: np.zeros(1))
     right: np.ndarray = field(default_factory=lambda: np.full(1, 0.5))
     worst: float = np.inf
 
-    @classmethod
-    def fit(cls, grams: pd.DataFrame) -> CharacterModels:
-        """From the rows of ``count_grams``."""
-        model = cls(sorted(grams["lang"].unique()))
-        keys, row = np.unique(grams["gram"].to_numpy().view(np.uint64), return_inverse=True)
-        count = np.zeros((len(keys), len(model.langs)))
-        count[row, np.searchsorted(model.langs, grams["lang"])] = grams["n"]
-        counted = [(keys, count)]
-        for order in range(ORDER - 1, 0, -1):  # shorter ones count the characters seen before them
-            keys, row = np.unique(keys & np.uint64((1 << 16 * order) - 1), return_inverse=True)
-            before = np.zeros((len(keys), len(model.langs)))
-            np.add.at(before, row, count > 0)
-            count = before
-            counted.append((keys, count))
-        for order, (keys, count) in enumerate(reversed(counted), 1):
-            contexts, row = np.unique(keys >> _BITS, return_inverse=True)
-            total, kinds = np.zeros((len(contexts), count.shape[1])), np.zeros((len(contexts), count.shape[1]))
-            np.add.at(total, row, count)
-            np.add.at(kinds, row, count > 0)
-            rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-            shorter = np.exp(model._log_p(keys & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)) if order > 1 else 1 / 0x10000
-            p = np.maximum(count - DISCOUNT, 0) / np.maximum(total[row], 1) + rest[row] * shorter
-            model.levels.append(Level(keys, np.log(p), contexts, np.log(rest)))
-        return model
+    def _find(self, kind: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values of sorted keys by language, 0 for unknown ones, and which are known."""
+        out, known = np.zeros((len(keys), len(self.langs))), np.zeros(len(keys), bool)
+        for file, low, high in self.files.get(kind, []):
+            first, last = np.searchsorted(keys, low), np.searchsorted(keys, high, "right")
+            if first < last:
+                own, values = _read(file)[kind]
+                at = np.searchsorted(own, keys[first:last])
+                known[first:last] = hit = own[at] == keys[first:last]
+                out[first:last][hit] = values[at[hit]]
+        return out, known
 
     def _log_p(self, keys: np.ndarray, order: int) -> np.ndarray:
         """Log probability of each n-gram's last character after the others, by language."""
         if not order:
             return np.full((len(keys), len(self.langs)), -np.log(0x10000))
-        level = self.levels[order - 1]
-        at, known = _rows(level.keys, keys)
-        out = level.log_p[at] if len(level.keys) else np.zeros((len(keys), len(self.langs)))
-        new = np.flatnonzero(~known)
+        distinct, place = np.unique(keys.view(np.int64), return_inverse=True)
+        out, known = self._find(order, distinct)
+        new = distinct[~known].view(np.uint64)
         if len(new):
-            context, seen = _rows(level.contexts, keys[new] >> _BITS)
-            rest = np.where(seen[:, None], level.log_rest[context], 0.0)
-            out[new] = rest + self._log_p(keys[new] & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
-        return out
+            contexts, context = np.unique((new >> _BITS).view(np.int64), return_inverse=True)
+            out[~known] = self._find(-order, contexts)[0][context] + self._log_p(new & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
+        return out[place]
 
     def entropies(self, texts: Sequence[str]) -> np.ndarray:
         """Cross-entropy per character of each text by language; NaN without letters."""
@@ -201,13 +204,49 @@ class CharacterModels:
         return np.where(none, UNDETERMINED, lang), np.where(none, 0.0, self.right[own]), none | (entropy.min(1) > self.worst)
 
 
+def fit(grams: DataFrame) -> CharacterModels:
+    """Models from the written rows of ``count_grams``."""
+    langs = sorted(r.lang for r in grams.select("lang").distinct().collect())
+    if not langs:
+        return CharacterModels(langs)
+    each = range(len(langs))
+    counted = [held(grams.groupBy("gram").agg(*(F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(langs))))]
+    for order in range(ORDER - 1, 0, -1):  # shorter ones count the characters seen before them
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << 16 * order) - 1))
+        counted.append(held(counted[-1].groupBy(shorter.alias("gram")).agg(*(F.sum((F.col(f"n{i}") > 0).cast("long")).alias(f"n{i}") for i in each))))
+
+    tables, below = [], None
+    for order, counts in enumerate(reversed(counted), 1):
+        counts = counts.withColumns({"context": F.shiftrightunsigned("gram", 16), "shorter": F.col("gram").bitwiseAND(F.lit((1 << 16 * (order - 1)) - 1))})
+        sums = (x for i in each for x in (F.sum(f"n{i}").alias(f"total{i}"), F.sum((F.col(f"n{i}") > 0).cast("long")).alias(f"kinds{i}")))
+        contexts = counts.groupBy("context").agg(*sums)
+        contexts = held(contexts.withColumns({f"rest{i}": F.when(F.col(f"total{i}") > 0, DISCOUNT * F.col(f"kinds{i}") / F.col(f"total{i}")).otherwise(1.0) for i in each}))
+        known = join_counted(counts, contexts, ["context"])
+        if below is not None:
+            known = join_counted(known, below.select(F.col("gram").alias("shorter"), *(F.col(f"p{i}").alias(f"below{i}") for i in each)), ["shorter"])
+        less = lambda i: F.lit(1 / 0x10000) if order == 1 else F.col(f"below{i}")
+        p = (F.greatest(F.col(f"n{i}") - DISCOUNT, F.lit(0.0)) / F.greatest(f"total{i}", F.lit(1)) + F.col(f"rest{i}") * less(i) for i in each)
+        below = held(known.select("gram", *(x.alias(f"p{i}") for i, x in enumerate(p))))
+        tables += [
+            below.select(F.lit(order).alias("kind"), F.col("gram").alias("key"), F.array(*(F.log(f"p{i}") for i in each)).alias("values")),
+            contexts.select(F.lit(-order).alias("kind"), F.col("context").alias("key"), F.array(*(F.log(f"rest{i}") for i in each)).alias("values")),
+        ]
+    table = reduce(DataFrame.union, tables)
+    spark = grams.sparkSession
+    path = f"{checkpoint_dir(spark)}/character-models-{uuid.uuid4().hex}"
+    table.repartitionByRange(table.count() * len(langs) // FILE_VALUES + 1, "kind", "key").sortWithinPartitions("kind", "key").write.parquet(path)
+    written = spark.read.parquet(path).select("kind", "key", F.input_file_name().alias("file"))
+    files: dict[int, list[tuple[str, int, int]]] = {}
+    for r in written.groupBy("kind", "file").agg(F.min("key").alias("low"), F.max("key").alias("high")).collect():
+        files.setdefault(r.kind, []).append((r.file, r.low, r.high))
+    return CharacterModels(langs, files)
+
+
 def train(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> CharacterModels:
     """Models from all rows with a language for which ``learn_from`` is true."""
     rows = docs.where(learn_from & F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     kept_out = F.pmod(F.xxhash64("id"), F.lit(CALIBRATION_PART)) == 0
-    grams = held(count_grams(rows.where(~kept_out)))
-    totals = grams.groupBy("lang").agg(F.sum("n").alias("total"))
-    model = CharacterModels.fit(grams.join(F.broadcast(totals), "lang").where(F.col("n") >= LEAST_SHARE * F.col("total")).select("lang", "gram", "n").toPandas())
+    model = fit(held(count_grams(rows.where(~kept_out))))
     sample = rows.where(kept_out).orderBy(F.xxhash64("id", F.lit(1))).limit(CALIBRATION_ROWS).select("lang", F.coalesce("text", F.lit("")).alias("text")).collect()
     if model.langs and sample:
         model.calibrate([r.text for r in sample], [r.lang for r in sample])

@@ -214,7 +214,11 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     )
 
 
-def without_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose text ``contamination`` finds clean."""
-    found = held(contamination(docs, items, id_col).where("contaminated").select(id_col).distinct())
-    return join_counted(docs, found, [id_col], "left_anti")
+def without_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text ``contamination`` finds clean, whatever their ids.
+
+    Rows are told apart by a hash of their text, on which alone the finding depends.
+    """
+    marked = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("mark"))
+    found = held(contamination(marked, items, "mark").where("contaminated").select("mark").distinct())
+    return join_counted(marked.select("doc", "mark"), found, ["mark"], "left_anti").select("doc.*")

@@ -283,13 +283,20 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """One row of ``docs`` for each component of ``link_similar``: that with the smallest id.
 
-    Of rows that share an id one stays. Rows without id stay.
+    Rows are told apart by id and text: different texts that share an id are
+    documents of their own, and of equal rows one stays. A row without id stays
+    if no row of its component has one. Of texts without shingles only equal
+    rows with an id are copies.
     """
-    found = held(link_similar(docs, id_col, text_col, width, percent))
-    others = held(found.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct())
-    repeated = held(found.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col))
-    kept = join_counted(docs, others, [id_col], "left_anti")
-    if repeated.isEmpty():
-        return kept
-    single = join_counted(kept, repeated, [id_col], "left_anti")
-    return single.unionByName(join_counted(kept, repeated, [id_col], "left_semi").dropDuplicates([id_col]))
+    mark = F.xxhash64(id_col, F.coalesce(text_col, F.lit("")))
+    own = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), mark.alias("mark"))
+    keyed = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), own.alias("own"))
+    found = held(link_similar(keyed, "own", "text", width, percent))
+    others = held(found.where("component_id <> own").select("own").distinct())
+    repeated = held(found.where("own.id is not null or n_shingles > 0").groupBy("own").count().where("count > 1").select("own"))
+    rows = keyed.select("doc", "own")
+    kept = join_counted(rows, others, ["own"], "left_anti")
+    if not repeated.isEmpty():
+        single = join_counted(kept, repeated, ["own"], "left_anti")
+        kept = single.unionByName(join_counted(kept, repeated, ["own"], "left_semi").dropDuplicates(["own"]))
+    return kept.select("doc.*")

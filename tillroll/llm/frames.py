@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillroll.workspace import checkpoint_dir
 
-#: A side of a join is sent to every executor only if it was counted and has no more rows.
-BROADCAST_ROWS = 500_000
+#: A side of a join is sent to every executor only if it was measured and takes no more bytes.
+BROADCAST_BYTES = 24 << 20
 
 
 def held(df: DataFrame) -> DataFrame:
@@ -19,7 +20,20 @@ def held(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def measured_bytes(df: DataFrame) -> int:
+    """About how many bytes the rows take in memory."""
+
+    def width(name: str, kind: DataType) -> Column:
+        if isinstance(kind, (StringType, BinaryType)):
+            return F.coalesce(F.octet_length(name), F.lit(0)) + 16
+        if isinstance(kind, (ArrayType, MapType, StructType)):
+            return 2 * F.octet_length(F.to_json(F.struct(name))) + 16
+        return F.lit(8)
+
+    row = sum((width(f.name, f.dataType) for f in df.schema), F.lit(16))
+    return df.agg(F.sum(row.cast("long"))).first()[0] or 0
+
+
 def join_counted(large: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join with a written ``side`` of a few short columns: sent to all executors if small, else both shuffled."""
-    few = side.count() <= BROADCAST_ROWS
-    return large.join(F.broadcast(side) if few else side, list(on), how)
+    """Join with a written ``side``: sent to all executors if it is small, else both are shuffled."""
+    return large.join(F.broadcast(side) if measured_bytes(side) <= BROADCAST_BYTES else side, list(on), how)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_bpe import decode_tokens, encode_texts
+from tillroll.llm.centroids import cluster_vectors
 from tillroll.llm.credentials import find_secrets, span_list, strong_spans
 from tillroll.llm.decontamination import contamination
 from tillroll.llm.language_id import identify, train
@@ -109,3 +111,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages with the rule that fits their URL and whether to take them."""
     return judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings with their cluster, how closely it and all clusters hold together, and a digest of its centroid."""
+    order = F.sha2(F.concat(F.lit("2:"), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256)
+    found, centroids = cluster_vectors(table(spark, data_dir, "embeddings"), order)
+    sums = {r.cluster: r.inertia for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}  # a row for each centroid
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    described = [(i, sums.get(i, 0), sum(sums.values()), digest) for i, digest in enumerate(digests)]
+    clusters = spark.createDataFrame(described, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -145,10 +145,8 @@ class PieceEncoder:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.slots[at], -1)
 
-    def __call__(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The values of all texts in order, and the number of values of each text."""
-        pieces = split(texts)
-        keys = span_keys(pieces.points.view(np.uint8), pieces.starts * 4, pieces.ends * 4)
+    def look_up(self, keys: np.ndarray, text: Callable[[int], str]) -> np.ndarray:
+        """Slot of each key's values; ``text`` gives the piece at an index, which is encoded if it is new."""
         codes, distinct = pd.factorize(keys)
         slots = self._find(distinct)
         if (slots < 0).any():
@@ -158,9 +156,14 @@ class PieceEncoder:
             if len(self.keys) + len(new) > REMEMBERED:
                 self._forget()
                 new = np.arange(len(distinct))
-            self._learn(distinct[new], [pieces.text(i) for i in first[new]])
+            self._learn(distinct[new], [text(i) for i in first[new]])
             slots = self._find(distinct)
-        slots = slots[codes]
+        return slots[codes]
+
+    def __call__(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The values of all texts in order, and the number of values of each text."""
+        pieces = split(texts)
+        slots = self.look_up(span_keys(pieces.points.view(np.uint8), pieces.starts * 4, pieces.ends * 4), pieces.text)
         counts = self.counts[slots]
         totals = np.append(0, np.cumsum(counts))[np.append(0, np.cumsum(pieces.counts))]
         return self.values[gather(self.begins[slots], counts)], np.diff(totals)

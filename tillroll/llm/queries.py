@@ -15,6 +15,7 @@ from tillroll.llm.centroids import cluster_vectors
 from tillroll.llm.credentials import find_secrets, span_list, strong_spans
 from tillroll.llm.decontamination import contamination
 from tillroll.llm.language_id import identify, train
+from tillroll.llm.packing import pack_documents
 from tillroll.llm.quality_rules import fit_quality_rules, judge_quality
 from tillroll.llm.shingle_join import link_similar
 from tillroll.llm.token_blocks import read_tokens, write_tokens
@@ -122,3 +123,8 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     described = [(i, sums.get(i, 0), sum(sums.values()), digest) for i, digest in enumerate(digests)]
     clusters = spark.createDataFrame(described, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
     return found.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token pieces of all documents and their places in training sequences."""
+    return pack_documents(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir))

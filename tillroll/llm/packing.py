@@ -37,32 +37,30 @@ BLOCK_PIECES = 8192
 #: Islands that evolve a block, exchanges of their elites, offspring between them and solutions on an island.
 ISLANDS, EPOCHS, OFFSPRING, POPULATION = 3, 3, 60, 8
 
-Solution = list[list[int]]
+#: Tokens and pieces of each sequence.
+Solution = list[tuple[int, list[int]]]
 
 
 class Island:
-    """Solutions for some pieces, given by their sizes; a solution lists the pieces of each sequence."""
+    """Solutions for some pieces, given by their sizes."""
 
     def __init__(self, sizes: Sequence[int], capacity: int, seed: int):
         self.sizes, self.capacity, self.random = sizes, capacity, random.Random(seed)
         self.least = max(1, -(-sum(sizes) // capacity))
 
-    def fill(self, sequence: list[int]) -> int:
-        return sum(self.sizes[i] for i in sequence)
-
-    def cost(self, solution: Solution) -> tuple[int, int]:
+    @staticmethod
+    def cost(solution: Solution) -> tuple[int, int]:
         """Fewer sequences are better, then full ones beside empty ones."""
-        return len(solution), -sum(self.fill(s) ** 2 for s in solution)
+        return len(solution), -sum(fill * fill for fill, _ in solution)
 
     def fitted(self, solution: Solution, pieces: Sequence[int]) -> Solution:
         """The solution with more pieces, each in turn where it leaves the least room."""
-        solution = [list(s) for s in solution]
+        solution = list(solution)
         with_room: list[list[int]] = [[] for _ in range(self.capacity + 1)]
         rooms = 0  # bit r is set if a sequence has room for r
-        for number, sequence in enumerate(solution):
-            room = self.capacity - self.fill(sequence)
-            with_room[room].append(number)
-            rooms |= 1 << room
+        for number, (fill, _) in enumerate(solution):
+            with_room[self.capacity - fill].append(number)
+            rooms |= 1 << self.capacity - fill
         for piece in pieces:
             size = self.sizes[piece]
             enough = rooms >> size
@@ -73,8 +71,9 @@ class Island:
                     rooms ^= 1 << room
             else:
                 room, number = self.capacity, len(solution)
-                solution.append([])
-            solution[number].append(piece)
+                solution.append((0, []))
+            fill, held_there = solution[number]
+            solution[number] = fill + size, [*held_there, piece]
             with_room[room - size].append(number)
             rooms |= 1 << room - size
         return solution
@@ -84,31 +83,34 @@ class Island:
 
     def crossed(self, one: Solution, other: Solution) -> Solution:
         """``one`` with some of the best-filled sequences of ``other``."""
-        best = sorted(other, key=self.fill, reverse=True)[: len(other) // 2 + 1]
+        best = sorted(other, key=lambda s: s[0], reverse=True)[: len(other) // 2 + 1]
         injected = self.random.sample(best, self.random.randint(1, len(best)))
-        there = {i for s in injected for i in s}
+        there = {i for _, pieces in injected for i in pieces}
         kept, displaced = [], []
         for sequence in one:
-            if there.isdisjoint(sequence):
+            if there.isdisjoint(sequence[1]):
                 kept.append(sequence)
             else:
-                displaced += [i for i in sequence if i not in there]
+                displaced += [i for i in sequence[1] if i not in there]
         return self.fitted(kept + injected, self.largest_first(displaced, 0.1))
 
-    def evolve(self, migrants: list[Solution]) -> Solution:
-        """The best solution found from the migrants, or from none."""
-        found = sorted(migrants, key=self.cost) or [self.fitted([], self.largest_first(range(len(self.sizes))))]
-        if len(found[0]) <= self.least:
-            return found[0]
-        while len(found) < POPULATION:
-            found.append(self.fitted([], self.largest_first(range(len(self.sizes)), 0.3)))
+    def evolve(self, migrants: list[list[list[int]]]) -> Solution:
+        """The best solution found from the migrants, given as pieces of each sequence, or from none."""
+        everything = range(len(self.sizes))
+        found = [[(sum(self.sizes[i] for i in pieces), pieces) for pieces in migrant] for migrant in migrants]
+        ranked = [(self.cost(s), s) for s in found or [self.fitted([], self.largest_first(everything))]]
+        best = min(ranked, key=lambda r: r[0])
         for _ in range(OFFSPRING):
-            found.sort(key=self.cost)
-            if len(found[0]) <= self.least:
+            if best[0][0] <= self.least:
                 break
-            one, other = self.random.sample(found, 2)
-            found[-1] = self.crossed(one, other)
-        return min(found, key=self.cost)
+            while len(ranked) < POPULATION:
+                ranked.append((self.cost(s := self.fitted([], self.largest_first(everything, 0.3))), s))
+            one, other = self.random.sample(ranked, 2)
+            child = self.crossed(one[1], other[1])
+            worst = max(range(POPULATION), key=lambda i: ranked[i][0])
+            ranked[worst] = self.cost(child), child
+            best = min(best, ranked[worst], key=lambda r: r[0])
+        return best[1]
 
 
 def _evolved(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -125,9 +127,9 @@ def _evolved(pieces: DataFrame, capacity: int) -> DataFrame:
                 places = pd.Series(range(len(table))).groupby(table[name].to_numpy())
                 migrants.append([list(rows) for rows in places.indices.values()])
         solution = island.evolve(migrants)
-        emptiest = min(range(len(solution)), key=lambda s: island.fill(solution[s]))
+        emptiest = min(range(len(solution)), key=lambda s: solution[s][0])
         sequence, offset = np.zeros(len(table), np.int32), np.zeros(len(table), np.int32)
-        for i, own in enumerate(solution):
+        for i, (_, own) in enumerate(solution):
             sequence[own] = i
             offset[own] = np.cumsum([0, *(island.sizes[p] for p in own[:-1])])
         columns = {name: table[name] for name in ("block", "island", "item", "size")}

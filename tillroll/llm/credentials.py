@@ -125,19 +125,18 @@ def strong_spans(spans: Column) -> Column:
 
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with ``REDACTED`` in the place of every span; overlapping spans become one."""
-    found = held(find_secrets(docs, id_col, text_col).where(F.size("spans") > 0).dropDuplicates(["mark"]).select("mark", "spans"))
-    none = F.struct(F.lit(0).cast("long").alias("done"), F.lit("").alias("text"))
-    cleaned = F.aggregate(
-        "spans",
-        none,
-        lambda out, s: F.struct(
-            F.greatest(out["done"], s["end"]).alias("done"),
-            F.when(s["start"] < out["done"], out["text"])
-            .otherwise(F.concat(out["text"], F.substr("text", (out["done"] + 1).cast("int"), (s["start"] - out["done"]).cast("int")), F.lit(REDACTED)))
-            .alias("text"),
-        ),
-        lambda out: F.concat(out["text"], F.substr("text", (out["done"] + 1).cast("int"))),
+    spans = find_secrets(docs, id_col, text_col).where(F.size("spans") > 0).dropDuplicates(["mark"]).select("mark", F.inline("spans"))
+    before = Window.partitionBy("mark").orderBy("start", "order").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("done", F.coalesce(F.max("end").over(before), F.lit(0)))
+    between = F.when(F.col("start") >= F.col("done"), F.struct(F.col("done").alias("from"), F.col("start").alias("to")))
+    found = held(spans.groupBy("mark").agg(F.array_sort(F.collect_list(between)).alias("kept"), F.max("end").alias("last")))
+
+    # Characters of one width are found without counting through the text again for every piece.
+    piece = lambda wide, first, last: F.decode(F.substring(wide, (4 * first + 1).cast("int"), (4 * (last - first)).cast("int")), "UTF-32")
+    joined_pieces = lambda wide: F.concat(
+        F.array_join(F.transform("kept", lambda p: piece(wide, p["from"], p["to"])), REDACTED), F.lit(REDACTED), piece(wide, F.col("last"), F.octet_length(wide) / 4)
     )
+    cleaned = F.transform(F.array(F.encode("text", "UTF-32")), joined_pieces)[0]
     own = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), F.xxhash64(id_col, F.coalesce(text_col, F.lit(""))).alias("mark"))
-    joined = join_counted(own, found, ["mark"], "left").withColumn("text", F.when(F.col("spans").isNotNull(), cleaned).otherwise(F.col("text")))
+    joined = join_counted(own, found, ["mark"], "left").withColumn("text", F.when(F.col("last").isNotNull(), cleaned).otherwise(F.col("text")))
     return joined.select(*(F.col("text").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns))

@@ -172,9 +172,8 @@ class CharacterModels:
         with np.errstate(invalid="ignore"):
             return -np.diff(sums[edges], axis=0) / counts[:, None]
 
-    def calibrate(self, texts: Sequence[str], langs: Sequence[str]) -> None:
-        """Learn how often a lead over the second-best language is right, and what entropy is usual."""
-        entropy = self.entropies(texts)
+    def calibrate(self, entropy: np.ndarray, langs: Sequence[str]) -> None:
+        """Learn from ``entropies`` how often a lead over the second-best language is right, and what entropy is usual."""
         some = ~np.isnan(entropy[:, 0])
         if not some.any():
             return
@@ -247,12 +246,27 @@ def train(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col:
     rows = docs.where(learn_from & F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     kept_out = F.pmod(F.xxhash64("id"), F.lit(CALIBRATION_PART)) == 0
     model = fit(held(count_grams(rows.where(~kept_out))))
-    sample = rows.where(kept_out).orderBy(F.xxhash64("id", F.lit(1))).limit(CALIBRATION_ROWS).select("lang", F.coalesce("text", F.lit("")).alias("text")).collect()
-    if model.langs and sample:
-        model.calibrate([r.text for r in sample], [r.lang for r in sample])
+    sample = _entropies(rows.where(kept_out), model).orderBy("lang").limit(CALIBRATION_ROWS).collect() if model.langs else []  # numbers alone, whatever the length of the texts
+    if sample:
+        model.calibrate(np.array([r.entropies for r in sample]), [r.lang for r in sample])
     return model
 
 
+def _entropies(texts: DataFrame, model: CharacterModels) -> DataFrame:
+    """``lang`` and ``entropies`` of the ``CALIBRATION_ROWS`` texts with the smallest hash of ``id``."""
+    drawn = F.xxhash64("id", F.lit(1))
+    last = texts.select(drawn.alias("drawn")).orderBy("drawn").limit(CALIBRATION_ROWS).agg(F.max("drawn")).first()[0]
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.column(1).fill_null("").to_pylist()
+            for first, end in grouped(own):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(list(shared.value.entropies(own[first:end])))], ["lang", "entropies"])
+
+    return texts.where(drawn <= F.lit(last)).select("lang", "text").mapInArrow(run, "lang string, entropies array<double>")
+
+
 def identify(docs: DataFrame, model: CharacterModels, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns with ``lang_pred``, ``score`` and ``rejected`` of each whole text.
 

@@ -61,7 +61,7 @@ def fitting_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> tuple[
 
 def domain_of(host: str) -> Column:
     """The last two labels of a host."""
-    return F.regexp_extract(host, r"([^.]*\.?[^.]*)$", 1)
+    return F.substring_index(host, ".", -2)
 
 
 def section_names(names: DataFrame) -> DataFrame:
@@ -81,11 +81,25 @@ def section_names(names: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found).distinct()
 
 
+def numbered_sections(names: DataFrame) -> DataFrame:
+    """Distinct ``host``, ``parent`` and ``name`` of sections among names with digits.
+
+    Page numbers and dates recur in many places by chance. Such a name is therefore
+    judged only beside the others in the same place, below ``parent`` on its host.
+    """
+    paths = held(names.groupBy("host", "parent", "name").count())
+    usual = paths.groupBy("host", "parent").agg(F.avg(F.pow(F.lit(0.5), "count")).alias("lacking")).where(F.col("lacking") < VARYING)
+    return join_counted(paths, held(usual), ["host", "parent"], "left_semi").select("host", "parent", "name")
+
+
 def with_templates(pages: DataFrame) -> DataFrame:
     """``pages`` (with ``host`` and ``path``) and the ``template`` of each path."""
-    names = pages.select("host", "path").distinct().select("host", "path", F.posexplode(F.split("path", "/")).alias("depth", "name"))
-    names = held(names.where((F.col("name") != "") & ~F.col("name").rlike("[0-9]")))  # those with digits are ids, dates and page numbers
-    literal = join_counted(names, held(section_names(names)), ["host", "depth", "name"]).groupBy("host", "path").agg(F.collect_list("depth").alias("literal"))
+    names = pages.select("host", "path").distinct().select("host", "path", F.posexplode(F.split("path", "/")).alias("depth", "name")).where(F.col("name") != "")
+    names = held(names.withColumn("parent", F.when(F.col("name").rlike("[0-9]"), F.array_join(F.slice(F.split("path", "/"), F.lit(1), F.col("depth")), "/"))))
+    plain, numbered = names.where("parent is null").drop("parent"), names.where("parent is not null")
+    literal = join_counted(plain, held(section_names(plain)), ["host", "depth", "name"]).select("host", "path", "depth")
+    literal = literal.unionByName(join_counted(numbered, held(numbered_sections(numbered)), ["host", "parent", "name"]).select("host", "path", "depth"))
+    literal = literal.groupBy("host", "path").agg(F.collect_list("depth").alias("literal"))
     generalised = F.transform(F.split("path", "/"), lambda s, i: F.when((s == "") | F.coalesce(F.array_contains("literal", i), F.lit(False)), s).otherwise("*"))
     return join_counted(pages, held(literal), ["host", "path"], "left").withColumn("template", F.array_join(generalised, "/")).drop("literal")
 

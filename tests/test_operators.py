@@ -264,25 +264,30 @@ def test_wall_clock_arithmetic_ignores_the_session_time_zone(spark):
     assert r.d == 1 and r.w == int((dt.datetime(2024, 3, 10, 2, 30) - dt.datetime(1970, 1, 1)).total_seconds()) * 10**6 + 123456
 
 
-def test_selection_recovers_from_a_missed_bracket(spark, monkeypatch):
-    real = order_stats._bracket
-    calls = []
-
-    def shifted(df, todo, finer):
-        brackets, crow = real(df, todo, finer)
-        calls.append(finer)
-        if len(calls) == 1:
-            # pretend the first approximation landed above every rank: all
-            # rows then count as below the bracket, which the check rejects
-            brackets = [[(9e9, 9e9) for _ in b] for b in brackets]
-            crow = {k: (100 if k[0] in "bu" else crow[k]) for k in crow.asDict()}
-        return brackets, crow
-
-    monkeypatch.setattr(order_stats, "_bracket", shifted)
-    values = [float(v) for v in range(1, 101)]
-    df = spark.createDataFrame([(v,) for v in values], "v double")
-    assert order_stats.order_statistics(df, "v", [10, 50]) == {10: 10.0, 50: 50.0}
-    assert calls == [1, 16]
+@pytest.mark.parametrize("kind", ["double", "bigint", "decimal(20,2)"])
+def test_selection_in_ranges_of_any_width(spark, monkeypatch, kind):
+    monkeypatch.setattr(order_stats, "PASS_CELLS", 150)
+    rnd = random.Random(3)
+    if kind == "double":
+        values = [rnd.choice([-1, 1]) * 10.0 ** rnd.randint(-9, 9) for _ in range(200)] + [0.0, 1e308, -1e308, float("inf"), float("-inf")]
+    elif kind == "bigint":
+        values = [rnd.randint(-(2**63), 2**63 - 1) for _ in range(100)] + [2**63 - 1 - i for i in range(50)] + [-(2**63), 0, 0]
+    else:
+        values = [Decimal(rnd.randint(-(10**6), 10**18)) / 100 for _ in range(200)]
+    df = spark.createDataFrame([(v,) for v in values], f"v {kind}")
+    assert order_stats.order_statistics(df, "v", [1, 60, 150, len(values)]) == {k: sorted(values)[k - 1] for k in (1, 60, 150, len(values))}
+
+
+def test_selection_fetches_no_more_from_a_larger_table(spark, monkeypatch):
+    fetched = []
+    frame = type(spark.range(1))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda self: fetched.append(len(out := collect(self))) or out)
+    for rows in (200_000, 2_000_000):
+        df = spark.range(rows).select((F.pmod(F.xxhash64("id"), F.lit(rows)) / 7).alias("v"))
+        order_stats.percentiles(df, "v", [0.25, 0.5, 0.75], rows)
+        assert max(fetched) <= order_stats.PASS_CELLS and len(fetched) <= 5
+        fetched.clear()
 
 
 def test_previous_row_across_partitions_matches_brute_force(spark):

@@ -4,34 +4,31 @@
 one task, which does not survive a column with billions of distinct values.
 Here the k-th smallest value is found by distributed selection instead:
 
-1. ``percentile_approx`` (Greenwald-Khanna, rank error at most n/accuracy)
-   brackets each wanted rank between two values ``lo`` and ``hi``;
-2. one aggregation counts the rows below ``lo`` and up to ``hi`` to check
-   that the bracket really contains the rank (widened to the column's range
-   if not);
-3. the distinct values inside the brackets, with their counts, are few
-   (about 4n/accuracy per rank) and are fetched to walk to the exact rank.
-
-Requests for several columns, ranks and row subsets are answered together:
-three passes over the data in all, no shuffle of the full column, and only a
-bounded set of values reaches the driver. Values keep their type (bigint
-identifiers are not rounded through double). :func:`select_by_group` does
-the same within every group of a column (say, per month) with one grouped
-sketch over a fixed probability grid, so the number of groups does not add
-passes.
+1. one aggregation gives the smallest and the largest value;
+2. that range is cut into equal cells, as if by the leading bits of the values,
+   and one aggregation counts the rows of each cell;
+3. the cell that holds the rank is the next range, until it holds one value or
+   so few rows that all their values can be counted.
+
+Every pass divides a range by up to ``CELLS``, so that a handful of passes is
+enough. A pass returns ``PASS_CELLS`` short rows at most, whatever the number of
+rows in the table, and there is no sketch and no shuffle of the column. Requests
+for several columns, ranks, row subsets and groups share their passes. Values
+keep their type (bigint identifiers are not rounded through double).
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Upper bound on candidate values fetched per wanted rank.
-MAX_CANDIDATES_PER_RANK = 200_000
+#: Cells that a range is cut into, and cells of all ranges of a pass; with very many ranges, two each.
+CELLS, PASS_CELLS = 4096, 60_000
 
 
 @dataclass
@@ -52,119 +49,84 @@ class Found:
     ties: int  # rows of the subset with exactly this value
 
 
-def _accuracy(n: int) -> int:
-    """Sketch accuracy for n rows: fine enough that a bracket holds at most
-    about MAX_CANDIDATES_PER_RANK values, and never finer than needed (with
-    accuracy >= n the rank error is below one row)."""
-    floor = min(10_000, max(100, n))
-    return int(min(max(floor, math.ceil(4 * n / MAX_CANDIDATES_PER_RANK)), 2**31 - 1))
-
-
-def _member(w: Wanted) -> Column:
-    ok = F.col(w.column).isNotNull()
-    return ok & w.where if w.where is not None else ok
-
-
-def _bracket(df: DataFrame, todo: Sequence[Wanted], finer: int):
-    approx = []
-    for i, w in enumerate(todo):
-        acc = min(_accuracy(w.n) * finer, 2**31 - 1)
-        margin = 2.0 / acc
-        probs = []
-        for k in w.ranks:
-            p = k / w.n
-            probs += [max(0.0, p - margin), min(1.0, p + margin)]
-        approx.append(F.percentile_approx(F.when(_member(w), F.col(w.column)), probs, acc).alias(f"q{i}"))
-    qrow = df.agg(*approx).first()
-    brackets = [
-        [(qrow[f"q{i}"][2 * j], qrow[f"q{i}"][2 * j + 1]) for j in range(len(w.ranks))] for i, w in enumerate(todo)
-    ]
-    checks = []
-    for i, w in enumerate(todo):
-        c, m = F.col(w.column), _member(w)
-        for j, (lo, hi) in enumerate(brackets[i]):
-            checks += [
-                F.count_if(m & (c < F.lit(lo))).alias(f"b{i}_{j}"),
-                F.count_if(m & (c <= F.lit(hi))).alias(f"u{i}_{j}"),
-            ]
-        checks += [F.min(F.when(m, c)).alias(f"min{i}"), F.max(F.when(m, c)).alias(f"max{i}")]
-    return brackets, df.agg(*checks).first()
-
-
-def _checked(todo: Sequence[Wanted], brackets, crow, widen: bool):
-    fixed, missed = [], False
-    for i, w in enumerate(todo):
-        per = []
-        for j, k in enumerate(w.ranks):
-            lo, hi = brackets[i][j]
-            below, upto = crow[f"b{i}_{j}"], crow[f"u{i}_{j}"]
-            if not below < k:
-                missed = True
-                lo, below = crow[f"min{i}"], 0
-            if not upto >= k:
-                missed = True
-                hi = crow[f"max{i}"]
-            per.append((k, lo, hi, below))
-        fixed.append(per)
-    return fixed, missed and not widen
+def _cell(value: Column, kind: str, cells: int) -> Column:
+    """Number of the cell of ``value`` between the columns ``low`` and ``high``; never smaller for a larger value."""
+    low, high = F.col("low"), F.col("high")
+    if kind == "double":
+        inside, width = value - low, high - low
+    elif kind == "bigint":  # differences beyond 64 bits are rounded
+        apart = lambda a: F.coalesce(F.try_subtract(a, low).cast("double"), a.cast("double") - low.cast("double"))
+        inside, width = apart(value), apart(high)
+    else:
+        inside, width = (value - low).cast("double"), (high - low).cast("double")
+    even = F.least(F.floor(inside / width * cells), F.lit(cells - 1))
+    # Without a finite width, the ends and the signs are told apart first.
+    rough = F.when(value == low, 0).when(value == high, 3).when(value < 0, 1).otherwise(2)
+    return F.when(width < math.inf, even).otherwise(rough)
+
+
+def _same(low, high) -> bool:
+    return low == high or (low != low and high != high)  # not a number equals itself here
+
+
+def _selected(values: DataFrame, ranks: dict[object, Sequence[int]]) -> dict[tuple, Found]:
+    """A :class:`Found` for every group ``g`` and rank of the non-null ``v`` in ``values``."""
+    kinds = {f.name: f.dataType.simpleString() for f in values.schema}
+    ends = values.groupBy("g").agg(F.min("v").alias("low"), F.max("v").alias("high"), F.count("*").alias("n")).collect()
+    found: dict[tuple, Found] = {}
+    ranges: list[tuple] = []  # group, smallest and largest value, rows below, rows inside, ranks
+
+    def narrowed(group, low, high, below: int, n: int, own: list[int]) -> None:
+        if _same(low, high):
+            found.update({(group, k): Found(low, below, n) for k in own})
+        elif own:
+            ranges.append((group, low, high, below, n, own))
+
+    for r in ends:
+        narrowed(r["g"], r["low"], r["high"], 0, r["n"], [k for k in ranks.get(r["g"], ()) if k <= r["n"]])
+    while ranges:
+        todo, ranges = ranges, []
+        cells = max(2, min(CELLS, PASS_CELLS // len(todo)))
+        # One row for each range that is still open: bounded by the requests.
+        table = values.sparkSession.createDataFrame(
+            [(i, r[0], r[1], r[2]) for i, r in enumerate(todo)], f"range int, g {kinds['g']}, low {kinds['v']}, high {kinds['v']}"
+        )
+        inside = values.join(F.broadcast(table), "g").where(F.col("v").between(F.col("low"), F.col("high")))
+        few = sum(r[4] for r in todo) <= PASS_CELLS  # rows left, each value of which can have a cell of its own
+        cell = F.col("v") if few else _cell(F.col("v"), kinds["v"], cells)
+        counted = inside.groupBy("range", cell.alias("cell")).agg(F.min("v").alias("low"), F.max("v").alias("high"), F.count("*").alias("n"))
+        by_range = defaultdict(list)
+        for r in counted.collect():
+            by_range[r["range"]].append(r)
+        for number, (group, _, _, below, _, own) in enumerate(todo):
+            for r in sorted(by_range[number], key=lambda r: (r["cell"] != r["cell"], r["cell"])):
+                narrowed(group, r["low"], r["high"], below, r["n"], [k for k in own if below < k <= below + r["n"]])
+                below += r["n"]
+    missing = [(g, k) for g, own in ranks.items() for k in own if (g, k) not in found]
+    if missing:
+        raise RuntimeError(f"ranks not found: {missing}")
+    return found
 
 
 def select(df: DataFrame, wanted: Sequence[Wanted]) -> list[Wanted]:
     """Fill ``w.found[k]`` with a :class:`Found` for every wanted rank k."""
-    todo = [w for w in wanted if w.ranks]
-    for w in todo:
+    by_kind = defaultdict(list)
+    for w in wanted:
         bad = [k for k in w.ranks if not 1 <= k <= w.n]
         if bad:
             raise ValueError(f"ranks {bad} of {w.column} outside 1..{w.n}")
-    if not todo:
-        return list(wanted)
-
-    # 1-2. brackets from approximate quantiles, then a count check; both
-    # passes serve all requests. A bracket that misses its rank (not expected:
-    # the Greenwald-Khanna bound is deterministic) is retried finer, and only
-    # as a last resort widened to the column's range.
-    fixed = None
-    for attempt in range(3):
-        brackets, crow = _bracket(df, todo, 16**attempt)
-        fixed, missed = _checked(todo, brackets, crow, widen=attempt == 2)
-        if not missed:
-            break
-
-    # 3. distinct values inside the brackets, with counts: one scan, each
-    # row exploded into the requests whose brackets it falls in, with one
-    # value field per source column (types kept)
-    columns = sorted({w.column for w in todo})
-    field = {c: f"v{j}" for j, c in enumerate(columns)}
-    hits = []
-    for i, w in enumerate(todo):
-        c = F.col(w.column)
-        inside = F.lit(False)
-        for _, lo, hi, _ in fixed[i]:
-            inside = inside | c.between(F.lit(lo), F.lit(hi))
-        entry = F.struct(
-            F.lit(i).alias("w"),
-            *[(c if col == w.column else F.lit(None).cast(df.schema[col].dataType)).alias(field[col]) for col in columns],
-        )
-        hits.append(F.when(_member(w) & inside, entry))
-    exploded = df.select(F.explode(F.filter(F.array(*hits), lambda x: x.isNotNull())).alias("h")).select("h.*")
-    cand = exploded.groupBy("w", *field.values()).count().collect()
-    by_w: dict[int, list] = {}
-    for r in cand:
-        by_w.setdefault(r["w"], []).append((r[field[todo[r["w"]].column]], r["count"]))
-
-    for i, w in enumerate(todo):
-        values = sorted(by_w.get(i, []), key=lambda t: t[0])
-        for k, lo, hi, below in fixed[i]:
-            seen = below
-            for v, cnt in values:
-                if v < lo or v > hi:
-                    continue
-                if seen + cnt >= k:
-                    w.found[k] = Found(v, seen, cnt)
-                    break
-                seen += cnt
-            if k not in w.found:
-                raise RuntimeError(f"rank {k} of {w.column} not found")
+        kind = df.schema[w.column].dataType.simpleString()
+        if w.ranks:  # small numbers are exact as doubles and share passes
+            by_kind["double" if kind in ("tinyint", "smallint", "int", "float") else kind].append(w)
+    for kind, own in by_kind.items():
+        entries = []
+        for i, w in enumerate(own):
+            member = F.col(w.column).isNotNull() if w.where is None else F.col(w.column).isNotNull() & w.where
+            entries.append(F.when(member, F.struct(F.lit(i).alias("g"), F.col(w.column).cast(kind).alias("v"))))
+        values = df.select(F.inline(F.array_compact(F.array(*entries))))
+        for (i, k), f in _selected(values, {i: w.ranks for i, w in enumerate(own)}).items():
+            whole = "int" in df.schema[own[i].column].dataType.simpleString()
+            own[i].found[k] = Found(int(f.value) if whole else f.value, f.below, f.ties)
     return list(wanted)
 
 
@@ -233,79 +195,12 @@ def rank_cut_points(df: DataFrame, value: str, key: str, cuts: Sequence[int], n:
     return [(vw.found[r].value, kw.found[r - vw.found[r].below].value) for r, kw in zip(cuts, keyed)]
 
 
-#: Probability grid of the grouped selection: brackets are cut at 1/GRID steps.
-GRID = 1000
-
-
-def select_by_group(
-    df: DataFrame, group: str, column: str, requests: dict, where: Column | None = None
-) -> dict[tuple, Found]:
+def select_by_group(df: DataFrame, group: str, column: str, requests: dict, where: Column | None = None) -> dict[tuple, Found]:
     """Order statistics of ``column`` within every group of ``group``.
 
     ``requests`` maps a group value to (ranks, n): the 1-based ranks wanted
-    and the number of non-null values in that group. One grouped
-    ``percentile_approx`` over a fixed probability grid brackets every rank
-    of every group; a broadcast table of the brackets (groups x ranks rows)
-    is joined back to check them and to fetch the few values inside. Three
-    passes whatever the number of groups; no group is gathered into a task.
+    and the number of non-null values in that group. All groups share the same
+    passes and no group is gathered into a task.
     """
     member = F.col(column).isNotNull() if where is None else F.col(column).isNotNull() & where
-    data = df.where(member).select(F.col(group).alias("__g"), F.col(column).alias("__v"))
-    if not requests:
-        return {}
-    acc = _accuracy(max(n for _, n in requests.values()))
-    probs = [i / GRID for i in range(GRID + 1)]
-    grid = {r["__g"]: r["q"] for r in data.groupBy("__g").agg(F.percentile_approx("__v", probs, acc).alias("q")).collect()}
-    margin = 2.0 / acc
-    spark = df.sparkSession
-    gtype = df.schema[group].dataType.simpleString()
-    vtype = df.schema[column].dataType.simpleString()
-    schema = f"__g {gtype}, __k bigint, __lo {vtype}, __hi {vtype}"
-
-    def bracket_table(rows):
-        # One row per (group, rank): bounded by the requests, broadcast.
-        return F.broadcast(spark.createDataFrame(rows, schema))
-
-    rows = []
-    for g, (ranks, n) in requests.items():
-        q = grid[g]
-        for k in ranks:
-            p = k / n
-            rows.append((g, k, q[max(0, math.floor((p - margin) * GRID))], q[min(GRID, math.ceil((p + margin) * GRID))]))
-    joined = data.join(bracket_table(rows), "__g")
-    checks = {
-        (r["__g"], r["__k"]): r
-        for r in joined.groupBy("__g", "__k")
-        .agg(
-            F.count_if(F.col("__v") < F.col("__lo")).alias("below"),
-            F.count_if(F.col("__v") <= F.col("__hi")).alias("upto"),
-            F.min("__v").alias("vmin"),
-            F.max("__v").alias("vmax"),
-        )
-        .collect()
-    }
-    fixed, below = [], {}
-    for g, k, lo, hi in rows:
-        c = checks[(g, k)]
-        b = c["below"]
-        if not b < k:
-            lo, b = c["vmin"], 0
-        if not c["upto"] >= k:
-            hi = c["vmax"]
-        fixed.append((g, k, lo, hi))
-        below[(g, k)] = b
-    inside = data.join(bracket_table(fixed), "__g").where(F.col("__v").between(F.col("__lo"), F.col("__hi")))
-    cand: dict[tuple, list] = {}
-    for r in inside.groupBy("__g", "__k", "__v").count().collect():
-        cand.setdefault((r["__g"], r["__k"]), []).append((r["__v"], r["count"]))
-    found = {}
-    for g, k, lo, hi in fixed:
-        seen = below[(g, k)]
-        for v, cnt in sorted(cand.get((g, k), []), key=lambda t: t[0]):
-            if seen + cnt >= k:
-                found[(g, k)] = Found(v, seen, cnt)
-                break
-            seen += cnt
-        if (g, k) not in found:
-            raise RuntimeError(f"rank {k} of {column} in group {g} not found")
-    return found
+    return _selected(df.where(member).select(F.col(group).alias("g"), F.col(column).alias("v")), {g: ranks for g, (ranks, _) in requests.items()})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import workspace
-from tillroll.operators import churn, lifetime, metrics
+from tillroll.operators import churn, lifetime, metrics, rhythm
 from tillroll.operators.sequences import numbered
 from tillroll.plans import sql, stages
 from tillroll.plans.churn import save_model, weighted_train
@@ -82,3 +82,11 @@ def retention_offer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") * F.col("projected_spend")).alias("expected_loss"),
     )
     return numbered(scored, [F.desc_nulls_last("expected_loss"), F.asc("CustomerID")])
+
+
+def customer_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance of still being active and of buying again within
+    the churn period, judged by the customer's own buying rhythm."""
+    path = workspace.path(spark, "tables", "customer_histories", table_path(spark, data_dir, "invoice_lines"))
+    customers = spark.read.parquet(write_stage(rhythm.histories(stages.customer_rfm(spark, data_dir), stages.clean_lines(spark, data_dir)), path))
+    return rhythm.forecast(customers, rhythm.fit_rhythm(customers))

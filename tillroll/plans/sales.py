@@ -6,9 +6,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, baskets, cleaning, sales
+from tillroll import workspace
+from tillroll.operators import approx, baskets, cleaning, periods, returns, sales
 from tillroll.plans import sql, stages
-from tillroll.sources import read_invoice_lines
+from tillroll.sources import latest_stage, read_invoice_lines, table_path, write_stage
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,3 +188,42 @@ PRODUCTS_BOUGHT_TOGETHER_SQL = sql.with_clean(
        FROM pairs, total, products p, products o
        WHERE p.StockCode = stock_code AND o.StockCode = other_code AND 100 * baskets >= n"""
 )
+
+
+def net_revenue_after_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue net of returns: each cancelled line reduces the months in
+    which the goods it gives back were sold, the earliest sold first."""
+    complete = cleaning.complete_lines(read_invoice_lines(spark, data_dir))
+    return returns.net_revenue(stages.clean_lines(spark, data_dir), complete)
+
+
+NET_REVENUE_AFTER_RETURNS_SQL = sql.with_clean(
+    """, moves AS (
+        SELECT CustomerID, StockCode, InvoiceDate, Quantity AS sold, 0 AS back FROM clean_lines WHERE Quantity > 0
+        UNION ALL
+        SELECT CustomerID, StockCode, InvoiceDate, 0, -Quantity FROM complete_lines WHERE starts_with(InvoiceNo, 'C') AND Quantity < 0),
+    balance AS (
+        SELECT CustomerID, StockCode, sum(sold) OVER upto AS sold_upto, sum(back) OVER upto AS back_upto
+        FROM moves WINDOW upto AS (PARTITION BY CustomerID, StockCode ORDER BY InvoiceDate)),
+    settled AS (SELECT CustomerID, StockCode, max(back_upto) + least(0, min(sold_upto - back_upto)) AS units FROM balance GROUP BY ALL),
+    lots AS (
+        SELECT *, coalesce(sum(Quantity) OVER (PARTITION BY CustomerID, StockCode
+                  ORDER BY InvoiceDate, InvoiceNo, UnitPrice, Quantity, Description, Country
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier
+        FROM clean_lines WHERE Quantity > 0),
+    taken AS (SELECT InvoiceDate, UnitPrice, greatest(0, least(Quantity, units - earlier)) AS returned
+              FROM lots JOIN settled USING (CustomerID, StockCode)),
+    by_month AS (SELECT strftime(InvoiceDate, '%Y-%m') AS Month, sum(returned) AS units, sum(returned * UnitPrice) AS amount FROM taken GROUP BY 1),
+    revenue AS (SELECT strftime(InvoiceDate, '%Y-%m') AS Month, sum(Total_amount) AS Revenue FROM clean_lines GROUP BY 1)
+    SELECT Month, CAST(Revenue AS DECIMAL(38,2)) AS Revenue, CAST(coalesce(units, 0) AS BIGINT) AS returned_units,
+           CAST(coalesce(amount, 0) AS DECIMAL(38,2)) AS returned_amount, CAST(Revenue - coalesce(amount, 0) AS DECIMAL(38,2)) AS net_revenue
+    FROM revenue LEFT JOIN by_month USING (Month)"""
+)
+
+
+def customers_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers of every span of months, by country and overall,
+    estimated from stored summaries of each country and day."""
+    path = workspace.path(spark, "tables", "daily_customers", table_path(spark, data_dir, "invoice_lines"))
+    built = latest_stage(spark, path) or write_stage(periods.daily_customers(stages.clean_lines(spark, data_dir)), path)
+    return periods.customers_by_period(spark.read.parquet(built))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duck
-from tillroll.plans import churn, customers, feed, lines, predictions, retention, sales
+from tillroll.plans import churn, customers, deliveries, feed, lines, predictions, retention, sales
 
 CASES = {
     "clean_transactions": (lines.clean_transactions, lines.CLEAN_TRANSACTIONS_SQL),
@@ -37,6 +37,7 @@ CASES = {
     "country_revenue_by_month": (sales.country_revenue_by_month, sales.COUNTRY_REVENUE_BY_MONTH_SQL),
     "top_products_by_month": (sales.top_products_by_month, sales.TOP_PRODUCTS_BY_MONTH_SQL),
     "cancellation_rate_by_month": (sales.cancellation_rate_by_month, sales.CANCELLATION_RATE_BY_MONTH_SQL),
+    "clean_table_refresh": (deliveries.clean_table_refresh, deliveries.CLEAN_TABLE_REFRESH_SQL),
     "net_revenue_after_returns": (sales.net_revenue_after_returns, sales.NET_REVENUE_AFTER_RETURNS_SQL),
     "products_bought_together": (sales.products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "customer_lifetime_value": (retention.customer_lifetime_value, retention.CUSTOMER_LIFETIME_VALUE_SQL),

@@ -219,9 +219,9 @@ def test_merge_is_idempotent_and_grouping_free(spark):
 
     b1 = spark.createDataFrame([rec("a", 1, 1, 1), rec("b", 1, 1, 2)], schemas.FEED_LINES)
     b2 = spark.createDataFrame([rec("a", 2, 5, 9), rec("b", 2, 6, 2)], schemas.FEED_LINES)
-    one_by_one = feed.merge_batch(feed.merge_batch(None, b1), b2)
-    at_once = feed.merge_batch(None, b1.unionByName(b2))
-    again = feed.merge_batch(one_by_one, b2)
+    one_by_one = feed.latest_per_line(feed.latest_per_line(b1).unionByName(b2))
+    at_once = feed.latest_per_line(b1.unionByName(b2))
+    again = feed.latest_per_line(one_by_one.unionByName(b2))
     key = lambda df: sorted(tuple(r) for r in df.collect())
     assert key(one_by_one) == key(at_once) == key(again)
     assert {r.line_id: r.Quantity for r in at_once.collect()} == {"a": 9, "b": 2}

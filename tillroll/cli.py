@@ -17,10 +17,10 @@ import sys
 
 def jobs() -> dict:
     """Every job of the plan modules: functions of (spark, data_dir)."""
-    from tillroll.plans import churn, customers, feed, lines, predictions, retention, sales
+    from tillroll.plans import churn, customers, deliveries, feed, lines, predictions, retention, sales
 
     found = {}
-    for module in (lines, sales, customers, churn, retention, predictions, feed):
+    for module in (lines, sales, customers, churn, retention, predictions, feed, deliveries):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters.values())

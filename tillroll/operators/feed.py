@@ -91,11 +91,5 @@ def latest_per_line(lines: DataFrame) -> DataFrame:
     return latest.select("line_id", *[F.col(f"r.{c}").alias(c) for c in rest])
 
 
-def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge one batch of typed feed lines into a table keyed by line_id."""
-    both = batch if current is None else current.unionByName(batch)
-    return latest_per_line(both)
-
-
 def as_invoice_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_COLUMNS)

@@ -1,10 +1,8 @@
 """Batch jobs over the text feed of new invoice lines.
 
-``feed_ingest`` validates and types records and appends the good ones to a
-typed lines table partitioned by delivery batch. Appends are idempotent per
-batch: a batch's partition is replaced when it is ingested again (dynamic
-partition overwrite), so reruns never double rows. The merged table keeps
-the latest valid record per line_id.
+``feed_ingest`` validates and types the records of new deliveries and appends
+the good ones to a typed lines table. The merged table keeps the latest valid
+record per line_id. Both read only files that they have not taken in yet.
 """
 
 from __future__ import annotations
@@ -13,33 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas, workspace
 from tillroll.operators import cleaning, feed, rfm
-from tillroll.plans import sql, stages
+from tillroll.plans import deliveries, sql
 from tillroll.sources import read_invoice_feed, read_invoice_lines, read_stage, table_path, write_stage
 
 
-def append_batches(df: DataFrame, path: str) -> None:
-    """Append rows partitioned by batch_id, replacing only the batches present.
-
-    Rows are dealt by batch first, so that a batch has a few files, not one for each task.
-    """
-    (
-        df.hint("rebalance", "batch_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and type every feed record; quarantine the invalid ones and
-    append the valid ones to the typed feed lines table."""
-    raw = read_invoice_feed(spark, data_dir)
-    key = table_path(spark, data_dir, "invoice_feed")
-    append_batches(feed.quarantine(raw), workspace.path(spark, "tables", "feed_quarantine", key))
-    lines_path = stages.feed_lines_path(spark, data_dir)
-    append_batches(feed.valid_lines(raw), lines_path)
-    return read_stage(spark, lines_path, schemas.FEED_LINES).select(*schemas.FEED_LINE_COLUMNS)
+    """Validate and type the records of new deliveries; quarantine the invalid
+    ones and append the valid ones to the typed feed lines table."""
+    return deliveries.ingested(spark, data_dir).select(*schemas.FEED_LINE_COLUMNS)
 
 
 FEED_INGEST_SQL = "WITH " + sql.FEED_CHECKED_CTES + " SELECT * FROM feed_valid"
@@ -108,12 +87,10 @@ def feed_upsert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     collapse, corrections replace earlier values (latest arrival wins).
 
     Merging is an associative, idempotent reduction (latest record per
-    line), so merging all pending batches at once gives the table that
+    line), so merging all new deliveries at once gives the table that
     merging them one by one in batch order gives.
     """
-    merged = feed.latest_per_line(feed.valid_lines(read_invoice_feed(spark, data_dir)))
-    path = write_stage(merged, stages.merged_feed_path(spark, data_dir))
-    return read_stage(spark, path, schemas.FEED_LINES).select(*schemas.FEED_LINE_COLUMNS)
+    return deliveries.merged(spark, data_dir).select(*schemas.FEED_LINE_COLUMNS)
 
 
 FEED_UPSERT_LINES_SQL = "WITH " + sql.FEED_CHECKED_CTES + " SELECT * FROM feed_merged"
@@ -123,7 +100,7 @@ def rfm_refresh_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the RFM table over history lines plus the merged feed lines,
     cleaned together, and write it as the refreshed RFM table."""
     history = read_invoice_lines(spark, data_dir)
-    merged = feed.as_invoice_lines(stages.merged_feed_lines(spark, data_dir))
+    merged = feed.as_invoice_lines(deliveries.merged(spark, data_dir))
     union = history.unionByName(merged)
     table = rfm.customer_rfm(cleaning.clean(union))
     path = workspace.path(

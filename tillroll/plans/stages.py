@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas, workspace
 from tillroll.functions import is_cancelled, is_invoice_number, month_text
-from tillroll.operators import cleaning, feed, rfm
+from tillroll.operators import cleaning, rfm
 from tillroll.sources import (
     latest_stage,
     read_clean_lines,
     read_customer_rfm,
-    read_invoice_feed,
     read_invoice_lines,
     read_stage,
     table_path,
@@ -157,20 +156,3 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
     return workspace.path(spark, "models", f"churn_{kind}", _lines_path(spark, data_dir))
-
-
-def feed_lines_path(spark: SparkSession, data_dir: str) -> str:
-    return workspace.path(spark, "tables", "feed_lines", table_path(spark, data_dir, "invoice_feed"))
-
-
-def merged_feed_path(spark: SparkSession, data_dir: str) -> str:
-    return workspace.path(spark, "tables", "feed_merged", table_path(spark, data_dir, "invoice_feed"))
-
-
-def merged_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest valid record per line_id of the feed (stage table, built if absent)."""
-    path = merged_feed_path(spark, data_dir)
-    built = latest_stage(spark, path)
-    if not built:
-        built = write_stage(feed.latest_per_line(feed.valid_lines(read_invoice_feed(spark, data_dir))), path)
-    return read_stage(spark, built, schemas.FEED_LINES)

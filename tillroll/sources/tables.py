@@ -33,15 +33,15 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.{input_format(spark)}"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read one table with an explicit schema (never inferred).
+def read_table(spark: SparkSession, path: str | list[str], schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Read one table, from its folder or from some of its files, with an explicit schema (never inferred).
 
     A text file that doesn't fit the schema fails the job. In CSV an empty
     value is missing and a quoted empty one is empty text.
     """
     reader = spark.read.schema(schema)
     if fmt == "parquet":
-        return reader.parquet(path)
+        return reader.parquet(*([path] if isinstance(path, str) else path))
     if fmt == "csv":
         return reader.options(multiLine=True, mode="FAILFAST", nullValue=_MISSING, **_CSV).csv(path)
     if fmt == "json":

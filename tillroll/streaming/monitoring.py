@@ -1,15 +1,16 @@
 """Per-batch monitoring of the feed stream.
 
 Each micro-batch computes, for the delivery batches it contains, the record,
-invalid and late counts and the largest delay, and appends them. A delivery
-batch lands as its own file(s) and a file is never split across micro-batches,
-so provided a batch lands as one file its row is complete when written and
-never changes; re-running an epoch rewrites only that epoch's rows.
+invalid and late counts and the largest delay, and appends them. A batch whose
+files fall into several micro-batches has a row from each; reading adds them up.
+Re-running an epoch rewrites only that epoch's rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.operators import feed
 from tillroll.streaming.io import epoch_writer, read_epochs
@@ -27,6 +28,7 @@ def start_batch_quality(source: DataFrame, out_dir: str, checkpoint: str, **trig
 
 
 def batch_quality(spark: SparkSession, out_dir: str) -> DataFrame:
-    from pyspark.sql.types import StructType
-
-    return read_epochs(spark, out_dir, StructType.fromDDL(QUALITY_SCHEMA)).drop("epoch")
+    """One row per delivery batch."""
+    rows = read_epochs(spark, out_dir, StructType.fromDDL(QUALITY_SCHEMA))
+    sums = (F.sum(c).alias(c) for c in ("records", "invalid", "late"))
+    return rows.groupBy("batch_id").agg(*sums, F.max("max_lag_seconds").alias("max_lag_seconds"))

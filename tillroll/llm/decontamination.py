@@ -33,7 +33,7 @@ WINDOW = 13
 #: Places by which each word of a proximity match may be off.
 SLACK = 2
 #: Bytes of text in a segment; a longer text is a segment of its own.
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 #: Words of test items looked up in one pass over the index; more items take more passes.
 PASS_WORDS = 2_000_000
 

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in slices of about so many bytes, which bounds memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Spans over this length are hashed one by one.
 LONG_SPAN = 4096
 

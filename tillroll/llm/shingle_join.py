@@ -117,8 +117,34 @@ def meeting_keys(shingles: np.ndarray, percent: int, limits: np.ndarray, common:
     return np.concatenate(out)
 
 
+def first_meetings(keys: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Each key at the first of the given rows that has it, and for every row the earlier rows that hold its other keys."""
+    if not keys:
+        return [], []
+    flat = np.concatenate(keys)
+    rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+    _, first, same = np.unique(flat, return_index=True, return_inverse=True)
+    new = np.zeros(len(flat), bool)
+    new[first] = True
+    meets = np.unique(rows[~new] * len(keys) + rows[first[same[~new]]])
+    later, earlier = np.divmod(meets, len(keys))
+    apart = later != earlier
+    edges = np.arange(1, len(keys))
+    return np.split(flat[new], np.searchsorted(rows[new], edges)), np.split(earlier[apart], np.searchsorted(later[apart], edges))
+
+
+def _lists(values: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *values])))
+
+
 def sketched(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
-    """Per text: id, ``n_shingles``, ``class`` of its set (null if empty) and the class's meeting keys."""
+    """Per text: id, ``n_shingles``, ``class`` of its set (null if empty) and how the class meets others.
+
+    ``keys`` are meeting keys and ``near`` classes of the same batch of rows that
+    have one of its other keys. A key thus leaves a batch once, however many
+    texts of the batch have it.
+    """
     limits = band_limits(percent)
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, id_col, text_col, width))
 
@@ -130,18 +156,18 @@ def sketched(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
                 own = int(mixed(s).sum(dtype=np.uint64) ^ np.uint64(len(s))) - (1 << 63) if len(s) else None
                 sizes.append(len(s))
                 classes.append(own)
-                keys.append(meeting_keys(s, percent, limits, shared.value).view(np.int64) if own is not None and own not in seen else np.zeros(0, np.int64))
+                keys.append(meeting_keys(s, percent, limits, shared.value) if own is not None and own not in seen else np.zeros(0, np.uint64))
                 if len(seen) < 1_000_000:
                     seen.add(own)
-            offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-            flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
+            keys, earlier = first_meetings(keys)
+            near = [np.array([classes[i] for i in rows], np.int64) for rows in earlier]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-                ["id", "n_shingles", "class", "keys"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), _lists([k.view(np.int64) for k in keys]), _lists(near)],
+                ["id", "n_shingles", "class", "keys", "near"],
             )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, n_shingles bigint, class bigint, keys array<bigint>")
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, n_shingles bigint, class bigint, keys array<bigint>, near array<bigint>")
 
 
 def linked_in_tile(sets: list[np.ndarray], percent: int, sides: np.ndarray | None = None) -> np.ndarray:
@@ -265,17 +291,17 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     meets = sets.select("class", F.explode("keys").alias("key")).repartition("key")
     leaders = meets.groupBy("key").agg(F.min("class").alias("b"), F.max("class").alias("last")).where("b <> last").drop("last")
-    near = components(meets.join(leaders.hint("shuffle_hash"), "key").select(F.col("class").alias("a"), "b").where("a <> b"))
-
+    apart = meets.join(leaders.hint("shuffle_hash"), "key").select(F.col("class").alias("a"), "b")
+    near = components(apart.unionByName(sets.select(F.col("class").alias("a"), F.explode("near").alias("b"))))
     near = held(near.select(F.col("node").alias("class"), F.col("root").alias("cluster")))
-    members = join_counted(sets.drop("keys"), near, ["class"]).groupBy("class", "cluster").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
+    members = join_counted(sets.drop("keys", "near"), near, ["class"]).groupBy("class", "cluster").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
     linked = components(_links(docs, held(_tiles(held(members), percent)), id_col, text_col, width, percent))
 
     classes = sets.where("class is not null").groupBy("class").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
     classes = held(join_counted(classes, held(linked.withColumnRenamed("node", "class")), ["class"], "left").where("copies > 1 or root is not null"))
     roots = classes.where("root is not null").groupBy("root").agg(F.min("least").alias("lowest"))
     components_of = held(classes.join(roots, "root", "left").select("class", F.coalesce("lowest", "least").alias("component_id")))
-    return join_counted(sets.drop("keys"), components_of, ["class"], "left").select(
+    return join_counted(sets.drop("keys", "near"), components_of, ["class"], "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
 

@@ -57,6 +57,7 @@ CASES = {
     "monthly_cohort_retention": (customers.monthly_cohort_retention, customers.MONTHLY_COHORT_RETENTION_SQL),
     "repeat_purchase_intervals": (customers.repeat_purchase_intervals, customers.REPEAT_PURCHASE_INTERVALS_SQL),
     "segment_migration": (customers.segment_migration, customers.SEGMENT_MIGRATION_SQL),
+    "churn_request_drift": (customers.churn_request_drift, customers.CHURN_REQUEST_DRIFT_SQL),
     "churn_rate_by_country": (churn.churn_rate_by_country, churn.CHURN_RATE_BY_COUNTRY_SQL),
     "feed_replay_dedup": (feed.feed_replay_dedup, feed.FEED_REPLAY_DEDUP_SQL),
     "feed_ingest": (feed.feed_ingest, feed.FEED_INGEST_SQL),

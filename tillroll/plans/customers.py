@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators import approx, cohorts, migration, rfm
+from tillroll.operators import approx, cohorts, drift, groups, migration, rfm
 from tillroll.plans import sql, stages
-from tillroll.sources import read_stage
+from tillroll.sources import read_churn_requests, read_stage
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,3 +209,41 @@ SEGMENT_MIGRATION_SQL = sql.with_clean(
               from_score, to_score, count(*) AS customers
        FROM moved GROUP BY from_m, from_score, to_score"""
 )
+
+
+def customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers in four groups of similar buying behaviour, the group of the highest spenders first."""
+    return groups.customer_groups(stages.customer_rfm(spark, data_dir))
+
+
+def churn_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the profiles sent in for churn scoring differ from the customers of the RFM table."""
+    return drift.request_drift(read_churn_requests(spark, data_dir), stages.customer_rfm(spark, data_dir))
+
+
+CHURN_REQUEST_DRIFT_SQL = sql.with_rfm(
+    """, customers AS (
+         SELECT unnest([{'feature': 'Recency', 'v': Recency::DOUBLE}, {'feature': 'Frequency', 'v': frequency_lines::DOUBLE},
+                        {'feature': 'Monetary', 'v': Monetary::DOUBLE}], recursive := true) FROM customer_rfm),
+       sent AS (
+         SELECT unnest([{'feature': 'Recency', 'v': Recency}, {'feature': 'Frequency', 'v': Frequency},
+                        {'feature': 'Monetary', 'v': Monetary}], recursive := true) FROM churn_requests),
+       cuts AS (
+         SELECT feature, min(v) AS low, max(v) AS high,
+                list_distinct(quantile_cont(v, [0.125, 0.25, 0.375, 0.5, 0.625, 0.75, 0.875])) AS edges
+         FROM customers GROUP BY feature),
+       valid AS (SELECT * FROM sent WHERE v IS NOT NULL AND NOT isnan(v)),
+       binned AS (
+         SELECT 'p' AS side, feature, len(list_filter(edges, lambda e: v > e)) AS bin FROM valid JOIN cuts USING (feature)
+         UNION ALL SELECT 'c', feature, len(list_filter(edges, lambda e: v > e)) FROM customers JOIN cuts USING (feature)),
+       bins AS (SELECT feature, unnest(range(len(edges) + 1)) AS bin FROM cuts),
+       shares AS (
+         SELECT feature, bin,
+                greatest(0.0001, count(*) FILTER (side = 'p') / sum(count(*) FILTER (side = 'p')) OVER (PARTITION BY feature)) AS p,
+                greatest(0.0001, count(*) FILTER (side = 'c') / sum(count(*) FILTER (side = 'c')) OVER (PARTITION BY feature)) AS c
+         FROM bins LEFT JOIN binned USING (feature, bin) GROUP BY feature, bin)
+       SELECT feature, (SELECT count(*) FROM sent s WHERE s.feature = cuts.feature AND (v IS NULL OR isnan(v))) AS missing,
+              (SELECT count(*) FROM valid s WHERE s.feature = cuts.feature AND (v < low OR v > high)) AS outside,
+              (SELECT sum((p - c) * ln(p / c)) FROM shares s WHERE s.feature = cuts.feature) AS drift
+       FROM cuts"""
+)

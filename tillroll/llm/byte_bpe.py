@@ -119,15 +119,14 @@ class PrefixTokens:
         return out[::-1]
 
 
-@lru_cache(2)
 def vocabulary(lines: bytes) -> Vocabulary:
     """Of a rank file: a line with a token in base 64 and its rank for each token."""
     pairs = (line.split() for line in lines.splitlines() if line.strip())
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
-@lru_cache(2)
 def _encoder(lines: bytes) -> PieceEncoder:
+    """An encoder for one task: what it remembers goes with it, for workers live on between tasks."""
     words = vocabulary(lines)
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import held, join_counted
-from tillroll.llm.graphs import components
+from tillroll.operators.graphs import components
 from tillroll.llm.spans import BLANK, LOWER, mixed, slices, span_keys, window_keys, words
 
 #: Ratio of the largest to the smallest set size of a band.

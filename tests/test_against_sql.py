@@ -41,6 +41,7 @@ CASES = {
     "net_revenue_after_returns": (sales.net_revenue_after_returns, sales.NET_REVENUE_AFTER_RETURNS_SQL),
     "products_bought_together": (sales.products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "customer_lifetime_value": (retention.customer_lifetime_value, retention.CUSTOMER_LIFETIME_VALUE_SQL),
+    "churn_warning_signs": (retention.churn_warning_signs, retention.CHURN_WARNING_SIGNS_SQL),
     "customer_rfm": (customers.customer_rfm, customers.CUSTOMER_RFM_SQL),
     "rfm_table_roundtrip": (customers.rfm_table_roundtrip, customers.RFM_TABLE_ROUNDTRIP_SQL),
     "rfm_snapshot": (customers.rfm_snapshot, customers.RFM_SNAPSHOT_SQL),

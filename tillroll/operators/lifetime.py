@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import elapsed_days
@@ -34,6 +34,12 @@ def projected_spend(customers: DataFrame, clean: DataFrame, horizon: int = CHURN
     return base.withColumn("cycle_days", cycle).withColumn("projected_spend", spend)
 
 
+def cutoff_time(clean: DataFrame, days: int = CHURN_DAYS) -> Column:
+    """The time ``days`` before the latest purchase, as a literal, so that it reaches the scans."""
+    latest = clean.agg((F.max("InvoiceDate") - F.expr(f"INTERVAL '{days}' DAY")).cast("string")).first()[0]
+    return F.lit(latest).cast("timestamp_ntz")
+
+
 def before_cutoff(clean: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     """Customers as they stood ``days`` before the latest purchase, and whether they bought nothing since.
 
@@ -41,8 +47,7 @@ def before_cutoff(clean: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     alone; ``Churned`` is 1 for customers without a later line. Who first bought
     after the cutoff has no row.
     """
-    latest = clean.agg((F.max("InvoiceDate") - F.expr(f"INTERVAL '{days}' DAY")).cast("string")).first()[0]
-    cutoff = F.lit(latest).cast("timestamp_ntz")  # a literal, so that it reaches the scans
+    cutoff = cutoff_time(clean, days)
     back = clean.where(F.col("InvoiceDate") > cutoff).select("CustomerID").distinct().withColumn("back", F.lit(True))
     history = rfm.customer_rfm(clean.where(F.col("InvoiceDate") <= cutoff))
     return history.join(back, "CustomerID", "left").select(

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import workspace
-from tillroll.operators import churn, lifetime, metrics, rhythm
+from tillroll.operators import churn, cleaning, lifetime, metrics, rhythm, warning_signs
 from tillroll.operators.sequences import numbered
 from tillroll.plans import sql, stages
 from tillroll.plans.churn import save_model, weighted_train
-from tillroll.sources import latest_stage, table_path, write_stage
+from tillroll.sources import latest_stage, read_invoice_lines, table_path, write_stage
 
 
 def churn_forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +90,36 @@ def customer_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     path = workspace.path(spark, "tables", "customer_histories", table_path(spark, data_dir, "invoice_lines"))
     customers = spark.read.parquet(write_stage(rhythm.histories(stages.customer_rfm(spark, data_dir), stages.clean_lines(spark, data_dir)), path))
     return rhythm.forecast(customers, rhythm.fit_rhythm(customers))
+
+
+def churn_warning_signs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buying patterns ranked by how well each tells customers who bought nothing
+    in the last 180 days from the others, measured before that time."""
+    complete = cleaning.complete_lines(read_invoice_lines(spark, data_dir))
+    return warning_signs.ranked_signs(warning_signs.customer_signs(stages.clean_lines(spark, data_dir), complete))
+
+
+CHURN_WARNING_SIGNS_SQL = sql.with_clean(
+    """, cut AS (SELECT max(InvoiceDate) - INTERVAL 180 DAY AS t FROM clean_lines),
+       history AS (SELECT clean_lines.*, t FROM clean_lines, cut WHERE InvoiceDate <= t),
+       cancelled AS (SELECT CustomerID, count(DISTINCT InvoiceNo) AS n FROM complete_lines, cut
+                     WHERE starts_with(InvoiceNo, 'C') AND InvoiceDate <= t GROUP BY 1),
+       customers AS (
+        SELECT CustomerID, CustomerID NOT IN (SELECT CustomerID FROM clean_lines, cut WHERE InvoiceDate > t) AS churned,
+               date_sub('day', max(InvoiceDate), (SELECT max(InvoiceDate) + INTERVAL 1 DAY FROM history))::DOUBLE AS Recency,
+               count(*)::DOUBLE AS frequency_lines, count(DISTINCT InvoiceNo)::DOUBLE AS frequency_invoices,
+               sum(Total_amount)::DOUBLE AS Monetary, count(DISTINCT StockCode)::DOUBLE AS products,
+               date_sub('day', min(InvoiceDate), max(InvoiceDate))::DOUBLE AS active_days,
+               (count(DISTINCT InvoiceNo) FILTER (WHERE InvoiceDate > t - INTERVAL 90 DAY))::DOUBLE AS recent_invoices,
+               coalesce(any_value(n), 0)::DOUBLE AS cancellations
+        FROM history LEFT JOIN cancelled USING (CustomerID) GROUP BY 1),
+       signs AS (UNPIVOT customers ON COLUMNS(* EXCLUDE (CustomerID, churned)) INTO NAME sign VALUE v),
+       placed AS (SELECT *, rank() OVER (PARTITION BY sign ORDER BY v) + (count(*) OVER (PARTITION BY sign, v) - 1) / 2 AS place FROM signs),
+       sides AS (SELECT sign, avg(v) FILTER (WHERE churned) AS mean_churned, avg(v) FILTER (WHERE NOT churned) AS mean_active,
+                        sum(place) FILTER (WHERE churned) AS places, count(*) FILTER (WHERE churned) AS p, count(*) FILTER (WHERE NOT churned) AS q
+                 FROM placed GROUP BY 1),
+       judged AS (SELECT *, places - p * (p + 1) / 2 AS wins FROM sides)
+       SELECT CAST(row_number() OVER (ORDER BY abs(wins - p * q / 2) DESC NULLS LAST, sign) AS INTEGER) AS rank, sign,
+              mean_churned, mean_active, CASE WHEN p * q > 0 THEN wins / (p * q) END AS auc
+       FROM judged"""
+)

@@ -5,9 +5,10 @@ approximate."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import workspace
-from tillroll.operators import approx, baskets, cleaning, periods, returns, sales
+from tillroll.operators import approx, baskets, cleaning, lifetime, outlook, periods, recommend, returns, sales, spellings
 from tillroll.plans import sql, stages
 from tillroll.sources import latest_stage, read_invoice_lines, table_path, write_stage
 
@@ -227,3 +228,27 @@ def customers_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
     path = workspace.path(spark, "tables", "daily_customers", table_path(spark, data_dir, "invoice_lines"))
     built = latest_stage(spark, path) or write_stage(periods.daily_customers(stages.clean_lines(spark, data_dir)), path)
     return periods.customers_by_period(spark.read.parquet(built))
+
+
+def product_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every description of a product with the most frequent spelling of it, so
+    that sales can be counted as one product. Cancelled lines count too."""
+    return spellings.product_texts(cleaning.drop_duplicates(read_invoice_lines(spark, data_dir)))
+
+
+def product_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue of each product beside the revenue expected from earlier
+    months, the coming month included; months far off are marked."""
+    return outlook.product_forecast(stages.clean_lines(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products that each customer has not bought yet, best first.
+
+    Basis "all" learns from all lines; basis "past" only from those up to 180
+    days before the latest one, so that it can be held against what followed.
+    """
+    clean = stages.clean_lines(spark, data_dir)
+    past = clean.where(F.col("InvoiceDate") <= lifetime.cutoff_time(clean))
+    found = [recommend.recommendations(lines).select(F.lit(basis).alias("basis"), "*") for basis, lines in (("all", clean), ("past", past))]
+    return found[0].unionByName(found[1])

@@ -368,3 +368,13 @@ def test_grouped_selection_matches_sorting_per_group(spark):
             assert f.value == ordered[k - 1]
             assert f.below == sum(1 for x in ordered if x < f.value)
             assert f.ties == ordered.count(f.value)
+
+
+def test_frequent_rows_are_merged_where_they_are_read_and_none_is_lost(spark):
+    from pyspark.sql import functions as F
+
+    rows = spark.range(6000).select(F.when(F.col("id") < 2000, 0).otherwise(F.col("id")).alias("a"), F.when(F.col("id") % 2 == 0, "x").alias("b"))
+    found = cleaning.counted_together(rows, 6000, ["a"], frequent=500)
+    assert found.where("a = 0").count() == 2
+    expected = rows.groupBy("a", "b").count()
+    assert found.groupBy("a", "b").agg(F.sum("copies")).exceptAll(expected).isEmpty() and found.agg(F.sum("copies")).first()[0] == 6000

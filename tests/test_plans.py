@@ -67,3 +67,12 @@ def test_clean_write_rebalances_only_with_adaptive_execution(spark, sf001, scrat
         spark.conf.unset("spark.sql.adaptive.enabled")
     adaptive = stages.write_clean_table(clean, f"{scratch}/aqe")
     assert spark.read.parquet(plain).count() == spark.read.parquet(adaptive).count() == clean.count()
+
+
+def test_lines_are_shuffled_once_and_unmerged_into_the_order_of_their_time(spark, sf001, plan):
+    from pyspark.sql import functions as F
+
+    raw = read_invoice_lines(spark, sf001)
+    text = plan(cleaning.clean(cleaning.counted_together(raw, raw.count()), F.lit("x")))
+    assert text.count("Exchange") == 1 and "Exchange rangepartitioning(InvoiceDate" in text
+    assert "Aggregate" not in text[text.index("Exchange") :]  # tasks that read lines hold none of them

@@ -9,12 +9,22 @@ description can become a copy of another row once filled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import is_cancelled, is_invoice_number, line_amount
 from tillroll.schemas import LINE_COLUMNS
 
+#: Columns that cleaning doesn't change, time first.
+TIME_ORDER = ("InvoiceDate", "InvoiceNo", "StockCode", "Quantity", "UnitPrice", "CustomerID", "Country")
+#: Rows that a task puts together, about, and the least for which another task is worth while.
+TASK_ROWS, LEAST_ROWS = 500_000, 50_000
+#: A row with so many copies is merged before a shuffle; so many of them are expected in the sample that finds
+#: it, and so many different rows are treated like that at most. The numbers don't change any result.
+FREQUENT_COPIES, SAMPLED_COPIES, MOST_FREQUENT = 1_000_000, 100, 1000
+
 
 def most_frequent(df: DataFrame, column: str) -> DataFrame:
     """One-row frame with the most frequent non-null value of ``column``.
@@ -55,6 +65,34 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def counted_together(df: DataFrame, rows: int, order: Sequence[str] = TIME_ORDER, frequent: int = FREQUENT_COPIES) -> DataFrame:
+    """``df``, which has so many rows, with a column ``copies``, in partitions that follow ``order``.
+
+    Equal rows share a partition, so that de-duplicating or summing them needs no
+    other shuffle. By default partitions also hold few months and can be written
+    by month as they are. Unlike a map-side merge this takes no memory in the
+    tasks that read the rows, of which well-compressed files give a task very
+    many. Only rows with ``frequent`` copies or more, found in a sample, are merged
+    where they are read, so that they don't meet in one task; all others have
+    ``copies`` 1.
+    """
+    counted = df.withColumn("copies", F.lit(1).cast("long"))
+    if rows >= frequent:
+        key = F.xxhash64(*df.columns)
+        drawn = df.sample(min(1.0, SAMPLED_COPIES / frequent), seed=7).groupBy(key.alias("key")).count()
+        found = drawn.where(F.col("count") >= SAMPLED_COPIES // 2).orderBy(F.desc("count"), "key").limit(MOST_FREQUENT).collect()
+        if found:
+            often = key.isin([r["key"] for r in found])
+            counted = counted.where(~often).unionByName(df.where(often).groupBy(*df.columns).agg(F.count("*").alias("copies")))
+    return in_order(counted, rows, order)
+
+
+def in_order(df: DataFrame, rows: int, order: Sequence[str] = TIME_ORDER) -> DataFrame:
+    """``df``, which has so many rows, in partitions of bounded size that follow ``order``."""
+    parts = max(rows // TASK_ROWS, min(df.sparkSession.sparkContext.defaultParallelism, rows // LEAST_ROWS)) + 1
+    return df.repartitionByRange(parts, *order)
+
+
 def drop_nulls(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Drop rows with a null in any of ``columns`` (default: all).
 

@@ -42,18 +42,19 @@ def clean_report_path(spark: SparkSession, data_dir: str) -> str:
     return workspace.path(spark, "tables", "clean_report", _lines_path(spark, data_dir))
 
 
-def write_clean_table(clean: DataFrame, path: str) -> str:
+def write_clean_table(clean: DataFrame, path: str, ordered: bool = False) -> str:
     """Write clean lines partitioned by Month (yyyy-MM) as a new version; returns its folder.
 
     Without care every task writes one small file per month it holds
-    (tasks x months files). A rebalance on Month lets adaptive execution cut
-    the output into files of the advisory size, splitting large months and
-    merging small ones, so the table has few, evenly sized files.
+    (tasks x months files). Partitions ``ordered`` by time hold few months and
+    are written as they are. Otherwise a rebalance on Month lets adaptive
+    execution cut the output into files of the advisory size, splitting large
+    months and merging small ones, so the table has few, evenly sized files.
     """
     monthly = clean.withColumn("Month", month_text("InvoiceDate"))
     # Only adaptive execution splits large months; without it a rebalance
     # would send each month to one task, so keep the tasks' own files then.
-    if clean.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+    if not ordered and clean.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
         monthly = monthly.hint("rebalance", "Month")
     return write_stage(monthly, path, ["Month"])
 
@@ -108,12 +109,15 @@ def build_clean_table(spark: SparkSession, data_dir: str, raw: DataFrame | None
     rows and the before/after report. Returns the clean table's path.
 
     The raw profile (counts and the description mode) is one pass; the clean
-    write and the set-aside pass share the mode as a literal.
+    write and the set-aside pass share the mode as a literal. The lines are
+    shuffled once, into the order of their time: copies meet and months stay
+    together.
     """
     raw = (raw if raw is not None else read_invoice_lines(spark, data_dir)).select(*schemas.LINE_COLUMNS)
     before = raw_profile(raw)
     mode = F.lit(before["__mode"]).cast("string")
-    path = write_clean_table(cleaning.clean(raw, mode), clean_table_path(spark, data_dir))
+    ordered = cleaning.counted_together(raw, before["__rows"])
+    path = write_clean_table(cleaning.clean(ordered, mode), clean_table_path(spark, data_dir), ordered=True)
     write_stage(set_aside(raw, mode), clean_quarantine_path(spark, data_dir))
     stored = read_clean_table(spark, path).select(*schemas.CLEAN_COLUMNS)
     after = stored.agg(

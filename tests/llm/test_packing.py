@@ -64,3 +64,11 @@ def test_islands_beat_best_fit(spark, monkeypatch):
     rows = packing.pack(items, 1000).join(items, "item").collect()
     assert len(rows) == len(sizes)
     assert_gapless([(r.sequence, r.offset, r.size) for r in rows], 1000)
+
+
+def test_islands_exchange_solutions_without_a_join(spark, capsys):
+    pieces = spark.range(300).selectExpr("id AS item", "CAST(30 + id * 37 % 60 AS INT) AS size", "id % 2 AS block")
+    found = packing._evolved(pieces, 100)
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert found.select("item").distinct().count() == found.count() == 300

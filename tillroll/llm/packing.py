@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.window import Window
 
 from tillroll.llm.frames import held, join_counted
 from tillroll.llm.pieces import PieceEncoder, gather
@@ -137,18 +138,21 @@ def _evolved(pieces: DataFrame, capacity: int) -> DataFrame:
         return pa.table(columns | {"sequence": sequence, "offset": offset, "emptiest": sequence == emptiest} | counts)
 
     unknown = F.lit(None).cast("int")
-    rows = pieces.withColumns({"island": F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))), "own": unknown, "guest": unknown})
+    islands = F.sequence(F.lit(0), F.lit(ISLANDS - 1))
+    rows = pieces.withColumns({"island": F.explode(islands), "own": unknown, "guest": unknown})
+    block = Window.partitionBy("block")  # of bounded size
     done = []
     for epoch in range(EPOCHS):
-        found = held(rows.groupBy("block", "island").applyInArrow(run, schema))
-        solved = found.groupBy("block").agg(F.min(F.struct("sequences", "island")).alias("best"), F.min("least").alias("least"))
-        solved = held(solved.select("block", F.col("best.island").alias("island"), ((F.col("best.sequences") <= F.col("least")) | F.lit(epoch == EPOCHS - 1)).alias("ends")))
-        done.append(join_counted(found, solved.where("ends"), ["block", "island"]))
-        if solved.where("not ends").isEmpty():
+        found = rows.groupBy("block", "island").applyInArrow(run, schema)
+        ends = (F.col("best.sequences") <= F.min("least").over(block)) | F.lit(epoch == EPOCHS - 1)
+        judged = held(found.withColumn("best", F.min(F.struct("sequences", "island")).over(block)).withColumn("ends", ends))
+        done.append(judged.where("ends and island = best.island"))
+        if judged.where("not ends").isEmpty():
             break
-        own = join_counted(found, solved.where("not ends").select("block"), ["block"]).select("block", "island", "item", "size", F.col("sequence").alias("own"))
-        guest = own.select("block", F.pmod(F.col("island") + 1, F.lit(ISLANDS)).alias("island"), "item", F.col("own").alias("guest"))
-        rows = own.join(guest, ["block", "island", "item"])
+        places = F.map_from_entries(F.collect_list(F.struct("island", "sequence"))).alias("places")
+        left = judged.where("not ends").groupBy("block", "item", "size").agg(places)
+        own, guest = F.col("places")[F.col("island")], F.col("places")[F.pmod(F.col("island") - 1, F.lit(ISLANDS))]
+        rows = left.withColumn("island", F.explode(islands)).select("block", "island", "item", "size", own.alias("own"), guest.alias("guest"))
     return reduce(DataFrame.unionByName, done).select("item", "size", "block", "sequence", "offset", "emptiest")
 
 

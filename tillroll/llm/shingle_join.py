@@ -30,9 +30,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import held, join_counted
+from tillroll.llm.frames import held, join_counted, join_filtered
 from tillroll.llm.spans import BLANK, LOWER, mixed, slices, span_keys, window_keys, words
 from tillroll.operators.graphs import components
+from tillroll.workspace import kept
 
 #: Ratio of the largest to the smallest set size of a band.
 BAND = 1.5
@@ -267,7 +268,7 @@ def _links(docs: DataFrame, members: DataFrame, id_col: str, text_col: str, widt
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return (
-        join_counted(texts, members, ["id"])
+        join_filtered(texts, members, ["id"])
         .select("text", "class", "cluster", "tiles")
         .mapInArrow(load, "class bigint, cluster bigint, tiles array<struct<tile: bigint, side: int>>, shingles binary")
         .select("class", "cluster", "shingles", F.inline("tiles"))
@@ -287,11 +288,11 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows link like copies. A row without id has a null component unless a copy
     of it has an id; an empty table gives an empty result.
     """
-    sets = held(sketched(docs, id_col, text_col, width, percent))
+    sets = kept(sketched(docs, id_col, text_col, width, percent))
 
-    meets = sets.select("class", F.explode("keys").alias("key")).repartition("key")
-    leaders = meets.groupBy("key").agg(F.min("class").alias("b"), F.max("class").alias("last")).where("b <> last").drop("last")
-    apart = meets.join(leaders.hint("shuffle_hash"), "key").select(F.col("class").alias("a"), "b")
+    meets = sets.select("class", F.explode("keys").alias("key"))
+    leaders = meets.repartition("key").groupBy("key").agg(F.min("class").alias("b"), F.max("class").alias("last")).where("b <> last").drop("last")
+    apart = join_filtered(meets, held(leaders), ["key"]).select(F.col("class").alias("a"), "b")  # most keys have one class and stay where they are
     near = components(apart.unionByName(sets.select(F.col("class").alias("a"), F.explode("near").alias("b"))))
     near = held(near.select(F.col("node").alias("class"), F.col("root").alias("cluster")))
     members = join_counted(sets.drop("keys", "near"), near, ["class"]).groupBy("class", "cluster").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
@@ -321,8 +322,8 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     others = held(found.where("component_id <> own").select("own").distinct())
     repeated = held(found.where("own.id is not null or n_shingles > 0").groupBy("own").count().where("count > 1").select("own"))
     rows = keyed.select("doc", "own")
-    kept = join_counted(rows, others, ["own"], "left_anti")
+    left = join_filtered(rows, others, ["own"], "left_anti")
     if not repeated.isEmpty():
-        single = join_counted(kept, repeated, ["own"], "left_anti")
-        kept = single.unionByName(join_counted(kept, repeated, ["own"], "left_semi").dropDuplicates(["own"]))
-    return kept.select("doc.*")
+        single = join_filtered(left, repeated, ["own"], "left_anti")
+        left = single.unionByName(join_filtered(left, repeated, ["own"], "left_semi").dropDuplicates(["own"]))
+    return left.select("doc.*")

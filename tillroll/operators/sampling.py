@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators import cleaning
+from tillroll.workspace import kept
+
 COPY = "__copy"
 #: Copies of one row numbered by one task; a more frequent row is numbered in blocks by several.
 BLOCK = 1_000_000
@@ -18,10 +21,11 @@ BLOCK = 1_000_000
 def with_copy_numbers(df: DataFrame) -> DataFrame:
     """``df`` with the number of each copy among equal rows.
 
-    Equal rows are first counted, map-side too, so that a row that makes up much
-    of the table doesn't meet in one task.
+    Equal rows are first counted, very frequent ones where they are read, so that
+    a row that makes up much of the table doesn't meet in one task.
     """
-    groups = df.groupBy(*df.columns).agg(F.count("*").alias("__n"))
+    together = cleaning.counted_together(df, df.count(), df.columns)
+    groups = together.groupBy(*df.columns).agg(F.sum("copies").alias("__n"))
     few = groups.where(F.col("__n") <= BLOCK).withColumn("__block", F.lit(0).cast("long"))
     many = groups.where(F.col("__n") > BLOCK).select("*", F.explode(F.expr(f"sequence(0L, (__n - 1) div {BLOCK})")).alias("__block"))
     blocks = few.unionByName(many.repartition("__block"))
@@ -39,25 +43,23 @@ def bernoulli(numbered: DataFrame, fraction: float, seed: int) -> DataFrame:
     return numbered.where(_uniform(numbered, seed) < F.lit(fraction)).drop(COPY)
 
 
-def exactly_n(numbered: DataFrame, n: int, seed: int) -> DataFrame:
+def exactly_n(numbered: DataFrame, n: int, seed: int, total: int | None = None) -> DataFrame:
     """Exactly ``n`` rows without replacement, each row with the same chance.
 
-    The n rows with the smallest numbers are drawn. Rather than sort the
-    whole table, one pass counts the rows under each threshold 2^-k
-    (k = 0..60); the smallest threshold holding at least n rows keeps fewer
-    than 2n candidates, and only those are ordered. Fails if n exceeds the
-    rows.
+    The n rows with the smallest numbers are drawn. As these numbers are uniform,
+    a threshold somewhat over n in ``total``, the number of rows, nearly always
+    holds enough of them, and only those below it are kept and ordered; else it is
+    doubled. The whole table is thus numbered once. Fails if n exceeds the rows.
     """
-    keyed = numbered.withColumn("__u", _uniform(numbered, seed))
-    thresholds = [2.0**-k for k in range(61)]
-    counts = keyed.agg(
-        F.count("*").alias("total"),
-        *[F.count_if(F.col("__u") < F.lit(t)).alias(f"c{k}") for k, t in enumerate(thresholds)],
-    ).first()
-    if n > counts["total"]:
-        raise ValueError(f"cannot draw {n} rows without replacement from {counts['total']}")
+    total = numbered.count() if total is None else total
+    if n > total:
+        raise ValueError(f"cannot draw {n} rows without replacement from {total}")
     if n == 0:
         return numbered.drop(COPY).limit(0)
-    k = max(k for k in range(len(thresholds)) if counts[f"c{k}"] >= n)
-    candidates = keyed.where(F.col("__u") < F.lit(thresholds[k]))
-    return candidates.orderBy("__u", *numbered.columns).limit(n).drop("__u", COPY)
+    keyed = numbered.withColumn("__u", _uniform(numbered, seed))
+    threshold = (n + 10 * n**0.5 + 10) / total
+    while True:
+        candidates = kept(keyed.where(F.col("__u") < F.lit(threshold)))
+        if threshold >= 1 or candidates.count() >= n:
+            return candidates.orderBy("__u", *numbered.columns).limit(n).drop("__u", COPY)
+        threshold *= 2

@@ -159,7 +159,8 @@ LIMIT 5
 def sample_lines(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 43) -> DataFrame:
     """Exactly n raw lines drawn without replacement, seeded, independent of
     partitioning; fails when n exceeds the rows."""
-    return sampling.exactly_n(sampling.with_copy_numbers(read_invoice_lines(spark, data_dir)), n, seed)
+    raw = read_invoice_lines(spark, data_dir)
+    return sampling.exactly_n(sampling.with_copy_numbers(raw), n, seed, raw.count())
 
 
 def sample_fraction_lines(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 43) -> DataFrame:

@@ -19,7 +19,7 @@ from tillroll.functions import is_cancelled, is_invoice_number, month_text
 from tillroll.operators import cleaning
 from tillroll.schemas import FEED_LINE_COLUMNS, LINE_COLUMNS
 from tillroll.sources.parts import PartedTables
-from tillroll.workspace import checkpoint_dir
+from tillroll.workspace import kept
 
 COUNTED_LINES = StructType([*schemas.INVOICE_LINES.fields, StructField("copies", LongType())])
 DESCRIPTIONS = StructType([StructField("Description", StringType()), StructField("copies", LongType())])
@@ -41,13 +41,12 @@ def merge_lines(tables: PartedTables, delivery: DataFrame) -> DataFrame:
     Returns the changes to the invoice lines: their columns and ``copies``, 1 for new
     values and -1 for those that they replace. Merging lines again changes nothing.
     """
-    checkpoint_dir(tables.spark)
-    delivery = delivery.withColumn("range", number_range()).checkpoint()
+    delivery = kept(delivery.withColumn("range", number_range()))
     touched = [r[0] for r in delivery.select("range").distinct().collect()]
     current = tables.read("feed", schemas.FEED_LINES, touched)
     rest, values = [c for c in FEED_LINE_COLUMNS if c != "line_id"], F.struct(*LINE_COLUMNS)
     both = current.withColumn("before", values).unionByName(delivery.drop("range").withColumn("before", F.lit(None)))
-    merged = both.groupBy("line_id").agg(F.max_by(F.struct(*rest), F.struct("arrived_at", "batch_id")).alias("r"), F.first("before", ignorenulls=True).alias("before")).checkpoint()
+    merged = kept(both.groupBy("line_id").agg(F.max_by(F.struct(*rest), F.struct("arrived_at", "batch_id")).alias("r"), F.first("before", ignorenulls=True).alias("before")))
     tables.replace("feed", merged.select("line_id", "r.*").withColumn("range", number_range()), "range", touched)
     after = F.struct(*(F.col(f"r.{c}").alias(c) for c in LINE_COLUMNS))
     moved = merged.select(after.alias("after"), "before").where("before is null or not before <=> after")
@@ -66,23 +65,24 @@ def _most_frequent(descriptions: DataFrame) -> str | None:
 
 def apply_changes(tables: PartedTables, changes: DataFrame) -> None:
     """Bring the tables ``lines``, ``descriptions``, ``clean`` and ``set_aside`` up to date with changed copies of invoice lines."""
-    checkpoint_dir(tables.spark)
-    changes = _summed(changes, LINE_COLUMNS).checkpoint()
+    changes = kept(_summed(changes, LINE_COLUMNS))
     month = month_text("InvoiceDate")
     months = {r[0] for r in changes.select(month).distinct().collect() if r[0]}
 
     known = tables.read("descriptions", DESCRIPTIONS)
-    descriptions = _summed(known.unionByName(changes.select("Description", "copies")), ["Description"]).checkpoint()
+    descriptions = kept(_summed(known.unionByName(changes.select("Description", "copies")), ["Description"]))
     before, mode = _most_frequent(known), _most_frequent(descriptions)
     tables.replace("descriptions", descriptions.withColumn("all", F.lit("1")), "all", ["1"])
 
-    lines = _summed(tables.read("lines", COUNTED_LINES, months).unionByName(changes), LINE_COLUMNS).where("InvoiceDate is not null")
-    tables.replace("lines", lines.withColumn("Month", month), "Month", months)
+    both = tables.read("lines", COUNTED_LINES, months).unionByName(changes)
+    lines = _summed(cleaning.in_order(both, both.count()), LINE_COLUMNS).where("InvoiceDate is not null")
+    tables.replace("lines", lines.withColumn("Month", month), "Month", months, ordered=True)
     if before != mode:  # filled descriptions follow, in whatever month
         filled = tables.read("lines", COUNTED_LINES).where("Description is null").select(month).distinct()
         months |= {r[0] for r in filled.collect()}
 
     rows, fill = tables.read("lines", COUNTED_LINES, months).select(*LINE_COLUMNS), F.lit(mode).cast("string")
-    tables.replace("clean", cleaning.clean(rows, fill).withColumn("Month", month), "Month", months)
-    kept = cleaning.drop_nulls(cleaning.fill_mode(rows, "Description", fill)).where(~is_cancelled("InvoiceNo") & ~is_invoice_number("InvoiceNo"))
-    tables.replace("set_aside", kept.dropDuplicates().withColumn("Month", month), "Month", months)
+    clean = cleaning.clean(cleaning.in_order(rows, rows.count()), fill)
+    tables.replace("clean", clean.withColumn("Month", month), "Month", months, ordered=True)
+    kept_aside = cleaning.drop_nulls(cleaning.fill_mode(rows, "Description", fill)).where(~is_cancelled("InvoiceNo") & ~is_invoice_number("InvoiceNo"))
+    tables.replace("set_aside", kept_aside.dropDuplicates().withColumn("Month", month), "Month", months)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas, workspace
-from tillroll.operators import feed, upkeep
+from tillroll.operators import cleaning, feed, upkeep
 from tillroll.plans import sql
 from tillroll.sources import read_invoice_lines, read_table, table_path
 from tillroll.sources.parts import PartedTables, input_files
@@ -65,7 +65,8 @@ def clean_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     a new delivery changes only the months that its lines touch."""
 
     def start(tables: PartedTables) -> None:
-        upkeep.apply_changes(tables, read_invoice_lines(spark, data_dir).select(*schemas.LINE_COLUMNS, F.lit(1).cast("long").alias("copies")))
+        raw = read_invoice_lines(spark, data_dir).select(*schemas.LINE_COLUMNS)
+        upkeep.apply_changes(tables, cleaning.counted_together(raw, raw.count()))
 
     def add(tables: PartedTables, records: DataFrame) -> None:
         upkeep.apply_changes(tables, upkeep.merge_lines(tables, feed.valid_lines(records)))

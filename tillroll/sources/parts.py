@@ -48,10 +48,13 @@ class PartedTables:
         folders = [folder for part, folder in current.items() if parts is None or part in parts]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def replace(self, table: str, rows: DataFrame, part: str, replaced: Collection[str] = ()) -> None:
-        """Write rows by their text column ``part``; the ``replaced`` parts go, with or without new rows."""
+    def replace(self, table: str, rows: DataFrame, part: str, replaced: Collection[str] = (), ordered: bool = False) -> None:
+        """Write rows by their text column ``part``; the ``replaced`` parts go, with or without new rows.
+
+        Partitions ``ordered`` by the part hold few parts each and are written as they are.
+        """
         folder = f"{self.root}/{table}/{uuid.uuid4().hex}"
-        if self.spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        if not ordered and self.spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
             rows = rows.hint("rebalance", part)  # few files for each part, several tasks for a large one
         rows.write.partitionBy(part).parquet(folder)
         written = self.spark.read.schema(StructType([StructField(part, StringType())])).parquet(folder).distinct().collect()

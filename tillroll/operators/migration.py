@@ -24,6 +24,7 @@ from tillroll.functions import elapsed_days
 from tillroll.operators import order_stats
 from tillroll.operators.cohorts import month_index, month_label
 from tillroll.operators.rfm import rank_quartile_cuts
+from tillroll.workspace import kept
 
 
 def monthly_snapshots(clean: DataFrame) -> DataFrame:
@@ -134,9 +135,6 @@ def transitions(scored: DataFrame) -> DataFrame:
 
 
 def segment_migration(clean: DataFrame) -> DataFrame:
-    from tillroll.workspace import checkpoint_dir
-
-    checkpoint_dir(clean.sparkSession)
     # The snapshots feed several selection passes: computed once.
-    snaps = monthly_snapshots(clean).checkpoint()
+    snaps = kept(monthly_snapshots(clean))
     return transitions(scored_snapshots(snaps))

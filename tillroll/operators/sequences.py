@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillroll.workspace import checkpoint_dir
+from tillroll.workspace import checkpoint_dir, kept
 
 
 def with_previous(df: DataFrame, key: str, order: list[str], carry: list[str], prefix: str = "prev_") -> DataFrame:
@@ -55,8 +55,7 @@ def numbered(df: DataFrame, order: list[Column], name: str = "rank") -> DataFram
     partition, after the rows of all partitions before it; no task sees more
     than its own part.
     """
-    checkpoint_dir(df.sparkSession)
-    ranged = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id()).checkpoint()
+    ranged = kept(df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id()))
     earlier = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition.
     sizes = ranged.groupBy("__pid").count()

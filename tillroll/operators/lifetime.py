@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import elapsed_days
 from tillroll.operators import rfm
 from tillroll.operators.churn import CHURN_DAYS
-from tillroll.workspace import checkpoint_dir
+from tillroll.workspace import kept
 
 
 def projected_spend(customers: DataFrame, clean: DataFrame, horizon: int = CHURN_DAYS) -> DataFrame:
@@ -20,11 +20,9 @@ def projected_spend(customers: DataFrame, clean: DataFrame, horizon: int = CHURN
     the last purchase. A cycle of no length gives a null projection.
     """
     span = clean.groupBy("CustomerID").agg(F.min("InvoiceDate").alias("first"), F.max("InvoiceDate").alias("last"))
-    checkpoint_dir(clean.sparkSession)
-    base = (
+    base = kept(
         customers.select("CustomerID", "Recency", "frequency_invoices", "Monetary")
         .join(span.select("CustomerID", elapsed_days("first", "last").alias("active_days")), "CustomerID")
-        .checkpoint()
     )
     interval = F.when(F.col("frequency_invoices") >= 2, F.col("active_days") / (F.col("frequency_invoices") - 1))
     common = base.agg(F.avg(interval)).first()[0]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll.operators.sequences import numbered
-from tillroll.workspace import checkpoint_dir
+from tillroll.workspace import kept
 
 #: Tastes that customers and products are described by, and how strongly they are held back from single purchases.
 TASTES, RESTRAINT = 16, 0.1
@@ -58,11 +58,10 @@ def recommendations(lines: DataFrame, n: int = 10) -> DataFrame:
     only the best ones not bought yet leave a task. A customer gets fewer rows only
     if too few products are left.
     """
-    checkpoint_dir(lines.sparkSession)
-    pairs = lines.select("CustomerID", "StockCode").distinct().checkpoint()
-    products = numbered(pairs.groupBy("StockCode").agg(F.count("*").alias("customers")), [F.desc("customers"), F.asc("StockCode")], "item").withColumn("item", F.col("item").cast("int")).checkpoint()
+    pairs = kept(lines.select("CustomerID", "StockCode").distinct())
+    products = kept(numbered(pairs.groupBy("StockCode").agg(F.count("*").alias("customers")), [F.desc("customers"), F.asc("StockCode")], "item").withColumn("item", F.col("item").cast("int")))
     people = numbered(pairs.select("CustomerID").distinct(), [F.asc("CustomerID")], "user").withColumn("user", F.col("user").cast("int"))
-    bought = pairs.join(products.select("StockCode", "item"), "StockCode").join(people, "CustomerID").select("CustomerID", "user", "item").checkpoint()
+    bought = kept(pairs.join(products.select("StockCode", "item"), "StockCode").join(people, "CustomerID").select("CustomerID", "user", "item"))
     count = products.count()
     if not count:
         return pairs.select("CustomerID", F.lit(1).alias("rank"), "StockCode")
@@ -70,7 +69,7 @@ def recommendations(lines: DataFrame, n: int = 10) -> DataFrame:
     model = ALS(rank=TASTES, regParam=RESTRAINT, implicitPrefs=True, userCol="user", itemCol="item", ratingCol="times", seed=7).fit(bought.withColumn("times", F.lit(1.0)))
     # One number for each product a customer bought: as long as the catalogue at most.
     own = bought.groupBy("user", "CustomerID").agg(F.collect_list("item").alias("bought"))
-    customers = own.join(model.userFactors.withColumnRenamed("id", "user"), "user").checkpoint()
+    customers = kept(own.join(model.userFactors.withColumnRenamed("id", "user"), "user"))
     found = []
     for first in range(1, count + 1, PRODUCTS_AT_ONCE):
         block = model.itemFactors.where(F.col("id").between(first, first + PRODUCTS_AT_ONCE - 1)).orderBy("id").toPandas()

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tillroll.llm import spelling
 from tillroll.llm.frames import held
+from tillroll.llm.spans import slices
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -54,3 +57,15 @@ def test_no_words_have_no_variants(spark):
     docs = spark.createDataFrame([(None,), ("a b",)], "text string")
     assert spelling.group_spellings(held(spelling.count_words(docs))).count() == 0
     assert spelling.group_spellings(held(spelling.count_words(docs.where("false")))).count() == 0
+
+
+def test_letters_are_counted_in_little_memory():
+    text = "Später kam ein Häuschen. " * 40_000
+    (part,) = slices(pa.array([text]))
+    starts, ends = spelling.letter_runs(part)
+    tracemalloc.start()
+    letters = spelling.letters_in(part, starts, ends)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert letters.tolist() == [6, 3, 3, 8] * 40_000
+    assert peak < 8 * len(part.data)

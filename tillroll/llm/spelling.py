@@ -34,8 +34,8 @@ LEAST_LETTERS, LEAST_COUNT = 5, 3
 RATIO = 2
 #: Words of a partition from which on it is halved, and words searched by one call.
 PARTITION_WORDS, CALL_WORDS = 20_000, 100_000
-#: Bytes of text counted at once.
-COUNTED_BYTES = 16 << 20
+#: Bytes of text counted at once, which takes about 14 times as much memory.
+COUNTED_BYTES = 4 << 20
 
 _LETTERS = ((BYTES | 0x20) >= 0x61) & ((BYTES | 0x20) <= 0x7A) & (BYTES < 0x80)
 _LATIN = 0xC3  # first of the two bytes of U+00C0 to U+00FF
@@ -51,8 +51,8 @@ def letter_runs(part: Slice) -> tuple[np.ndarray, np.ndarray]:
 
 def letters_in(part: Slice, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Code points of each run."""
-    latin = np.append(0, np.cumsum(part.data == _LATIN))
-    return ends - starts - (latin[ends] - latin[starts])
+    latin = np.flatnonzero(part.data == _LATIN)
+    return ends - starts - (np.searchsorted(latin, ends) - np.searchsorted(latin, starts))
 
 
 def count_words(docs: DataFrame, text_col: str = "text", least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT) -> DataFrame:

@@ -86,6 +86,15 @@ def test_exports_keep_every_value(spark, scratch, fmt):
     assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, map(tuple, df.collect())))
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_exports_are_compressed(spark, scratch, fmt):
+    df = spark.createDataFrame([sale(1, day, 1) for day in range(300)], schemas.INVOICE_LINES).coalesce(1)
+    write_export(df, os.path.join(scratch, "x"), fmt)
+    files = [f for f in os.scandir(os.path.join(scratch, "x")) if f.name.startswith("part-")]
+    assert 0 < sum(f.stat().st_size for f in files) < 300 * 20
+    assert read_table(spark, os.path.join(scratch, "x"), schemas.INVOICE_LINES, fmt).count() == 300
+
+
 def test_command_line_reads_a_csv_export(spark, scratch):
     df = spark.createDataFrame([sale(1, 0, 1), sale(2, 1, 2, price="2.50")], schemas.INVOICE_LINES)
     write_export(df, os.path.join(scratch, "invoice_lines.csv"), "csv")
